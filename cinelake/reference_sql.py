@@ -1,3 +1,238 @@
-"""DuckDB SQL that states what the queries return, used to test them."""
+"""DuckDB SQL stating what each query returns, over views named after the
+delivered tables (``movies_metadata``, ``credits``, ``genre_catalog``).
 
-QUERIES: dict[str, str] = {}
+This is an independent statement of the rules, used by the tests: nested text
+is read with regular expressions over the record text instead of Spark's JSON
+reader, medians use DuckDB's ``quantile_disc`` / ``quantile_cont``, and
+rounding goes through DECIMAL so that halves round away from zero on the
+shortest decimal form of each double, as Spark's ``round`` does.
+"""
+
+from __future__ import annotations
+
+
+def r(x: str, places: int) -> str:
+    """Round half away from zero on the decimal form, as a double."""
+    return f"round(({x})::VARCHAR::DECIMAL(38,20), {places})::DOUBLE"
+
+
+NUMBER = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*|\s*[+-]?(?:NaN|Infinity)\s*"
+
+
+def _amount(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '{NUMBER}') THEN TRY_CAST({col} AS DOUBLE) END"
+
+
+def _decode(x: str) -> str:
+    # Python escapes that occur in names: \xa0, \' and \\ .
+    return f"replace(replace(replace({x}, '\\xa0', chr(160)), '\\''', ''''), '\\\\', '\\')"
+
+
+# Name of one record: single- or double-quoted; '' when None or absent.
+_NAME = (
+    "coalesce(nullif(regexp_extract(rec, '''name'':\\s*''((?:[^''\\\\]|\\\\.)*)''', 1), ''),"
+    " nullif(regexp_extract(rec, '''name'':\\s*\"((?:[^\"\\\\]|\\\\.)*)\"', 1), ''))"
+)
+
+
+def _records(col: str) -> str:
+    """Record texts of a bracketed list; NULL for anything else."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '\\s*\\[[\\s\\S]*\\]\\s*') "
+        f"THEN regexp_extract_all({col}, '\\{{[^{{}}]*\\}}') END"
+    )
+
+
+def _names(col: str) -> str:
+    named = f"list_transform({_records(col)}, lambda rec: {_decode(_NAME)})"
+    return f"coalesce(list_filter({named}, lambda x: x IS NOT NULL AND x <> ''), [])"
+
+
+MOVIES_TYPED = f"""
+movies_typed AS (
+  SELECT * REPLACE (
+    TRY_CAST(id AS BIGINT) AS id,
+    {_amount('budget')} AS budget,
+    {_amount('revenue')} AS revenue,
+    CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST(release_date AS DATE) END AS release_date)
+  FROM movies_metadata
+  WHERE id IS NOT NULL AND regexp_full_match(id, '[0-9]+')
+)"""
+
+VALID_FILMS = """
+valid_films AS (
+  SELECT * FROM movies_typed
+  WHERE id IS NOT NULL AND budget > 1000 AND revenue > 1000 AND isfinite(budget) AND isfinite(revenue)
+)"""
+
+_DIRECTOR_RECORD = "regexp_matches(rec, '''job'':\\s*''Director''\\s*[,}]')"
+DIRECTORS = f"""
+directors AS (
+  SELECT id, director FROM (
+    SELECT CASE WHEN regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(id) AS BIGINT) END AS id,
+           list_filter(
+             list_transform(list_filter({_records('crew')}, lambda rec: {_DIRECTOR_RECORD}),
+                            lambda rec: {_decode(_NAME)}),
+             lambda x: x IS NOT NULL AND x <> '')[1] AS director
+    FROM credits)
+  WHERE id IS NOT NULL AND director IS NOT NULL
+)"""
+
+LEGACY_DIRECTORS = """
+directors AS (
+  SELECT id, director FROM (
+    SELECT CASE WHEN regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(id) AS BIGINT) END AS id,
+           regexp_extract(crew, '''job'':\\s*''Director''[^}]*''name'':\\s*''([^'']+)''', 1) AS director
+    FROM credits)
+  WHERE id IS NOT NULL AND director IS NOT NULL AND director <> ''
+)"""
+
+MASTER = """
+master AS (
+  SELECT f.*, d.director, f.revenue - f.budget AS profit,
+         CASE WHEN f.budget > 0 THEN (f.revenue - f.budget) / f.budget ELSE 0.0 END AS roi,
+         CAST(year(f.release_date) AS INTEGER) AS release_year
+  FROM valid_films f JOIN directors d ON f.id = d.id
+  WHERE f.release_date IS NOT NULL
+)"""
+
+GENRE_COLS = "id, title, director, budget, revenue, profit, roi, release_year, release_date"
+GENRE_ROWS = f"""
+named AS (SELECT *, {_names('genres')} AS names FROM master),
+lead1 AS (SELECT {GENRE_COLS}, unnest(list_slice(names, 1, 1)) AS genre FROM named),
+lead3 AS (SELECT {GENRE_COLS}, unnest(list_slice(names, 1, 3)) AS genre FROM named),
+allg AS (SELECT {GENRE_COLS}, unnest(names) AS genre FROM named)"""
+
+_LEGACY_N = "''name'':\\s*''"
+_LEGACY_Q = "[^'']+"
+_LEGACY_NEXT = "'',\\s*[^}]+},\\s*\\{[^}]*"
+_LEGACY_PATTERNS = (
+    f"{_LEGACY_N}({_LEGACY_Q})''",
+    f"{_LEGACY_N}{_LEGACY_Q}{_LEGACY_NEXT}{_LEGACY_N}({_LEGACY_Q})''",
+    f"{_LEGACY_N}{_LEGACY_Q}{_LEGACY_NEXT}{_LEGACY_N}{_LEGACY_Q}{_LEGACY_NEXT}{_LEGACY_N}({_LEGACY_Q})''",
+)
+LEGACY_GENRE_ROWS = "legacy_rows AS (" + " UNION ALL ".join(
+    f"SELECT {GENRE_COLS}, g AS genre FROM (SELECT *, regexp_extract(genres, '{p}', 1) AS g FROM master) WHERE g <> ''"
+    for p in _LEGACY_PATTERNS
+) + ")"
+
+
+def with_master(body: str, legacy: bool = False, genres: bool = True) -> str:
+    ctes = [MOVIES_TYPED, VALID_FILMS, LEGACY_DIRECTORS if legacy else DIRECTORS, MASTER]
+    if genres:
+        ctes.append(LEGACY_GENRE_ROWS if legacy else GENRE_ROWS)
+    return "WITH " + ",".join(ctes) + "\n" + body
+
+
+def _profile(rows: str, key: str, min_films: int) -> str:
+    return f"""
+SELECT {key}, count(*)::BIGINT AS numero_peliculas,
+  {r('avg(roi)', 3)} AS roi_promedio,
+  {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano,
+  {r('stddev_samp(roi)', 3)} AS roi_stddev,
+  {r('sum(profit)', 2)} AS ganancia_total,
+  {r('avg(budget)', 2)} AS presupuesto_promedio,
+  {r('avg(revenue)', 2)} AS recaudacion_promedio
+FROM {rows} GROUP BY {key} HAVING count(*) >= {min_films}
+ORDER BY roi_mediano DESC, {key}"""
+
+
+MARKET_BAND = (
+    "CASE WHEN budget < 1000000 THEN 'Bajo: <$1M' WHEN budget < 10000000 THEN 'Medio: $1M-$10M' "
+    "WHEN budget < 50000000 THEN 'Alto: $10M-$50M' ELSE 'Blockbuster: >$50M' END"
+)
+GENRE_BAND = (
+    "CASE WHEN budget < 10000000 THEN 'Bajo (<$10M)' WHEN budget < 50000000 THEN 'Medio ($10M-$50M)' "
+    "WHEN budget < 100000000 THEN 'Alto ($50M-$100M)' ELSE 'Muy Alto (>$100M)' END"
+)
+DECADE = "format('{}-{}', (floor(release_year / 10) * 10)::INTEGER, (floor(release_year / 10) * 10)::INTEGER + 9)"
+
+DIRECTOR_PERFORMANCE = with_master(_profile("master", "director", 3), genres=False)
+GENRE_PERFORMANCE = with_master(_profile("lead1", "genre", 10))
+GENRE_PERFORMANCE_FIRST_THREE = with_master(_profile("lead3", "genre", 10))
+GENRE_PERFORMANCE_LEGACY = with_master(_profile("legacy_rows", "genre", 10), legacy=True)
+
+YEARLY_TRENDS = with_master(f"""
+SELECT release_year, count(*)::BIGINT AS numero_peliculas,
+  {r('avg(budget)', 2)} AS presupuesto_promedio,
+  {r('sum(revenue)', 2)} AS recaudacion_total,
+  {r('avg(roi)', 3)} AS roi_promedio_anual,
+  {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano_anual,
+  {r('stddev_samp(roi)', 3)} AS roi_stddev_anual,
+  {r('sum(profit)', 2)} AS ganancia_total_anual,
+  {r('avg(profit)', 2)} AS ganancia_promedio
+FROM master GROUP BY release_year ORDER BY release_year""", genres=False)
+
+
+def _success(rows: str) -> str:
+    return f"""
+SELECT genre, count(*)::BIGINT AS total_movies, count_if(roi > 0)::BIGINT AS profitable_movies,
+  {r('count_if(roi > 0) / count(*)', 3)} AS success_rate
+FROM {rows} GROUP BY genre HAVING count(*) >= 10 ORDER BY success_rate DESC, genre"""
+
+
+GENRE_SUCCESS_RATE = with_master(_success("lead1"))
+GENRE_SUCCESS_RATE_FIRST_THREE = with_master(_success("lead3"))
+
+BUDGET_RANGE_ANALYSIS = with_master(f"""
+SELECT budget_range, {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano, count(*)::BIGINT AS numero_peliculas,
+  count_if(roi > 0)::BIGINT AS profitable_movies, {r('count_if(roi > 0) / count(*)', 3)} AS success_rate
+FROM (SELECT {MARKET_BAND} AS budget_range, roi FROM master)
+GROUP BY budget_range ORDER BY numero_peliculas, budget_range""", genres=False)
+
+GENRE_PERFORMANCE_ALL = with_master(f"""
+SELECT genre, count(*)::BIGINT AS numero_peliculas, {r('avg(roi)', 3)} AS roi_promedio,
+  {r('sum(profit)', 2)} AS ganancia_total, {r('avg(budget)', 2)} AS presupuesto_promedio,
+  {r('avg(revenue)', 2)} AS recaudacion_promedio, {r('sum(revenue)', 2)} AS recaudacion_total,
+  {r('avg(profit)', 2)} AS ganancia_promedio
+FROM allg GROUP BY genre HAVING count(*) >= 5 ORDER BY roi_promedio DESC, genre""")
+
+GENRE_DECADE_ANALYSIS = with_master(f"""
+SELECT genre, decade, count(*)::BIGINT AS numero_peliculas, {r('avg(roi)', 3)} AS roi_promedio,
+  {r('sum(profit)', 2)} AS ganancia_total, {r('avg(budget)', 2)} AS presupuesto_promedio,
+  {r('sum(revenue)', 2)} AS recaudacion_total
+FROM (SELECT *, {DECADE} AS decade FROM allg)
+GROUP BY genre, decade ORDER BY decade, roi_promedio DESC, genre""")
+
+GENRE_BUDGET_ANALYSIS = with_master(f"""
+SELECT genre, budget_range, count(*)::BIGINT AS numero_peliculas, {r('avg(roi)', 3)} AS roi_promedio,
+  {r('avg(budget)', 2)} AS presupuesto_promedio, {r('sum(profit)', 2)} AS ganancia_total
+FROM (SELECT *, {GENRE_BAND} AS budget_range FROM allg)
+GROUP BY genre, budget_range ORDER BY genre, budget_range""")
+
+_MASTER_COLS = "*"
+QUERIES: dict[str, str] = {
+    "keep_numeric_ids": "SELECT * FROM movies_metadata WHERE id IS NOT NULL AND regexp_full_match(id, '[0-9]+')",
+    "coerce_types": f"WITH {MOVIES_TYPED} SELECT * FROM movies_typed",
+    "keep_valid_financials": f"WITH {MOVIES_TYPED},{VALID_FILMS} SELECT * FROM valid_films",
+    "extract_director": f"WITH {DIRECTORS} SELECT id, director FROM directors",
+    "extract_director_legacy": f"WITH {LEGACY_DIRECTORS} SELECT id, director FROM directors",
+    "with_returns": f"""WITH {MOVIES_TYPED},{VALID_FILMS}
+        SELECT *, revenue - budget AS profit,
+               CASE WHEN budget > 0 THEN (revenue - budget) / budget ELSE 0.0 END AS roi FROM valid_films""",
+    "with_release_year": f"""WITH {MOVIES_TYPED},{VALID_FILMS}
+        SELECT *, CAST(year(release_date) AS INTEGER) AS release_year FROM valid_films WHERE release_date IS NOT NULL""",
+    "attach_director": f"WITH {MOVIES_TYPED},{VALID_FILMS},{DIRECTORS} SELECT f.*, d.director FROM valid_films f JOIN directors d ON f.id = d.id",
+    "refine_master": with_master("SELECT * FROM master", genres=False),
+    "with_profitable_flag": with_master("SELECT *, CASE WHEN roi > 0 THEN 1 ELSE 0 END AS is_profitable FROM master", genres=False),
+    "with_market_band": with_master(f"SELECT *, {MARKET_BAND} AS budget_range FROM master", genres=False),
+    "with_genre_band": with_master(f"SELECT *, {GENRE_BAND} AS budget_range FROM master", genres=False),
+    "with_decade": with_master(f"SELECT *, {DECADE} AS decade FROM master", genres=False),
+    "leading_genres": with_master("SELECT * FROM lead1"),
+    "leading_three_genres": with_master("SELECT * FROM lead3"),
+    "all_genres": with_master("SELECT * FROM allg"),
+    "leading_genres_legacy": with_master("SELECT * FROM legacy_rows", legacy=True),
+    "genre_roi_distribution": with_master("SELECT id, roi, genre FROM lead1 WHERE roi IS NOT NULL"),
+    "director_performance": DIRECTOR_PERFORMANCE,
+    "genre_performance": GENRE_PERFORMANCE,
+    "genre_performance_first_three": GENRE_PERFORMANCE_FIRST_THREE,
+    "genre_performance_legacy": GENRE_PERFORMANCE_LEGACY,
+    "yearly_trends": YEARLY_TRENDS,
+    "genre_success_rate": GENRE_SUCCESS_RATE,
+    "genre_success_rate_first_three": GENRE_SUCCESS_RATE_FIRST_THREE,
+    "budget_range_analysis": BUDGET_RANGE_ANALYSIS,
+    "genre_performance_all": GENRE_PERFORMANCE_ALL,
+    "genre_decade_analysis": GENRE_DECADE_ANALYSIS,
+    "genre_budget_analysis": GENRE_BUDGET_ANALYSIS,
+}
