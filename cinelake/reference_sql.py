@@ -201,7 +201,6 @@ SELECT genre, budget_range, count(*)::BIGINT AS numero_peliculas, {r('avg(roi)',
 FROM (SELECT *, {GENRE_BAND} AS budget_range FROM allg)
 GROUP BY genre, budget_range ORDER BY genre, budget_range""")
 
-_MASTER_COLS = "*"
 QUERIES: dict[str, str] = {
     "keep_numeric_ids": "SELECT * FROM movies_metadata WHERE id IS NOT NULL AND regexp_full_match(id, '[0-9]+')",
     "coerce_types": f"WITH {MOVIES_TYPED} SELECT * FROM movies_typed",
@@ -236,3 +235,229 @@ QUERIES: dict[str, str] = {
     "genre_decade_analysis": GENRE_DECADE_ANALYSIS,
     "genre_budget_analysis": GENRE_BUDGET_ANALYSIS,
 }
+
+
+def with_products(body: str, *products: str) -> str:
+    """Master plus named product CTEs (``name AS (select)``), then ``body``."""
+    ctes = [MOVIES_TYPED, VALID_FILMS, DIRECTORS, MASTER, GENRE_ROWS]
+    ctes += [f"\n{name} AS ({_PRODUCT_BODIES[name]})" for name in products]
+    return "WITH " + ",".join(ctes) + "\n" + body
+
+
+_PRODUCT_BODIES = {
+    "dp": _profile("master", "director", 3),
+    "gp": _profile("lead1", "genre", 10),
+    "gsr": _success("lead1"),
+    "yt": YEARLY_TRENDS[YEARLY_TRENDS.index("\nSELECT release_year"):],
+    "bra": BUDGET_RANGE_ANALYSIS[BUDGET_RANGE_ANALYSIS.index("\nSELECT budget_range"):],
+    "gpa": GENRE_PERFORMANCE_ALL[GENRE_PERFORMANCE_ALL.index("\nSELECT genre"):],
+    "gda": GENRE_DECADE_ANALYSIS[GENRE_DECADE_ANALYSIS.index("\nSELECT genre"):],
+}
+
+
+def _top(src: str, order: str, k: int, cols: str) -> str:
+    return f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {cols} FROM {src} ORDER BY {order} LIMIT {k}"
+
+
+def _leader(src: str, metric: str, key: str, value: str, key_text: str | None = None) -> str:
+    shown = key_text or key
+    return (
+        f"SELECT '{metric}' AS metric, {shown} AS winner, CAST({value} AS DOUBLE) AS value FROM "
+        f"(SELECT * FROM {src} WHERE {value} IS NOT NULL ORDER BY {value} DESC, {key} LIMIT 1)"
+    )
+
+
+BUDGET_STRATEGY_BODY = """
+SELECT budget_range, roi_mediano, success_rate * 100.0 AS success_pct,
+       budget_range = (SELECT budget_range FROM bra ORDER BY roi_mediano DESC, budget_range LIMIT 1) AS is_best
+FROM bra"""
+
+TOP_GENRES_BY_VOLUME = "(SELECT genre FROM gp ORDER BY numero_peliculas DESC, genre LIMIT 10)"
+ROI_OF_TOP = f"SELECT id, roi, genre FROM lead1 WHERE roi IS NOT NULL AND genre IN {TOP_GENRES_BY_VOLUME}"
+
+GENRE_ROI_SPREAD_BODY = f"""
+, top_rows AS ({ROI_OF_TOP}),
+q AS (SELECT genre, count(*)::BIGINT AS films, quantile_cont(roi, 0.25) AS q1, quantile_cont(roi, 0.5) AS median,
+             quantile_cont(roi, 0.75) AS q3 FROM top_rows GROUP BY genre),
+fq AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT fq.genre, films, q1, median, q3,
+       min(roi) FILTER (WHERE roi >= lo) AS whisker_low, max(roi) FILTER (WHERE roi <= hi) AS whisker_high,
+       count_if(roi < lo OR roi > hi)::BIGINT AS outliers
+FROM fq JOIN top_rows t ON t.genre = fq.genre
+GROUP BY fq.genre, films, q1, median, q3 ORDER BY fq.genre"""
+
+GENRE_BUDGET_MATRIX_BODY = f"""
+, top12 AS (SELECT CAST(row_number() OVER (ORDER BY roi_mediano DESC, genre) AS INTEGER) AS rank, genre
+            FROM gp ORDER BY roi_mediano DESC, genre LIMIT 12),
+cells AS (SELECT genre, {GENRE_BAND} AS budget_range, {r('quantile_disc(roi, 0.5)', 3)} AS cell
+          FROM lead1 WHERE genre IN (SELECT genre FROM top12) GROUP BY ALL)
+SELECT rank, t.genre,
+  coalesce(max(cell) FILTER (WHERE budget_range = 'Bajo (<$10M)'), 0.0) AS bajo,
+  coalesce(max(cell) FILTER (WHERE budget_range = 'Medio ($10M-$50M)'), 0.0) AS medio,
+  coalesce(max(cell) FILTER (WHERE budget_range = 'Alto ($50M-$100M)'), 0.0) AS alto,
+  coalesce(max(cell) FILTER (WHERE budget_range = 'Muy Alto (>$100M)'), 0.0) AS muy_alto
+FROM top12 t LEFT JOIN cells c ON c.genre = t.genre GROUP BY rank, t.genre ORDER BY rank"""
+
+EXECUTIVE_SUMMARY_BODY = " UNION ALL ".join(
+    [
+        _leader("dp", "most_prolific_director", "director", "numero_peliculas"),
+        _leader("dp", "most_profitable_director", "director", "ganancia_total"),
+        _leader("yt", "best_median_roi_year", "release_year", "roi_mediano_anual", "CAST(release_year AS VARCHAR)"),
+        _leader("yt", "highest_revenue_year", "release_year", "recaudacion_total", "CAST(release_year AS VARCHAR)"),
+        _leader("yt", "peak_production_year", "release_year", "numero_peliculas", "CAST(release_year AS VARCHAR)"),
+        _leader("gp", "golden_genre", "genre", "roi_promedio"),
+        _leader("gsr", "safest_genre", "genre", "success_rate"),
+        "SELECT 'riskiest_genre' AS metric, genre AS winner, success_rate AS value FROM "
+        "(SELECT * FROM gsr ORDER BY success_rate, genre LIMIT 1)",
+        "SELECT 'best_budget_band' AS metric, budget_range AS winner, roi_mediano AS value FROM "
+        "(SELECT * FROM bra ORDER BY roi_mediano DESC, budget_range LIMIT 1)",
+    ]
+)
+
+_FUNNEL = f"""
+SELECT 'raw_movies' AS step, (SELECT count(*) FROM movies_metadata)::BIGINT AS rows
+UNION ALL SELECT 'raw_credits', (SELECT count(*) FROM credits)::BIGINT
+UNION ALL SELECT 'valid_ids', (SELECT count(*) FROM movies_metadata WHERE id IS NOT NULL AND regexp_full_match(id, '[0-9]+'))::BIGINT
+UNION ALL SELECT 'valid_financials', (SELECT count(*) FROM movies_metadata WHERE id IS NOT NULL AND regexp_full_match(id, '[0-9]+')
+    AND isfinite({_amount('budget')}) AND isfinite({_amount('revenue')}) AND {_amount('budget')} > 1000 AND {_amount('revenue')} > 1000)::BIGINT
+UNION ALL SELECT 'directors_found', (SELECT count(*) FROM directors)::BIGINT
+UNION ALL SELECT 'joined', (SELECT count(*) FROM valid_films f JOIN directors d ON f.id = d.id)::BIGINT
+UNION ALL SELECT 'dated', (SELECT count(*) FROM master)::BIGINT"""
+
+_PRODUCT_COUNTS = """
+SELECT 'movies_master' AS product, (SELECT count(*) FROM master)::BIGINT AS rows
+UNION ALL SELECT 'director_performance', (SELECT count(*) FROM dp)::BIGINT
+UNION ALL SELECT 'genre_performance', (SELECT count(*) FROM gp)::BIGINT
+UNION ALL SELECT 'yearly_trends', (SELECT count(*) FROM yt)::BIGINT
+UNION ALL SELECT 'genre_success_rate', (SELECT count(*) FROM gsr)::BIGINT
+UNION ALL SELECT 'budget_range_analysis', (SELECT count(*) FROM bra)::BIGINT
+UNION ALL SELECT 'genre_roi_distribution', (SELECT count(*) FROM lead1 WHERE roi IS NOT NULL)::BIGINT
+UNION ALL SELECT 'genre_performance_all', (SELECT count(*) FROM gpa)::BIGINT
+UNION ALL SELECT 'genre_decade_analysis', (SELECT count(*) FROM gda)::BIGINT
+UNION ALL SELECT 'genre_budget_analysis', (SELECT count(*) FROM (SELECT DISTINCT genre, """ + GENRE_BAND + """ FROM allg))::BIGINT"""
+
+_ALL_PRODUCTS = ("dp", "gp", "gsr", "yt", "bra", "gpa", "gda")
+
+QUERIES.update(
+    {
+        "top_directors": with_products(_top("dp", "roi_mediano DESC, director", 5, "director, roi_mediano, roi_stddev, numero_peliculas"), "dp"),
+        "top_genres_by_median": with_products(_top("gp", "roi_mediano DESC, genre", 5, "genre, roi_mediano, roi_stddev, numero_peliculas"), "gp"),
+        "top_genres_by_mean": with_products(_top("gpa", "roi_promedio DESC, genre", 5, "genre, roi_promedio, numero_peliculas"), "gpa"),
+        "top_genres_by_volume": with_products(_top("gp", "numero_peliculas DESC, genre", 10, "genre, numero_peliculas"), "gp"),
+        "genre_opportunities": with_products(
+            "SELECT *, CASE WHEN roi_promedio > 5 THEN 'gold' WHEN roi_promedio > 2 THEN 'lightcoral' ELSE 'lightblue' END AS tier FROM ("
+            + _top("gp", "roi_promedio DESC, genre", 10, "genre, roi_promedio") + ")",
+            "gp",
+        ),
+        "genre_risk_tiers": with_products(
+            "SELECT CAST(row_number() OVER (ORDER BY success_rate, genre) AS INTEGER) AS rank, genre, success_rate * 100.0 AS success_pct, "
+            "CASE WHEN success_rate > 0.7 THEN 'darkgreen' WHEN success_rate > 0.5 THEN 'orange' ELSE 'red' END AS tier FROM gsr ORDER BY rank",
+            "gsr",
+        ),
+        "director_leaders": with_products(
+            _leader("dp", "most_films", "director", "numero_peliculas") + " UNION ALL "
+            + _leader("dp", "highest_total_profit", "director", "ganancia_total"),
+            "dp",
+        ),
+        "year_leaders": with_products(
+            " UNION ALL ".join(
+                _leader("yt", m, "release_year", v, "CAST(release_year AS VARCHAR)")
+                for m, v in (("best_median_roi", "roi_mediano_anual"), ("highest_revenue", "recaudacion_total"), ("most_films", "numero_peliculas"))
+            ),
+            "yt",
+        ),
+        "genre_leaders": with_products(
+            " UNION ALL ".join(
+                _leader("gpa", m, "genre", v)
+                for m, v in (("most_films", "numero_peliculas"), ("highest_total_profit", "ganancia_total"), ("highest_mean_budget", "presupuesto_promedio"))
+            ),
+            "gpa",
+        ),
+        "budget_strategy": with_products(BUDGET_STRATEGY_BODY, "bra"),
+        "market_series": with_products(
+            "SELECT release_year, numero_peliculas, presupuesto_promedio, recaudacion_total, roi_mediano_anual FROM yt ORDER BY release_year", "yt"
+        ),
+        "roi_of_top_genres": with_products(ROI_OF_TOP, "gp"),
+        "genre_roi_spread": with_products(GENRE_ROI_SPREAD_BODY, "gp"),
+        "genre_budget_matrix": with_products(GENRE_BUDGET_MATRIX_BODY, "gp"),
+        "top_genre_per_decade": with_products(
+            "SELECT decade, genre, roi_promedio, numero_peliculas, ganancia_total FROM "
+            "(SELECT *, row_number() OVER (PARTITION BY decade ORDER BY roi_promedio DESC, genre) AS rn FROM gda) WHERE rn = 1 ORDER BY decade",
+            "gda",
+        ),
+        "executive_summary": with_products(EXECUTIVE_SUMMARY_BODY, "dp", "yt", "gp", "gsr", "bra"),
+        "quality_funnel": with_master(_FUNNEL, genres=False),
+        "master_profile": with_master(
+            "SELECT count(*)::BIGINT AS films, count(DISTINCT director)::BIGINT AS directors, min(release_year) AS first_year, "
+            "max(release_year) AS last_year, avg(roi) AS mean_roi FROM master",
+            genres=False,
+        ),
+        "genre_coverage": with_master("SELECT count(*)::BIGINT AS genre_rows, count(DISTINCT genre)::BIGINT AS genres FROM allg"),
+        "product_row_counts": with_products(_PRODUCT_COUNTS, *_ALL_PRODUCTS),
+        "headline_metrics": with_products(
+            "SELECT (SELECT count(*) FROM lead1 WHERE roi IS NOT NULL)::BIGINT AS records, (SELECT count(*) FROM dp)::BIGINT AS directors, "
+            f"(SELECT count(*) FROM yt)::BIGINT AS years, (SELECT {r('quantile_disc(roi, 0.5)', 3)} FROM master) AS median_roi",
+            "dp", "yt",
+        ),
+    }
+)
+
+_GENRE_ID = "TRY_CAST(nullif(regexp_extract(rec, '''id'':\\s*(-?[0-9]+)\\s*[,}]', 1), '') AS BIGINT)"
+GENRE_NAME_AUDIT = with_master(f"""
+, recs AS (SELECT unnest({_records('genres')}) AS rec FROM master),
+usable AS (SELECT {_GENRE_ID} AS genre_id, {_decode(_NAME)} AS genre FROM recs)
+SELECT genre_id, genre, count(*)::BIGINT AS films,
+       EXISTS (SELECT 1 FROM genre_catalog c WHERE c.genre_id = u.genre_id AND c.name = u.genre) AS in_catalog
+FROM usable u WHERE genre IS NOT NULL AND genre <> '' GROUP BY genre_id, genre""", genres=False)
+
+_FIN_OK = (
+    f"(isfinite({_amount('budget')}) AND isfinite({_amount('revenue')}) "
+    f"AND {_amount('budget')} > 1000 AND {_amount('revenue')} > 1000)"
+)
+REJECTED_MOVIES = f"""WITH {DIRECTORS}
+SELECT * FROM (
+  SELECT m.*, CASE
+    WHEN m.id IS NULL OR NOT regexp_full_match(m.id, '[0-9]+') OR TRY_CAST(m.id AS BIGINT) IS NULL THEN 'bad_id'
+    WHEN NOT coalesce({_FIN_OK}, false) THEN 'bad_financials'
+    WHEN NOT EXISTS (SELECT 1 FROM directors d WHERE d.id = TRY_CAST(m.id AS BIGINT)) THEN 'no_director'
+    WHEN NOT regexp_full_match(coalesce(m.release_date, ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         OR TRY_CAST(m.release_date AS DATE) IS NULL THEN 'bad_date'
+  END AS reason
+  FROM movies_metadata m)
+WHERE reason IS NOT NULL"""
+
+LOAD_TIME_LITERAL = "TIMESTAMP '2025-01-01 00:00:00'"
+_CURATED_COUNTS = _PRODUCT_COUNTS[_PRODUCT_COUNTS.index("SELECT 'director_performance'"):].replace(
+    "SELECT 'director_performance', (SELECT count(*) FROM dp)::BIGINT",
+    "SELECT 'director_performance' AS product, (SELECT count(*) FROM dp)::BIGINT AS rows",
+)
+_LAKE_COUNTS = (
+    f"SELECT 'funnel' AS stage, step AS name, rows FROM ({_FUNNEL})"
+    f" UNION ALL SELECT 'product' AS stage, product AS name, rows FROM ({_PRODUCT_COUNTS})"
+)
+_RAW_COUNTS = (
+    "SELECT 'movies_metadata' AS table_name, count(*)::BIGINT AS rows FROM movies_metadata "
+    "UNION ALL SELECT 'credits', count(*)::BIGINT FROM credits"
+)
+
+QUERIES.update(
+    {
+        "genre_name_audit": GENRE_NAME_AUDIT,
+        "rejected_movies": REJECTED_MOVIES,
+        "stamp_ingestion": f"SELECT *, {LOAD_TIME_LITERAL} AS ingestion_date FROM movies_metadata",
+        "zone_table_roundtrip": "SELECT * FROM credits",
+        "ingest_raw": f"SELECT table_name, rows, {LOAD_TIME_LITERAL} AS ingestion_date FROM ({_RAW_COUNTS})",
+        "stream_ingest_raw": _RAW_COUNTS,
+        "publish_curated": with_products(_CURATED_COUNTS, *_ALL_PRODUCTS),
+        "run_genre_analysis": with_products(
+            "SELECT product, rows FROM (" + _CURATED_COUNTS + ") WHERE product IN "
+            "('genre_performance_all', 'genre_decade_analysis', 'genre_budget_analysis')",
+            *_ALL_PRODUCTS,
+        ),
+        "build_lake": with_products(_LAKE_COUNTS, *_ALL_PRODUCTS),
+        "rebuild_after_stop": with_products(_LAKE_COUNTS, *_ALL_PRODUCTS),
+        "investment_report": with_products(EXECUTIVE_SUMMARY_BODY, "dp", "yt", "gp", "gsr", "bra"),
+        "scan_movies_csv": "SELECT * FROM movies_metadata",
+        "scan_credits_csv": "SELECT * FROM credits",
+    }
+)
