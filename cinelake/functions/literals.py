@@ -24,7 +24,7 @@ _BARE_NONE = r"""\G((?:[^'"N]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)Non
 # ``\xNN`` (Python escape) becomes ``\u00NN`` (JSON escape) unless the backslash
 # is itself escaped.
 _HEX_ESCAPE = r"""(?<!\\)((?:\\\\)*+)\\x"""
-_WHOLE_LIST = r"""^\s*\[[\s\S]*\]\s*$"""
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -43,15 +43,25 @@ def record_schema(*fields: str) -> T.ArrayType:
 
 
 def literal_as_json(text: Column) -> Column:
-    """Rewrite Python-literal text into JSON text that Spark's reader accepts."""
-    no_none = F.regexp_replace(text, _BARE_NONE, "$1null")
-    return F.regexp_replace(no_none, _HEX_ESCAPE, "$1\\\\u00")
+    """Rewrite Python-literal text into JSON text that Spark's reader accepts.
+
+    The escape rewrite runs only on values that hold a ``\\x`` at all, which
+    keeps the per-character scan off most rows.
+    """
+    escaped = F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00")).otherwise(text)
+    return F.regexp_replace(escaped, _BARE_NONE, "$1null")
+
+
+def is_bracketed(text: Column) -> Column:
+    """True when the text, without surrounding white space, starts with '[' and ends with ']'."""
+    core = F.trim(text, F.lit(_WHITE_SPACE))
+    return core.startswith("[") & core.endswith("]")
 
 
 def parse_record_list(text: Column, schema: T.ArrayType) -> Column:
     """Array of records for a bracketed list, else null (junk, cut-off, lone record)."""
     parsed = F.from_json(literal_as_json(text), schema, _JSON_OPTIONS)
-    return F.when(text.rlike(_WHOLE_LIST), parsed)
+    return F.when(is_bracketed(text), parsed)
 
 
 def usable_names(records: Column) -> Column:

@@ -1,0 +1,21 @@
+"""Parallelism guards for text-heavy scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin rows over every core when the scan yields fewer splits than cores.
+
+    Parsing long nested text costs far more than moving it, and a small table
+    stored as one Parquet row group is read by a single task.  Large inputs
+    already arrive in many splits and pass through untouched.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import literals, parsing
+from cinelake.operators.partitioning import spread_for_parsing
 
 DEFAULT_MINIMUM = 1000.0
 LEGACY_DIRECTOR_PATTERN = r"'job':\s*'Director'[^}]*'name':\s*'([^']+)'"
@@ -106,11 +107,11 @@ def movies_master(movies: DataFrame, credits: DataFrame, minimum: float = DEFAUL
     Columns: every movie column (typed), ``director``, ``profit``, ``roi``,
     ``release_year``.
     """
-    joined = attach_director(valid_films(movies, minimum), extract_director(credits))
+    joined = attach_director(valid_films(movies, minimum), extract_director(spread_for_parsing(credits)))
     return with_release_year(with_returns(joined))
 
 
 def movies_master_legacy(movies: DataFrame, credits: DataFrame, minimum: float = DEFAULT_MINIMUM) -> DataFrame:
     """Master table with directors found by the original text pattern."""
-    joined = attach_director(valid_films(movies, minimum), extract_director_legacy(credits))
+    joined = attach_director(valid_films(movies, minimum), extract_director_legacy(spread_for_parsing(credits)))
     return with_release_year(with_returns(joined))

@@ -30,14 +30,22 @@ def deliveries(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFra
     return read_source(spark, source_dir, "movies_metadata"), read_source(spark, source_dir, "credits")
 
 
+def _written_master(spark: SparkSession, master: DataFrame, label: str) -> DataFrame:
+    """Write a master table once and read it back, so that every product of a
+    run starts from columnar, pruned Parquet instead of re-parsing credits."""
+    root = session.scratch_root(spark, label)
+    lake.write_table(master, root, "refined", "movies_master")
+    return lake.scan_table(spark, root, "refined", "movies_master")
+
+
 def master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     movies, credits = deliveries(spark, source_dir)
-    return refine.movies_master(movies, credits)
+    return _written_master(spark, refine.movies_master(movies, credits), "master")
 
 
 def legacy_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     movies, credits = deliveries(spark, source_dir)
-    return refine.movies_master_legacy(movies, credits)
+    return _written_master(spark, refine.movies_master_legacy(movies, credits), "legacy-master")
 
 
 # --- refine steps -----------------------------------------------------------
