@@ -221,3 +221,30 @@ def genre_budget_analysis(master: DataFrame) -> DataFrame:
         money("ganancia_total").alias("ganancia_total"),
     )
     return out.orderBy(F.asc("genre"), F.asc("budget_range"))
+
+
+def genre_year_trends(master: DataFrame) -> DataFrame:
+    """Per (leading genre, release year): film count, mean and lower-median ROI.
+
+    No minimum; ordered by genre, then year.
+    """
+    rows = genres.leading_genres(master, 1).select("genre", "release_year", "roi")
+    stats = rows.groupBy("genre", "release_year").agg(
+        _rows().alias("numero_peliculas"), F.avg("roi").alias("roi_promedio")
+    )
+    out = _with_median(rows, stats, ["genre", "release_year"], "roi_mediano", True).select(
+        "genre",
+        "release_year",
+        "numero_peliculas",
+        ratio("roi_promedio").alias("roi_promedio"),
+        ratio("roi_mediano").alias("roi_mediano"),
+    )
+    return out.orderBy("genre", "release_year")
+
+
+def language_performance(master: DataFrame, min_films: int = 10, exact: bool = True) -> DataFrame:
+    """Director-style measures per original_language with at least ``min_films`` films."""
+    rows = master.where(F.col("original_language").isNotNull()).select(
+        "original_language", "roi", "profit", "budget", "revenue"
+    )
+    return roi_profile(rows, "original_language", min_films, exact)

@@ -189,6 +189,14 @@ def genre_budget_analysis(spark, source_dir):
     return products.genre_budget_analysis(master_of(spark, source_dir))
 
 
+def genre_year_trends(spark, source_dir):
+    return products.genre_year_trends(master_of(spark, source_dir))
+
+
+def language_performance(spark, source_dir):
+    return products.language_performance(master_of(spark, source_dir))
+
+
 # --- leaderboards and report figures --------------------------------------------------
 
 def top_directors(spark, source_dir):

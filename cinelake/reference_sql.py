@@ -461,3 +461,15 @@ QUERIES.update(
         "scan_credits_csv": "SELECT * FROM credits",
     }
 )
+
+QUERIES.update(
+    {
+        "genre_year_trends": with_master(f"""
+SELECT genre, release_year, count(*)::BIGINT AS numero_peliculas, {r('avg(roi)', 3)} AS roi_promedio,
+  {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano
+FROM lead1 GROUP BY genre, release_year ORDER BY genre, release_year"""),
+        "language_performance": with_master(
+            _profile("(SELECT * FROM master WHERE original_language IS NOT NULL)", "original_language", 10), genres=False
+        ),
+    }
+)
