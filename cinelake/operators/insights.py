@@ -154,7 +154,11 @@ def market_series(yearly: DataFrame) -> DataFrame:
 
 
 def roi_of_top_genres(distribution: DataFrame, genre_perf: DataFrame, k: int = 10) -> DataFrame:
-    """ROI rows of the ``k`` genres with the most films (a set of at most k names)."""
+    """ROI rows of the ``k`` genres with the most films (a set of at most k names).
+
+    ``genre_perf`` needs only ``genre`` and ``numero_peliculas``: the genre
+    performance product or the cheaper :func:`products.genre_volumes`.
+    """
     top = genre_perf.orderBy(F.desc("numero_peliculas"), F.asc("genre")).limit(k).select("genre")
     return distribution.join(F.broadcast(top), "genre", "left_semi").select("id", "roi", "genre")
 

@@ -87,6 +87,17 @@ def genre_performance(master: DataFrame, n: int = 1, min_films: int = 10, exact:
     return roi_profile(genres.leading_genres(master, n), "genre", min_films, exact)
 
 
+def genre_volumes(master: DataFrame, n: int = 1, min_films: int = 10) -> DataFrame:
+    """``(genre, numero_peliculas)`` of the genres that :func:`genre_performance`
+    keeps, without its other measures: enough for cuts by film count."""
+    return (
+        genres.leading_genres(master, n)
+        .groupBy("genre")
+        .agg(_rows().alias("numero_peliculas"))
+        .where(F.col("numero_peliculas") >= F.lit(min_films))
+    )
+
+
 def genre_performance_rows(rows: DataFrame, min_films: int = 10, exact: bool = True) -> DataFrame:
     """Director measures per genre over ready-made genre rows (e.g. legacy rows)."""
     return roi_profile(rows, "genre", min_films, exact)

@@ -212,7 +212,7 @@ def top_genres_by_mean(spark, source_dir):
 
 
 def top_genres_by_volume(spark, source_dir):
-    return insights.top_genres_by_volume(genre_performance(spark, source_dir))
+    return insights.top_genres_by_volume(products.genre_volumes(master_of(spark, source_dir)))
 
 
 def director_leaders(spark, source_dir):
@@ -246,7 +246,7 @@ def market_series(spark, source_dir):
 def roi_of_top_genres(spark, source_dir):
     m = master_of(spark, source_dir)
     dist = genres.genre_roi_distribution(genres.leading_genres(m, 1))
-    return insights.roi_of_top_genres(dist, products.genre_performance(m))
+    return insights.roi_of_top_genres(dist, products.genre_volumes(m))
 
 
 def genre_roi_spread(spark, source_dir):
