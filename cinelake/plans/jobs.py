@@ -10,6 +10,8 @@ stopped part-way is repaired.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,23 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+# Independent tables of one stage are written as concurrent Spark jobs, so the
+# short stages of small tables overlap instead of queueing.
+PARALLEL_WRITES = 4
+
+
+def write_tables(tables: Mapping[str, DataFrame], root: str, zone: str, parallel: int = PARALLEL_WRITES) -> None:
+    """Write every table of one stage; any failure is raised once all writes end."""
+    if parallel <= 1 or len(tables) <= 1:
+        for name, df in tables.items():
+            lake.write_table(df, root, zone, name)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+        futures = [pool.submit(lake.write_table, df, root, zone, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def _written_counts(spark: SparkSession, root: str, zone: str, names, label: str) -> DataFrame:
     """``(label, rows)`` per table, counted from what was written."""
     return _union(
@@ -62,8 +81,8 @@ def ingest_raw(
     Returns ``(table_name, rows, ingestion_date)`` read back from the raw zone.
     """
     when = lake.load_time(at)
-    for name, df in zip(RAW_TABLES, (movies, credits)):
-        lake.write_table(lake.stamp_ingestion(df, when), root, "raw", name)
+    stamped = {name: lake.stamp_ingestion(df, when) for name, df in zip(RAW_TABLES, (movies, credits))}
+    write_tables(stamped, root, "raw")
     return _union(
         [
             lake.scan_table(spark, root, "raw", n).agg(
@@ -92,8 +111,7 @@ def refine_master(spark: SparkSession, root: str, minimum: float = refine.DEFAUL
 
 def publish_curated(spark: SparkSession, master: DataFrame, root: str) -> DataFrame:
     """Write the nine curated products; ``(product, rows)`` counted from the files."""
-    for name, df in audit.curated_products(master).items():
-        lake.write_table(df, root, "curated", name)
+    write_tables(audit.curated_products(master), root, "curated")
     return _written_counts(spark, root, "curated", CURATED_TABLES, "product")
 
 
@@ -104,8 +122,7 @@ def run_genre_analysis(spark: SparkSession, master: DataFrame, root: str) -> Dat
         "genre_decade_analysis": products.genre_decade_analysis(master),
         "genre_budget_analysis": products.genre_budget_analysis(master),
     }
-    for name, df in built.items():
-        lake.write_table(df, root, "curated", name)
+    write_tables(built, root, "curated")
     return _written_counts(spark, root, "curated", GENRE_ANALYSIS_TABLES, "product")
 
 
@@ -133,8 +150,7 @@ def investment_report(spark: SparkSession, master: DataFrame, root: str) -> Data
 
     The summary reads the curated products as written by this call's inputs.
     """
-    for name, df in report_tables(master).items():
-        lake.write_table(df, root, "report", name)
+    write_tables(report_tables(master), root, "report")
     return insights.executive_summary(
         products.director_performance(master),
         products.yearly_trends(master),
