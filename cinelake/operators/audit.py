@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import literals, parsing
 from cinelake.operators import genres, order_stats, products, refine
+from cinelake.operators.partitioning import spread_for_parsing
 
 
 def _stack(frames: Mapping[str, DataFrame], label: str, value: str = "rows") -> DataFrame:
@@ -42,17 +43,24 @@ def quality_funnel(movies: DataFrame, credits: DataFrame, minimum: float = refin
         F.count_if(valid_id & fin_ok).alias("valid_financials"),
     )
     credit_counts = _count(credits)
-    directors = refine.extract_director(credits)
-    joined = refine.attach_director(refine.valid_films(movies, minimum), directors)
-    join_counts = joined.agg(
-        F.count(F.lit(1)).alias("joined"), F.count_if(F.col("release_date").isNotNull()).alias("dated")
+    directors = refine.extract_director(spread_for_parsing(credits))
+    # Join sizes from per-id counts: k film rows and m director rows sharing an
+    # id make k·m pairs, so the pairs themselves (a hot id could make billions)
+    # are never produced.
+    film_ids = refine.valid_films(movies, minimum).groupBy("id").agg(
+        F.count(F.lit(1)).alias("_k"), F.count_if(F.col("release_date").isNotNull()).alias("_k_dated")
+    )
+    director_ids = directors.groupBy("id").agg(F.count(F.lit(1)).alias("_m"))
+    join_counts = film_ids.join(director_ids, "id").agg(
+        F.coalesce(F.sum(F.col("_k") * F.col("_m")), F.lit(0)).alias("joined"),
+        F.coalesce(F.sum(F.col("_k_dated") * F.col("_m")), F.lit(0)).alias("dated"),
     )
     steps = {
         "raw_movies": movie_counts.select(F.col("raw_movies").alias("rows")),
         "raw_credits": credit_counts,
         "valid_ids": movie_counts.select(F.col("valid_ids").alias("rows")),
         "valid_financials": movie_counts.select(F.col("valid_financials").alias("rows")),
-        "directors_found": _count(directors),
+        "directors_found": director_ids.agg(F.coalesce(F.sum("_m"), F.lit(0)).alias("rows")),
         "joined": join_counts.select(F.col("joined").alias("rows")),
         "dated": join_counts.select(F.col("dated").alias("rows")),
     }
@@ -161,7 +169,7 @@ def rejected_movies(movies: DataFrame, credits: DataFrame, minimum: float = refi
     repeated credits rows never multiply the quarantined rows.
     """
     original = list(movies.columns)
-    director_ids = refine.extract_director(credits).select(F.col("id").alias("_did")).distinct()
+    director_ids = refine.extract_director(spread_for_parsing(credits)).select(F.col("id").alias("_did")).distinct()
     keyed = movies.withColumn("_key", parsing.as_long_id(F.col("id")))
     budget = parsing.as_amount(F.col("budget"))
     revenue = parsing.as_amount(F.col("revenue"))
