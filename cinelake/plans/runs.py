@@ -38,11 +38,26 @@ def _written_master(spark: SparkSession, master: DataFrame, label: str) -> DataF
     return lake.scan_table(spark, root, "refined", "movies_master")
 
 
-def master_of(spark: SparkSession, source_dir: str) -> DataFrame:
+# Master columns that products, leaderboards and audits read; runs that return
+# master rows themselves use the full master.
+PRODUCT_COLUMNS = (
+    "id", "title", "original_language", "genres", "budget", "revenue", "release_date",
+    "director", "profit", "roi", "release_year",
+)
+
+
+def full_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     movies, credits = deliveries(spark, source_dir)
     return _written_master(spark, refine.movies_master(movies, credits), "master")
 
 
+def master_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master rows, materialized with only the columns products read."""
+    movies, credits = deliveries(spark, source_dir)
+    master = refine.movies_master(movies, credits).select(*PRODUCT_COLUMNS)
+    return _written_master(spark, master, "master")
+
+
 def legacy_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     movies, credits = deliveries(spark, source_dir)
     return _written_master(spark, refine.movies_master_legacy(movies, credits), "legacy-master")
@@ -84,25 +99,25 @@ def attach_director(spark, source_dir):
 
 
 def movies_master(spark, source_dir):
-    return master_of(spark, source_dir)
+    return full_master_of(spark, source_dir)
 
 
 # --- master columns -----------------------------------------------------------
 
 def with_profitable_flag(spark, source_dir):
-    return master_columns.with_profitable_flag(master_of(spark, source_dir))
+    return master_columns.with_profitable_flag(full_master_of(spark, source_dir))
 
 
 def with_market_band(spark, source_dir):
-    return master_columns.with_market_band(master_of(spark, source_dir))
+    return master_columns.with_market_band(full_master_of(spark, source_dir))
 
 
 def with_genre_band(spark, source_dir):
-    return master_columns.with_genre_band(master_of(spark, source_dir))
+    return master_columns.with_genre_band(full_master_of(spark, source_dir))
 
 
 def with_decade(spark, source_dir):
-    return master_columns.with_decade(master_of(spark, source_dir))
+    return master_columns.with_decade(full_master_of(spark, source_dir))
 
 
 # --- genre rows ------------------------------------------------------------------
