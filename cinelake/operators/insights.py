@@ -159,7 +159,7 @@ def roi_of_top_genres(distribution: DataFrame, genre_perf: DataFrame, k: int = 1
     ``genre_perf`` needs only ``genre`` and ``numero_peliculas``: the genre
     performance product or the cheaper :func:`products.genre_volumes`.
     """
-    top = genre_perf.orderBy(F.desc("numero_peliculas"), F.asc("genre")).limit(k).select("genre")
+    top = top_genre_set(genre_perf, k)
     return distribution.join(F.broadcast(top), "genre", "left_semi").select("id", "roi", "genre")
 
 
@@ -174,8 +174,8 @@ def _whiskers(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
         (F.col("q1") - F.lit(WHISKER_REACH) * iqr).alias("_lo"),
         (F.col("q3") + F.lit(WHISKER_REACH) * iqr).alias("_hi"),
     )
-    # One row per genre of a top-k set: bounded, so it is broadcast to the rows.
-    joined = rows.select("genre", "roi").join(F.broadcast(fences.select("genre", "_lo", "_hi")), "genre")
+    # One row per genre; adaptive execution broadcasts it when it is small.
+    joined = rows.select("genre", "roi").join(fences.select("genre", "_lo", "_hi"), "genre")
     reach = joined.groupBy("genre").agg(
         F.min(F.when(F.col("roi") >= F.col("_lo"), F.col("roi"))).alias("whisker_low"),
         F.max(F.when(F.col("roi") <= F.col("_hi"), F.col("roi"))).alias("whisker_high"),
@@ -188,7 +188,11 @@ def _whiskers(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def genre_roi_spread(top_rows: DataFrame, exact: bool = True) -> DataFrame:
     """Box-plot figures per genre: interpolated quartiles, whiskers at the furthest
-    values within 1.5 × IQR of the box, and the count of rows outside."""
+    values within 1.5 × IQR of the box, and the count of rows outside.
+
+    Each genre's figures depend only on its own rows, so this may run over all
+    genres and be cut to a top set afterwards (see :func:`spread_of_top_genres`).
+    """
     rows = top_rows.where(F.col("roi").isNotNull())
     if exact:
         quartiles = order_stats.interpolated_quantiles(
@@ -202,17 +206,32 @@ def genre_roi_spread(top_rows: DataFrame, exact: bool = True) -> DataFrame:
     return _whiskers(rows, quartiles)
 
 
+def top_genre_set(genre_perf: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` genres with the most films (ties: genre first)."""
+    return genre_perf.orderBy(F.desc("numero_peliculas"), F.asc("genre")).limit(k).select("genre")
+
+
+def spread_of_top_genres(distribution: DataFrame, genre_perf: DataFrame, k: int = 10, exact: bool = True) -> DataFrame:
+    """:func:`genre_roi_spread` of :func:`roi_of_top_genres`, computed per genre
+    alongside the top-k cut rather than after it; the cut is a set of k names."""
+    spread = genre_roi_spread(distribution, exact)
+    return spread.join(F.broadcast(top_genre_set(genre_perf, k)), "genre", "left_semi").orderBy("genre")
+
+
 MATRIX_COLUMNS = dict(zip(("bajo", "medio", "alto", "muy_alto"), bands.GENRE_LABELS))
 
 
 def genre_budget_matrix(master: DataFrame, genre_perf: DataFrame, k: int = 12) -> DataFrame:
     """Lower-median ROI of the first ``k`` curated genres × four budget bands,
-    computed from real leading-genre rows; an empty cell holds 0."""
+    computed from real leading-genre rows; an empty cell holds 0.
+
+    Cells are computed for every genre while the top-k cut is found, then the
+    cut (k names) selects the rows.
+    """
     top = top_k(genre_perf, [F.desc("roi_mediano"), F.asc("genre")], k, ["genre"])
     rows = genres.leading_genres(master, 1).select(
         "genre", bands.genre_band(F.col("budget")).alias("budget_range"), "roi"
     )
-    rows = rows.join(F.broadcast(top.select("genre")), "genre", "left_semi")
     cells = order_stats.lower_median(rows, ["genre", "budget_range"], "roi", "cell")
     wide = cells.groupBy("genre").agg(
         *[
@@ -220,7 +239,7 @@ def genre_budget_matrix(master: DataFrame, genre_perf: DataFrame, k: int = 12) -
             for name, label in MATRIX_COLUMNS.items()
         ]
     )
-    out = top.join(wide, "genre", "left").select(
+    out = F.broadcast(top).join(wide, "genre", "left").select(
         "rank", "genre", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MATRIX_COLUMNS]
     )
     return out.orderBy("rank")

@@ -135,9 +135,7 @@ def report_tables(master: DataFrame) -> dict[str, DataFrame]:
     distribution = genres.genre_roi_distribution(genres.leading_genres(master, 1))
     return {
         "genre_opportunities": insights.genre_opportunities(genre_perf),
-        "genre_roi_spread": insights.genre_roi_spread(
-            insights.roi_of_top_genres(distribution, products.genre_volumes(master))
-        ),
+        "genre_roi_spread": insights.spread_of_top_genres(distribution, products.genre_volumes(master)),
         "genre_risk_tiers": insights.genre_risk_tiers(products.genre_success_rate(master)),
         "market_series": insights.market_series(yearly),
         "genre_budget_matrix": insights.genre_budget_matrix(master, genre_perf),

@@ -264,12 +264,18 @@ def roi_of_top_genres(spark, source_dir):
     return insights.roi_of_top_genres(dist, products.genre_volumes(m))
 
 
+def _spread(spark, source_dir, exact):
+    m = master_of(spark, source_dir)
+    dist = genres.genre_roi_distribution(genres.leading_genres(m, 1))
+    return insights.spread_of_top_genres(dist, products.genre_volumes(m), exact=exact)
+
+
 def genre_roi_spread(spark, source_dir):
-    return insights.genre_roi_spread(roi_of_top_genres(spark, source_dir))
+    return _spread(spark, source_dir, True)
 
 
 def genre_roi_spread_approx(spark, source_dir):
-    return insights.genre_roi_spread(roi_of_top_genres(spark, source_dir), exact=False)
+    return _spread(spark, source_dir, False)
 
 
 def genre_budget_matrix(spark, source_dir):
