@@ -63,7 +63,7 @@ movies_typed AS (
 VALID_FILMS = """
 valid_films AS (
   SELECT * FROM movies_typed
-  WHERE id IS NOT NULL AND budget > 1000 AND revenue > 1000 AND isfinite(budget) AND isfinite(revenue)
+  WHERE budget > 1000 AND revenue > 1000 AND isfinite(budget) AND isfinite(revenue)
 )"""
 
 _DIRECTOR_RECORD = "regexp_matches(rec, '''job'':\\s*''Director''\\s*[,}]')"

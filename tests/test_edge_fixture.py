@@ -94,3 +94,13 @@ def test_year_columns(master):
     years = {r.release_year for r in master.select("release_year").collect()}
     assert years == {1999, 2000, 2009, 2010, 2001}
     assert master.where(F.col("release_year").isNull()).count() == 0
+
+
+def test_one_row_audits_on_empty_master(master):
+    empty = master.where(F.lit(False))
+    head = audit.headline_metrics(empty).collect()[0]
+    assert (head.records, head.directors, head.years, head.median_roi) == (0, 0, 0, None)
+    prof = audit.master_profile(empty).collect()[0]
+    assert (prof.films, prof.directors, prof.first_year, prof.last_year, prof.mean_roi) == (0, 0, None, None, None)
+    cov = audit.genre_coverage(genres.all_genres(empty)).collect()[0]
+    assert (cov.genre_rows, cov.genres) == (0, 0)
