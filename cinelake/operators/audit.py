@@ -87,8 +87,7 @@ def genre_coverage(all_genre_rows: DataFrame) -> DataFrame:
 
 def curated_products(master: DataFrame) -> dict[str, DataFrame]:
     """The nine curated products, by table name, built lazily from one master."""
-    from cinelake.operators import products as P
-
+    P = products
     leading = genres.leading_genres(master, 1)
     return {
         "director_performance": P.director_performance(master),

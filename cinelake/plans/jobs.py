@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import audit, insights, products, refine
+from cinelake.operators import audit, genres, insights, products, refine
 from cinelake.sources import lake
 
 RAW_TABLES = ("movies_metadata", "credits")
@@ -128,8 +128,6 @@ def run_genre_analysis(spark: SparkSession, master: DataFrame, root: str) -> Dat
 
 def report_tables(master: DataFrame) -> dict[str, DataFrame]:
     """The six report tables, all computed from film rows."""
-    from cinelake.operators import genres
-
     genre_perf = products.genre_performance(master)
     yearly = products.yearly_trends(master)
     distribution = genres.genre_roi_distribution(genres.leading_genres(master, 1))
