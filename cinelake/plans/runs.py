@@ -60,7 +60,8 @@ def master_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     movies, credits = deliveries(spark, source_dir)
-    return _written_master(spark, refine.movies_master_legacy(movies, credits), "legacy-master")
+    master = refine.movies_master_legacy(movies, credits).select(*PRODUCT_COLUMNS)
+    return _written_master(spark, master, "legacy-master")
 
 
 # --- refine steps -----------------------------------------------------------

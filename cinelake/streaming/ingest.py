@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
@@ -39,30 +40,55 @@ def delivery_stream(
     return reader.format(file_format).load(source)
 
 
-def drain_deliveries(
+def start_ingest(
     spark: SparkSession,
     sources: Mapping[str, str],
     root: str,
     checkpoint_root: str,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Load every file that has arrived so far into ``root/raw/<name>``, then stop.
+    trigger: Mapping[str, object] | None = None,
+) -> list[StreamingQuery]:
+    """Start one append stream per delivery into ``root/raw/<name>``.
 
-    Call again after more files arrive, or after a crash: each table resumes
-    from its checkpoint under ``checkpoint_root``.
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
+    ``{"processingTime": "1 minute"}`` for a long-running load); each stream
+    keeps its progress under ``checkpoint_root/<name>``.
     """
+    queries = []
     for name, source in sources.items():
         stream = delivery_stream(spark, source, DELIVERY_SCHEMAS[name], file_format, max_files_per_trigger)
-        query = (
+        writer = (
             stream.withColumn("ingestion_date", F.current_timestamp())
             .writeStream.format("parquet")
             .outputMode("append")
             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
-            .trigger(availableNow=True)
-            .start(lake.zone_path(root, "raw", name))
+            .trigger(**(trigger or {"availableNow": True}))
         )
+        queries.append(writer.start(lake.zone_path(root, "raw", name)))
+    return queries
+
+
+def drain_deliveries(
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    root: str,
+    checkpoint_root: str,
+    file_format: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Load every file that has arrived so far into ``root/raw/<name>``, then stop.
+
+    Both deliveries stream at once.  Call again after more files arrive, or
+    after a crash: each table resumes from its checkpoint under
+    ``checkpoint_root``.
+    """
+    queries = start_ingest(spark, sources, root, checkpoint_root, file_format, max_files_per_trigger)
+    for query in queries:
         query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def raw_table_counts(spark: SparkSession, root: str, names=("movies_metadata", "credits")) -> DataFrame:
