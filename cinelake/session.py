@@ -8,11 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "cinelake") -> SparkSession:
+def local_session(cores: int = 8, app: str = "cinelake", memory: str = "8g") -> SparkSession:
     """A local session tuned for small data; on a cluster use the cluster's own."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
