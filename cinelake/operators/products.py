@@ -259,3 +259,53 @@ def language_performance(master: DataFrame, min_films: int = 10, exact: bool = T
         "original_language", "roi", "profit", "budget", "revenue"
     )
     return roi_profile(rows, "original_language", min_films, exact)
+
+
+def director_consistency(master: DataFrame, min_films: int = 5) -> DataFrame:
+    """Directors with at least ``min_films`` films by the share of profitable films.
+
+    Columns: director, numero_peliculas, profitable_movies, success_rate
+    (3 places) and roi_mediano (lower median, 3 places).  Ordered by
+    success_rate descending, then film count descending, then director.
+    """
+    rows = master.select("director", "roi")
+    stats = (
+        rows.groupBy("director")
+        .agg(_rows().alias("numero_peliculas"), F.count_if(F.col("roi") > 0).alias("profitable_movies"))
+        .where(F.col("numero_peliculas") >= F.lit(min_films))
+    )
+    out = _with_median(rows, stats, ["director"], "roi_mediano", True).select(
+        "director",
+        "numero_peliculas",
+        "profitable_movies",
+        F.round(F.col("profitable_movies") / F.col("numero_peliculas"), 3).alias("success_rate"),
+        ratio("roi_mediano").alias("roi_mediano"),
+    )
+    return out.orderBy(F.desc("success_rate"), F.desc("numero_peliculas"), F.asc("director"))
+
+
+def collection_performance(master: DataFrame) -> DataFrame:
+    """Films that belong to a collection against stand-alone films.
+
+    A film belongs to a collection when ``belongs_to_collection`` holds a
+    record (``{...}``).  Columns: film_group ('collection' / 'stand_alone'),
+    numero_peliculas, roi_promedio, roi_mediano, profitable_movies and
+    success_rate; ROI and rates to 3 places.
+    """
+    record = F.trim(F.col("belongs_to_collection"))
+    group = F.when(record.startswith("{") & record.endswith("}"), F.lit("collection")).otherwise(F.lit("stand_alone"))
+    rows = master.select(group.alias("film_group"), "roi")
+    stats = rows.groupBy("film_group").agg(
+        _rows().alias("numero_peliculas"),
+        F.avg("roi").alias("roi_promedio"),
+        F.count_if(F.col("roi") > 0).alias("profitable_movies"),
+    )
+    out = _with_median(rows, stats, ["film_group"], "roi_mediano", True).select(
+        "film_group",
+        "numero_peliculas",
+        ratio("roi_promedio").alias("roi_promedio"),
+        ratio("roi_mediano").alias("roi_mediano"),
+        "profitable_movies",
+        F.round(F.col("profitable_movies") / F.col("numero_peliculas"), 3).alias("success_rate"),
+    )
+    return out.orderBy("film_group")

@@ -41,7 +41,7 @@ def _written_master(spark: SparkSession, master: DataFrame, label: str) -> DataF
 # Master columns that products, leaderboards and audits read; runs that return
 # master rows themselves use the full master.
 PRODUCT_COLUMNS = (
-    "id", "title", "original_language", "genres", "budget", "revenue", "release_date",
+    "id", "title", "original_language", "genres", "belongs_to_collection", "budget", "revenue", "release_date",
     "director", "profit", "roi", "release_year",
 )
 
@@ -213,6 +213,14 @@ def language_performance(spark, source_dir):
     return products.language_performance(master_of(spark, source_dir))
 
 
+def director_consistency(spark, source_dir):
+    return products.director_consistency(master_of(spark, source_dir))
+
+
+def collection_performance(spark, source_dir):
+    return products.collection_performance(master_of(spark, source_dir))
+
+
 # --- leaderboards and report figures --------------------------------------------------
 
 def top_directors(spark, source_dir):

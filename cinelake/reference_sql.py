@@ -473,3 +473,20 @@ FROM lead1 GROUP BY genre, release_year ORDER BY genre, release_year"""),
         ),
     }
 )
+
+QUERIES.update(
+    {
+        "director_consistency": with_master(f"""
+SELECT director, count(*)::BIGINT AS numero_peliculas, count_if(roi > 0)::BIGINT AS profitable_movies,
+  {r('count_if(roi > 0) / count(*)', 3)} AS success_rate, {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano
+FROM master GROUP BY director HAVING count(*) >= 5
+ORDER BY success_rate DESC, numero_peliculas DESC, director""", genres=False),
+        "collection_performance": with_master(f"""
+SELECT film_group, count(*)::BIGINT AS numero_peliculas, {r('avg(roi)', 3)} AS roi_promedio,
+  {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano, count_if(roi > 0)::BIGINT AS profitable_movies,
+  {r('count_if(roi > 0) / count(*)', 3)} AS success_rate
+FROM (SELECT CASE WHEN trim(belongs_to_collection) LIKE '{{%}}' THEN 'collection' ELSE 'stand_alone' END AS film_group, roi
+      FROM master)
+GROUP BY film_group ORDER BY film_group""", genres=False),
+    }
+)
