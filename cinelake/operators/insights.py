@@ -79,7 +79,7 @@ def genre_risk_tiers(success: DataFrame) -> DataFrame:
     return out.orderBy("rank")
 
 
-def leaders(df: DataFrame, key: str, metrics: Mapping[str, str], winner_as_text: bool = False) -> DataFrame:
+def leaders(df: DataFrame, key: str, metrics: Mapping[str, str]) -> DataFrame:
     """``(metric, winner, value)``: for each metric, the key with the greatest
     value; ties go to the key that sorts first.  Empty input gives no rows."""
     best = df.agg(

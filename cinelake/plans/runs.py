@@ -58,6 +58,14 @@ def master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written_master(spark, master, "master")
 
 
+def single_pass_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master rows as a lazy plan, for runs that read them exactly once:
+    there the crew text is parsed once anyway, and writing it first only adds
+    a job."""
+    movies, credits = deliveries(spark, source_dir)
+    return refine.movies_master(movies, credits).select(*PRODUCT_COLUMNS)
+
+
 def legacy_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
     movies, credits = deliveries(spark, source_dir)
     master = refine.movies_master_legacy(movies, credits).select(*PRODUCT_COLUMNS)
@@ -124,15 +132,15 @@ def with_decade(spark, source_dir):
 # --- genre rows ------------------------------------------------------------------
 
 def leading_genres(spark, source_dir):
-    return genres.leading_genres(master_of(spark, source_dir), 1)
+    return genres.leading_genres(single_pass_master_of(spark, source_dir), 1)
 
 
 def leading_three_genres(spark, source_dir):
-    return genres.leading_genres(master_of(spark, source_dir), 3)
+    return genres.leading_genres(single_pass_master_of(spark, source_dir), 3)
 
 
 def all_genres(spark, source_dir):
-    return genres.all_genres(master_of(spark, source_dir))
+    return genres.all_genres(single_pass_master_of(spark, source_dir))
 
 
 def leading_genres_legacy(spark, source_dir):
@@ -178,11 +186,11 @@ def yearly_trends_approx(spark, source_dir):
 
 
 def genre_success_rate(spark, source_dir):
-    return products.genre_success_rate(master_of(spark, source_dir))
+    return products.genre_success_rate(single_pass_master_of(spark, source_dir))
 
 
 def genre_success_rate_first_three(spark, source_dir):
-    return products.genre_success_rate(master_of(spark, source_dir), n=3)
+    return products.genre_success_rate(single_pass_master_of(spark, source_dir), n=3)
 
 
 def budget_range_analysis(spark, source_dir):
@@ -194,15 +202,15 @@ def budget_range_analysis_approx(spark, source_dir):
 
 
 def genre_performance_all(spark, source_dir):
-    return products.genre_performance_all(master_of(spark, source_dir))
+    return products.genre_performance_all(single_pass_master_of(spark, source_dir))
 
 
 def genre_decade_analysis(spark, source_dir):
-    return products.genre_decade_analysis(master_of(spark, source_dir))
+    return products.genre_decade_analysis(single_pass_master_of(spark, source_dir))
 
 
 def genre_budget_analysis(spark, source_dir):
-    return products.genre_budget_analysis(master_of(spark, source_dir))
+    return products.genre_budget_analysis(single_pass_master_of(spark, source_dir))
 
 
 def genre_year_trends(spark, source_dir):
@@ -236,7 +244,7 @@ def top_genres_by_mean(spark, source_dir):
 
 
 def top_genres_by_volume(spark, source_dir):
-    return insights.top_genres_by_volume(products.genre_volumes(master_of(spark, source_dir)))
+    return insights.top_genres_by_volume(products.genre_volumes(single_pass_master_of(spark, source_dir)))
 
 
 def director_leaders(spark, source_dir):
@@ -315,7 +323,7 @@ def quality_funnel(spark, source_dir):
 
 
 def master_profile(spark, source_dir):
-    return audit.master_profile(master_of(spark, source_dir))
+    return audit.master_profile(single_pass_master_of(spark, source_dir))
 
 
 def genre_coverage(spark, source_dir):
@@ -335,7 +343,7 @@ def headline_metrics_approx(spark, source_dir):
 
 
 def genre_name_audit(spark, source_dir):
-    return audit.genre_name_audit(master_of(spark, source_dir), read_source(spark, source_dir, "genre_catalog"))
+    return audit.genre_name_audit(single_pass_master_of(spark, source_dir), read_source(spark, source_dir, "genre_catalog"))
 
 
 # --- lake jobs -------------------------------------------------------------------------
