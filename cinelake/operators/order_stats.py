@@ -44,9 +44,13 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str, partitions: in
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias(_C))
     )
+    # Without an explicit count, adaptive execution may coalesce the range
+    # partitions; it only merges neighbours, so partition ids stay in key order.
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(partitions, *keys, value).withColumn(_P, F.spark_partition_id())
+        ranged = counted.repartitionByRange(*keys, value)
+    else:
+        ranged = counted.repartitionByRange(partitions, *keys, value)
+    ranged = ranged.withColumn(_P, F.spark_partition_id())
     in_slice = Window.partitionBy(_P, *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn(_RUN, F.sum(_C).over(in_slice))
     slices = local.groupBy(_P, *keys).agg(F.max(_RUN).alias(_SLICE))
