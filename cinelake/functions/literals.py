@@ -24,6 +24,9 @@ _BARE_NONE = r"""\G((?:[^'"N]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)Non
 # ``\xNN`` (Python escape) becomes ``\u00NN`` (JSON escape) unless the backslash
 # is itself escaped.
 _HEX_ESCAPE = r"""(?<!\\)((?:\\\\)*+)\\x"""
+# Bare ``True`` / ``False`` outside quoted strings become JSON booleans.
+_BARE_TRUE = r"""\G((?:[^'"T]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)True"""
+_BARE_FALSE = r"""\G((?:[^'"F]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)False"""
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 _JSON_OPTIONS = {
@@ -45,11 +48,14 @@ def record_schema(*fields: str) -> T.ArrayType:
 def literal_as_json(text: Column) -> Column:
     """Rewrite Python-literal text into JSON text that Spark's reader accepts.
 
-    The escape rewrite runs only on values that hold a ``\\x`` at all, which
-    keeps the per-character scan off most rows.
+    The escape and boolean rewrites run only on values that hold a ``\\x``
+    or the words ``True`` / ``False`` at all, which keeps those per-character
+    scans off most rows.
     """
     escaped = F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00")).otherwise(text)
-    return F.regexp_replace(escaped, _BARE_NONE, "$1null")
+    nulls = F.regexp_replace(escaped, _BARE_NONE, "$1null")
+    booleans = F.regexp_replace(F.regexp_replace(nulls, _BARE_TRUE, "$1true"), _BARE_FALSE, "$1false")
+    return F.when(text.contains("True") | text.contains("False"), booleans).otherwise(nulls)
 
 
 def is_bracketed(text: Column) -> Column:

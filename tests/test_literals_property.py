@@ -21,7 +21,9 @@ def _text(rnd):
 def _record(rnd):
     rec = {"credit_id": _text(rnd), "id": rnd.randint(-5, 500)}
     rec["job"] = rnd.choice(["Director", "director", "Director ", "Writer", _text(rnd)])
-    rec["name"] = rnd.choice([None, "", _text(rnd), _text(rnd)])
+    rec["name"] = rnd.choice([None, "", _text(rnd), _text(rnd), "True Grit", "False Dawn"])
+    if rnd.random() < 0.3:
+        rec["adult"] = rnd.choice([True, False, None])
     if rnd.random() < 0.3:
         rec = dict(reversed(list(rec.items())))
     return rec
