@@ -270,7 +270,11 @@ def executive_summary(
     success: DataFrame,
     band_analysis: DataFrame,
 ) -> DataFrame:
-    """The nine headline winners as ``(metric, winner, value)`` rows."""
+    """The nine headline winners as ``(metric, winner, value)`` rows.
+
+    ``director_perf`` and ``genre_perf`` need no median: the performance
+    products or their cheaper ``*_totals`` forms both serve.
+    """
     renamed = {"most_films": "most_prolific_director", "highest_total_profit": "most_profitable_director"}
     directors = director_leaders(director_perf).replace(renamed, subset=["metric"])
     years = year_leaders(yearly).replace(

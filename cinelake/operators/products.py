@@ -47,12 +47,8 @@ def _with_median(
     return stats.join(medians, list(keys), "inner")
 
 
-def roi_profile(rows: DataFrame, key: str, min_films: int, exact: bool = True) -> DataFrame:
-    """Director-style measures for each value of ``key`` with at least ``min_films`` rows.
-
-    Ordered by median ROI descending, then key ascending.
-    """
-    stats = (
+def _profile_stats(rows: DataFrame, key: str, min_films: int) -> DataFrame:
+    return (
         rows.groupBy(key)
         .agg(
             _rows().alias("numero_peliculas"),
@@ -64,6 +60,28 @@ def roi_profile(rows: DataFrame, key: str, min_films: int, exact: bool = True) -
         )
         .where(F.col("numero_peliculas") >= F.lit(min_films))
     )
+
+
+def roi_totals(rows: DataFrame, key: str, min_films: int) -> DataFrame:
+    """The rows and measures of :func:`roi_profile` except the median, for
+    leaderboards that rank by counts, totals or means (no order-statistic pass)."""
+    return _profile_stats(rows, key, min_films).select(
+        key,
+        "numero_peliculas",
+        ratio("roi_promedio").alias("roi_promedio"),
+        ratio("roi_stddev").alias("roi_stddev"),
+        money("ganancia_total").alias("ganancia_total"),
+        money("presupuesto_promedio").alias("presupuesto_promedio"),
+        money("recaudacion_promedio").alias("recaudacion_promedio"),
+    )
+
+
+def roi_profile(rows: DataFrame, key: str, min_films: int, exact: bool = True) -> DataFrame:
+    """Director-style measures for each value of ``key`` with at least ``min_films`` rows.
+
+    Ordered by median ROI descending, then key ascending.
+    """
+    stats = _profile_stats(rows, key, min_films)
     out = _with_median(rows, stats, [key], "roi_mediano", exact).select(
         key,
         "numero_peliculas",
@@ -77,6 +95,16 @@ def roi_profile(rows: DataFrame, key: str, min_films: int, exact: bool = True) -
     return out.orderBy(F.desc("roi_mediano"), F.asc(key))
 
 
+def director_totals(master: DataFrame, min_films: int = 3) -> DataFrame:
+    """:func:`director_performance` without the median."""
+    return roi_totals(master.select("director", "roi", "profit", "budget", "revenue"), "director", min_films)
+
+
+def genre_totals(master: DataFrame, n: int = 1, min_films: int = 10) -> DataFrame:
+    """:func:`genre_performance` without the median."""
+    return roi_totals(genres.leading_genres(master, n), "genre", min_films)
+
+
 def director_performance(master: DataFrame, min_films: int = 3, exact: bool = True) -> DataFrame:
     """Director leaderboard data for directors with at least ``min_films`` master rows."""
     return roi_profile(master.select("director", "roi", "profit", "budget", "revenue"), "director", min_films, exact)

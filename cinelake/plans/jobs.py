@@ -132,7 +132,7 @@ def report_tables(master: DataFrame) -> dict[str, DataFrame]:
     yearly = products.yearly_trends(master)
     distribution = genres.genre_roi_distribution(genres.leading_genres(master, 1))
     return {
-        "genre_opportunities": insights.genre_opportunities(genre_perf),
+        "genre_opportunities": insights.genre_opportunities(products.genre_totals(master)),
         "genre_roi_spread": insights.spread_of_top_genres(distribution, products.genre_volumes(master)),
         "genre_risk_tiers": insights.genre_risk_tiers(products.genre_success_rate(master)),
         "market_series": insights.market_series(yearly),
@@ -148,9 +148,9 @@ def investment_report(spark: SparkSession, master: DataFrame, root: str) -> Data
     """
     write_tables(report_tables(master), root, "report")
     return insights.executive_summary(
-        products.director_performance(master),
+        products.director_totals(master),
         products.yearly_trends(master),
-        products.genre_performance(master),
+        products.genre_totals(master),
         products.genre_success_rate(master),
         products.budget_range_analysis(master),
     )

@@ -248,7 +248,7 @@ def top_genres_by_volume(spark, source_dir):
 
 
 def director_leaders(spark, source_dir):
-    return insights.director_leaders(director_performance(spark, source_dir))
+    return insights.director_leaders(products.director_totals(single_pass_master_of(spark, source_dir)))
 
 
 def year_leaders(spark, source_dir):
@@ -260,7 +260,7 @@ def genre_leaders(spark, source_dir):
 
 
 def genre_opportunities(spark, source_dir):
-    return insights.genre_opportunities(genre_performance(spark, source_dir))
+    return insights.genre_opportunities(products.genre_totals(single_pass_master_of(spark, source_dir)))
 
 
 def genre_risk_tiers(spark, source_dir):
@@ -307,9 +307,9 @@ def top_genre_per_decade(spark, source_dir):
 def executive_summary(spark, source_dir):
     m = master_of(spark, source_dir)
     return insights.executive_summary(
-        products.director_performance(m),
+        products.director_totals(m),
         products.yearly_trends(m),
-        products.genre_performance(m),
+        products.genre_totals(m),
         products.genre_success_rate(m),
         products.budget_range_analysis(m),
     )
