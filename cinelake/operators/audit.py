@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions import literals, parsing
+from cinelake.functions import bands, literals, parsing
 from cinelake.operators import genres, order_stats, products, refine
 from cinelake.operators.partitioning import spread_for_parsing
 
@@ -102,15 +102,37 @@ def curated_products(master: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def product_row_sets(master: DataFrame) -> dict[str, DataFrame]:
+    """Plans with the same rows as each curated product, for counting.
+
+    A product's median is joined one row per group, so its row set does not
+    depend on it; the median-free plans skip the order-statistic passes.
+    """
+    sets = curated_products(master)
+    sets.update(
+        {
+            "director_performance": products.director_totals(master),
+            "genre_performance": products.genre_totals(master),
+            "yearly_trends": master.select("release_year").distinct(),
+            "budget_range_analysis": master.select(bands.market_band(F.col("budget")).alias("b")).distinct(),
+        }
+    )
+    return sets
+
+
 def product_row_counts(master: DataFrame) -> DataFrame:
     """``(product, rows)`` for the master table and each curated product."""
     frames = {"movies_master": _count(master)}
-    frames.update({name: _count(df) for name, df in curated_products(master).items()})
+    frames.update({name: _count(df) for name, df in product_row_sets(master).items()})
     return _stack(frames, "product")
 
 
 def headline_metrics(master: DataFrame, exact: bool = True) -> DataFrame:
-    """Records, directors and years analysed, and the global lower-median ROI."""
+    """Records, directors and years analysed, and the global lower-median ROI.
+
+    Directors and years are the row counts of the director and yearly
+    products, counted from plans with the same rows and no median pass.
+    """
     leading = genres.leading_genres(master, 1)
     if exact:
         median = order_stats.lower_median(master, [], "roi", "m")
@@ -118,8 +140,8 @@ def headline_metrics(master: DataFrame, exact: bool = True) -> DataFrame:
         median = master.agg(F.percentile_approx("roi", 0.5, products.APPROX_ACCURACY).alias("m"))
     parts = [
         _count(genres.genre_roi_distribution(leading)).select(F.lit("records").alias("k"), F.col("rows").cast("double").alias("v")),
-        _count(products.director_performance(master)).select(F.lit("directors").alias("k"), F.col("rows").cast("double").alias("v")),
-        _count(products.yearly_trends(master)).select(F.lit("years").alias("k"), F.col("rows").cast("double").alias("v")),
+        _count(products.director_totals(master)).select(F.lit("directors").alias("k"), F.col("rows").cast("double").alias("v")),
+        _count(master.select("release_year").distinct()).select(F.lit("years").alias("k"), F.col("rows").cast("double").alias("v")),
         median.select(F.lit("median_roi").alias("k"), F.col("m").alias("v")),
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
