@@ -337,3 +337,27 @@ def collection_performance(master: DataFrame) -> DataFrame:
         F.round(F.col("profitable_movies") / F.col("numero_peliculas"), 3).alias("success_rate"),
     )
     return out.orderBy("film_group")
+
+
+def release_month_performance(master: DataFrame) -> DataFrame:
+    """Per release month (1-12): film count, mean and lower-median ROI, success rate.
+
+    Shows which release seasons favour returns.  Columns: release_month,
+    numero_peliculas, roi_promedio, roi_mediano, profitable_movies and
+    success_rate; ROI and rates to 3 places.  Ordered by month.
+    """
+    rows = master.select(F.month("release_date").alias("release_month"), "roi")
+    stats = rows.groupBy("release_month").agg(
+        _rows().alias("numero_peliculas"),
+        F.avg("roi").alias("roi_promedio"),
+        F.count_if(F.col("roi") > 0).alias("profitable_movies"),
+    )
+    out = _with_median(rows, stats, ["release_month"], "roi_mediano", True).select(
+        "release_month",
+        "numero_peliculas",
+        ratio("roi_promedio").alias("roi_promedio"),
+        ratio("roi_mediano").alias("roi_mediano"),
+        "profitable_movies",
+        F.round(F.col("profitable_movies") / F.col("numero_peliculas"), 3).alias("success_rate"),
+    )
+    return out.orderBy("release_month")

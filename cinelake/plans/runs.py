@@ -229,6 +229,10 @@ def collection_performance(spark, source_dir):
     return products.collection_performance(master_of(spark, source_dir))
 
 
+def release_month_performance(spark, source_dir):
+    return products.release_month_performance(master_of(spark, source_dir))
+
+
 # --- leaderboards and report figures --------------------------------------------------
 
 def top_directors(spark, source_dir):

@@ -490,3 +490,13 @@ FROM (SELECT CASE WHEN trim(belongs_to_collection) LIKE '{{%}}' THEN 'collection
 GROUP BY film_group ORDER BY film_group""", genres=False),
     }
 )
+
+QUERIES.update(
+    {
+        "release_month_performance": with_master(f"""
+SELECT CAST(month(release_date) AS INTEGER) AS release_month, count(*)::BIGINT AS numero_peliculas,
+  {r('avg(roi)', 3)} AS roi_promedio, {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano,
+  count_if(roi > 0)::BIGINT AS profitable_movies, {r('count_if(roi > 0) / count(*)', 3)} AS success_rate
+FROM master GROUP BY release_month ORDER BY release_month""", genres=False),
+    }
+)

@@ -104,3 +104,17 @@ def test_one_row_audits_on_empty_master(master):
     assert (prof.films, prof.directors, prof.first_year, prof.last_year, prof.mean_roi) == (0, 0, None, None, None)
     cov = audit.genre_coverage(genres.all_genres(empty)).collect()[0]
     assert (cov.genre_rows, cov.genres) == (0, 0)
+
+
+def test_release_month_performance_against_brute_force(master):
+    by_month = {}
+    for r in master.select("release_date", "roi").collect():
+        by_month.setdefault(r.release_date.month, []).append(r.roi)
+    expected = []
+    for month in sorted(by_month):
+        values = sorted(by_month[month])
+        n = len(values)
+        wins = sum(v > 0 for v in values)
+        expected.append((month, n, round(sum(values) / n, 3), round(values[(n + 1) // 2 - 1], 3), wins, round(wins / n, 3)))
+    got = [tuple(r) for r in products.release_month_performance(master).collect()]
+    assert got == expected
