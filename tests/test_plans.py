@@ -19,6 +19,14 @@ def test_no_python_evaluation(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_added_products_run_without_python(spark):
+    master = refine.movies_master(*runs.deliveries(spark, data_dir("sf0.001")))
+    for build in (products.genre_year_trends, products.language_performance, products.director_consistency,
+                  products.collection_performance, products.release_month_performance):
+        plan = _plan(build(master))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
 def test_product_scan_reads_only_needed_columns(spark):
     master = runs.master_of(spark, data_dir("sf0.001"))
     plan = products.director_performance(master)._jdf.queryExecution().executedPlan().toString()
