@@ -1,7 +1,9 @@
 """Near duplicates by exact Jaccard similarity of word shingles.
 
-Texts that share a rare shingle meet in a group; within a group, a T-occurrence
-search finds the texts that share enough shingles.  Its DivideSkip form merges
+Most texts share too few shingles with all others together to have a near
+duplicate; they drop out first.  Of the rest, texts that share a rare shingle
+meet in a group; within a group, a T-occurrence search finds those that share
+enough.  Its DivideSkip form merges
 the short inverted lists of a text's shingles and looks candidates up in the
 long ones by binary search.
 
@@ -29,6 +31,8 @@ SEARCH_SHINGLES = 2_000_000
 #: At most so many frequent shingles are sent to all tasks, 8 bytes each.
 FREQUENT_SHINGLES = 1_000_000
 _REMEMBERED = 1_000_000
+#: The map of likely nodes has 2**20 words of 64 bits, for any number of texts.
+_MAP_WORD_BITS = 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -80,13 +84,18 @@ def _sized_sets(docs: DataFrame) -> DataFrame:
     return _map_sets(docs, "doc_id long, node long, n_shingles long", rows)
 
 
-def _first_shingles(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The first shingles of every set: by hash, but ``frequent`` ones after all others."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _likely_nodes(docs: DataFrame, percent: int) -> DataFrame:
+    """Nodes that share enough shingles with all others together to have a near duplicate.
+
+    Looks at the shingles whose hash lies in one part of all hashes, the same
+    for every text.  A near duplicate lacks only so many of a set's shingles,
+    so all others of that part must occur elsewhere too.
+    """
+    part = np.uint64(int(2.0**64 * min(1.0, 2 * (100 - percent) / 100)) - 1)
     seen: set[int] = set()
 
     def rows(batch: pa.RecordBatch, first: int, sets: list[np.ndarray]) -> list[pa.Array]:
-        nodes, chosen = [], [np.zeros(0, np.uint64)]
+        chosen, nodes, needs, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for shingles in sets:
             node = _node(shingles)
             if not len(shingles) or node in seen:
@@ -95,16 +104,79 @@ def _first_shingles(docs: DataFrame, percent: int, frequent: np.ndarray) -> Data
                 seen.clear()
             # Copies within a task are sent once.
             seen.add(node)
-            late, count = shared.value, _prefix(len(shingles), percent)
-            if len(late):
-                at = np.minimum(np.searchsorted(late, shingles), len(late) - 1)
-                is_late = late[at] == shingles
-                shingles = np.concatenate([shingles[~is_late], shingles[is_late]])
-            chosen.append(shingles[:count])
-            nodes.append(np.full(count, node, np.int64))
-        return [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate([np.zeros(0, np.int64), *nodes]))]
+            own = shingles[shingles <= part]
+            need = len(own) - (_prefix(len(shingles), percent) - 1)
+            if need <= 0:
+                # Too few to tell: one row that counts as shared keeps the node.
+                own, need = shingles[:1], 0
+            chosen.append(own)
+            nodes.append(np.full(len(own), node, np.int64))
+            needs.append(np.full(len(own), need, np.int32))
+            sizes.append(np.full(len(own), len(own), np.int32))
+        return [pa.array(np.concatenate(chosen).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (nodes, needs, sizes))]
+
+    by_shingle = Window.partitionBy("shingle")
+    emitted = _map_sets(docs, "shingle long, node long, need int, own int", rows)
+    shared = emitted.withColumn("shared", F.min("node").over(by_shingle) < F.max("node").over(by_shingle))
+    # A node that k tasks sent has k rows per shingle.
+    counts = shared.groupBy("node").agg(F.count_if("shared").alias("shared"), F.max("need").alias("need"), F.max("own").alias("own"), F.count("*").alias("rows"))
+    return counts.where(F.col("shared") * F.col("own") >= F.col("need") * F.col("rows")).select("node").checkpoint()
+
+
+def _bitmap(nodes: DataFrame) -> np.ndarray:
+    """A map of fixed size that has a bit set for each node, and for some others."""
+    word, bit = F.shiftrightunsigned("node", 64 - _MAP_WORD_BITS), F.col("node").bitwiseAND(F.lit(63)).cast("int")
+    words = nodes.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toPandas()
+    found = np.zeros(1 << _MAP_WORD_BITS, np.uint64)
+    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return found
+
+
+def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The shingles of every given node, once, from the texts that have them."""
+    workers.share_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(nodes))
+    seen: set[int] = set()
+
+    def rows(batch: pa.RecordBatch, first: int, sets: list[np.ndarray]) -> list[pa.Array]:
+        numbers, chosen = [], []
+        for shingles in sets:
+            node = _node(shingles)
+            word = (node % 2**64) >> (64 - _MAP_WORD_BITS)
+            if len(shingles) and node not in seen and int(shared.value[word]) >> (node & 63) & 1:
+                if len(seen) >= _REMEMBERED:
+                    seen.clear()
+                seen.add(node)
+                numbers.append(node)
+                chosen.append(shingles)
+        ends = np.concatenate([[0], np.cumsum([len(s) for s in chosen])]).astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64)
+        return [pa.array(numbers, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+
+    sets = _map_sets(docs, "node long, shingles array<long>", rows)
+    return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _first_shingles(sets: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
+    """The first shingles of every set: by hash, but ``frequent`` ones after all others."""
+    shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
-    return _map_sets(docs, "shingle long, node long", rows)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, chosen, late = [], [], shared.value
+            for node, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles = values.values.to_numpy().view(np.uint64)
+                count = _prefix(len(shingles), percent)
+                if len(late):
+                    at = np.minimum(np.searchsorted(late, shingles), len(late) - 1)
+                    is_late = late[at] == shingles
+                    shingles = np.concatenate([shingles[~is_late], shingles[is_late]])
+                chosen.append(shingles[:count])
+                nodes.append(np.full(count, node, np.int64))
+            if nodes:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate(nodes))], names=["shingle", "node"])
+
+    return sets.select("node", "shingles").mapInArrow(run, "shingle long, node long")
 
 
 class ShingleIndex:
@@ -178,16 +250,11 @@ def _search_tasks(members: DataFrame, spread: int) -> DataFrame:
     pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
     task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(spread))).otherwise(pair)
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    return dealt.select("doc_id", "component", "node", task.alias("task"), side.alias("side"))
-
+    return dealt.select("component", "node", task.alias("task"), side.alias("side"))
 
-def _searched(tasks: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Run the searches on the sets' whole texts; returns the links (a, b) between nodes."""
-    def rows(batch: pa.RecordBatch, first: int, sets: list[np.ndarray]) -> list[pa.Array]:
-        ends = pa.array(np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32))
-        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
-        return [*(batch.column(c).slice(first, len(sets)) for c in range(2, 6)), lists]
 
+def _searched(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Run the searches; returns the links (a, b) between nodes."""
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, group in frame.sort_values(["component", "node"]).groupby("component", sort=False):
@@ -203,10 +270,7 @@ def _searched(tasks: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             links += [(nodes[i], nodes[j]) for i, j in found]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    # The few wanted documents are the hashed side, so texts need no sort.
-    wanted = docs.join(tasks.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "component", "node", "task", "side")
-    sets = _map_sets(wanted, "component long, node long, task long, side int, shingles array<long>", rows)
-    return sets.groupBy("task").applyInPandas(search, "a long, b long")
+    return sets.join(tasks, "node").groupBy("task").applyInPandas(search, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -226,22 +290,22 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -
     known = rows.where("doc_id IS NOT NULL")
     sets = _sized_sets(rows).checkpoint()
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
-    nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
+    likely = _sets_of(known, _likely_nodes(known, percent)).withColumn("n_shingles", F.size("shingles")).checkpoint()
     # Shingles of common passages go last, so that few sets meet by them.
-    nothing = np.zeros(0, np.uint64)
-    total = full.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
+    total = likely.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
     often = max(20, int(total / FREQUENT_SHINGLES))
-    counted = _first_shingles(known, percent, nothing).groupBy("shingle").count().where(F.col("count") > often).select("shingle")
+    counted = _first_shingles(likely, percent, np.zeros(0, np.uint64)).groupBy("shingle").count().where(F.col("count") > often).select("shingle")
     frequent = np.sort(counted.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
     least = F.min("node").over(Window.partitionBy("shingle"))
-    meeting = _first_shingles(known, percent, frequent).withColumn("b", least).where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    candidates = components.connected_components(meeting).join(nodes, "node").checkpoint()
+    meeting = _first_shingles(likely, percent, frequent).withColumn("b", least).where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    candidates = components.connected_components(meeting).join(likely.select("node", "n_shingles"), "node").checkpoint()
 
     shingles = candidates.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = _search_tasks(candidates, -(-shingles // SEARCH_SHINGLES) * 4 or 1)
-    linked = components.connected_components(_searched(tasks, known, percent))
+    linked = components.connected_components(_searched(tasks, likely, percent))
     named = linked.join(nodes, "node")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_node = nodes.select("node", "doc_id").join(named.select("node", "component").join(names, "component"), "node", "left")
