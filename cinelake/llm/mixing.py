@@ -18,7 +18,7 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
 #: Documents of a source that one shard holds, about.
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 2_000
 SEED = 17
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     named = quotas.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "documents", "source_size", "target", "source_quota")
 
     # A large source is split into shards, so none of its windows grows with it.
-    own = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).join(F.broadcast(named), "key")
+    own = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).join(named, "key")
     place = F.xxhash64(F.lit(seed), "doc_id")
     sharded = own.withColumn("shard", F.pmod(place, F.ceil(F.col("documents") / shard_documents)))
     shards = sharded.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_quota").alias("source_quota"))
