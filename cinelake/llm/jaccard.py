@@ -28,8 +28,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Shingles that one search holds, about: 8 bytes each, and as much again for the lists.
 SEARCH_SHINGLES = 2_000_000
-#: At most so many frequent shingles are sent to all tasks, 8 bytes each.
-FREQUENT_SHINGLES = 1_000_000
+#: Sets up to this size compare all their shingles to find candidates.
+SHORT_SHINGLES = 320
+_SHORT_VIEW = np.uint64(0x5555555555555555)
 _REMEMBERED = 1_000_000
 #: The map of likely nodes has 2**20 words of 64 bits, for any number of texts.
 _MAP_WORD_BITS = 20
@@ -84,43 +85,49 @@ def _sized_sets(docs: DataFrame) -> DataFrame:
     return _map_sets(docs, "doc_id long, node long, n_shingles long", rows)
 
 
-def _likely_nodes(docs: DataFrame, percent: int) -> DataFrame:
-    """Nodes that share enough shingles with all others together to have a near duplicate.
+def _meeting_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """Rows (shingle, node) by which every two near duplicates meet.
 
-    Looks at the shingles whose hash lies in one part of all hashes, the same
-    for every text.  A near duplicate lacks only so many of a set's shingles,
-    so all others of that part must occur elsewhere too.
+    Of a set, only shingles whose hash lies in one part of all hashes count,
+    the same part for every text.  A near duplicate lacks ``own - need`` of
+    them at most.  So a set with fewer than ``need`` shingles in common with
+    all others together has none, and its rarest ``own - need + 1`` hold one
+    of each near duplicate's.  Short texts would leave too few shingles in the
+    part; they compare all of theirs, apart from the long ones.
     """
     part = np.uint64(int(2.0**64 * min(1.0, 2 * (100 - percent) / 100)) - 1)
     seen: set[int] = set()
 
     def rows(batch: pa.RecordBatch, first: int, sets: list[np.ndarray]) -> list[pa.Array]:
-        chosen, nodes, needs, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        chosen, numbers = [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int64)]
         for shingles in sets:
-            node = _node(shingles)
-            if not len(shingles) or node in seen:
+            size, node = len(shingles), _node(shingles)
+            if not size or node in seen:
                 continue
             if len(seen) >= _REMEMBERED:
                 seen.clear()
             # Copies within a task are sent once.
             seen.add(node)
-            own = shingles[shingles <= part]
-            need = len(own) - (_prefix(len(shingles), percent) - 1)
-            if need <= 0:
-                # Too few to tell: one row that counts as shared keeps the node.
-                own, need = shingles[:1], 0
-            chosen.append(own)
-            nodes.append(np.full(len(own), node, np.int64))
-            needs.append(np.full(len(own), need, np.int32))
-            sizes.append(np.full(len(own), len(own), np.int32))
-        return [pa.array(np.concatenate(chosen).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (nodes, needs, sizes))]
-
+            views = []
+            if size > SHORT_SHINGLES:
+                views.append((0, shingles[shingles <= part]))
+            if 100 * SHORT_SHINGLES >= percent * size:
+                views.append((1, shingles ^ _SHORT_VIEW))
+            for view, own in views:
+                need = len(own) - (_prefix(size, percent) - 1)
+                chosen.append(own)
+                numbers.append(np.tile(np.array([[node, view, max(need, 1)]]), (len(own), 1)))
+        numbers = np.concatenate(numbers)
+        return [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(numbers[:, 0].copy()), *(pa.array(numbers[:, i].astype(np.int32)) for i in (1, 2))]
+
+    emitted = _map_sets(docs, "shingle long, node long, view int, need int", rows)
     by_shingle = Window.partitionBy("shingle")
-    emitted = _map_sets(docs, "shingle long, node long, need int, own int", rows)
-    shared = emitted.withColumn("shared", F.min("node").over(by_shingle) < F.max("node").over(by_shingle))
-    # A node that k tasks sent has k rows per shingle.
-    counts = shared.groupBy("node").agg(F.count_if("shared").alias("shared"), F.max("need").alias("need"), F.max("own").alias("own"), F.count("*").alias("rows"))
-    return counts.where(F.col("shared") * F.col("own") >= F.col("need") * F.col("rows")).select("node").checkpoint()
+    counted = emitted.withColumn("others", F.min("node").over(by_shingle) < F.max("node").over(by_shingle)).withColumn("uses", F.count("*").over(by_shingle))
+    # Copies of a set from several tasks have equal ranks.
+    by_set = Window.partitionBy("node", "view")
+    ranked = counted.where("others").withColumn("rank", F.dense_rank().over(by_set.orderBy("uses", "shingle")))
+    common = F.max("rank").over(by_set)
+    return ranked.withColumn("common", common).where(F.col("rank") <= F.col("common") - F.col("need") + 1).select("shingle", "node")
 
 
 def _bitmap(nodes: DataFrame) -> np.ndarray:
@@ -154,29 +161,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         return [pa.array(numbers, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
 
     sets = _map_sets(docs, "node long, shingles array<long>", rows)
-    return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-
-
-def _first_shingles(sets: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The first shingles of every set: by hash, but ``frequent`` ones after all others."""
-    shared = sets.sparkSession.sparkContext.broadcast(frequent)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, chosen, late = [], [], shared.value
-            for node, values in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shingles = values.values.to_numpy().view(np.uint64)
-                count = _prefix(len(shingles), percent)
-                if len(late):
-                    at = np.minimum(np.searchsorted(late, shingles), len(late) - 1)
-                    is_late = late[at] == shingles
-                    shingles = np.concatenate([shingles[~is_late], shingles[is_late]])
-                chosen.append(shingles[:count])
-                nodes.append(np.full(count, node, np.int64))
-            if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate(nodes))], names=["shingle", "node"])
-
-    return sets.select("node", "shingles").mapInArrow(run, "shingle long, node long")
+    return sets.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
 class ShingleIndex:
@@ -292,18 +277,13 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    likely = _sets_of(known, _likely_nodes(known, percent)).withColumn("n_shingles", F.size("shingles")).checkpoint()
-    # Shingles of common passages go last, so that few sets meet by them.
-    total = likely.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
-    often = max(20, int(total / FREQUENT_SHINGLES))
-    counted = _first_shingles(likely, percent, np.zeros(0, np.uint64)).groupBy("shingle").count().where(F.col("count") > often).select("shingle")
-    frequent = np.sort(counted.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
-
     least = F.min("node").over(Window.partitionBy("shingle"))
-    meeting = _first_shingles(likely, percent, frequent).withColumn("b", least).where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    candidates = components.connected_components(meeting).join(likely.select("node", "n_shingles"), "node").checkpoint()
+    meeting = _meeting_shingles(known, percent).withColumn("b", least).where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    groups = components.connected_components(meeting)
+    likely = _sets_of(known, groups).checkpoint()
+    candidates = groups.join(likely.select("node", F.size("shingles").alias("n_shingles")), "node")
 
-    shingles = candidates.agg(F.sum("n_shingles")).first()[0] or 0
+    shingles = likely.agg(F.sum(F.size("shingles"))).first()[0] or 0
     tasks = _search_tasks(candidates, -(-shingles // SEARCH_SHINGLES) * 4 or 1)
     linked = components.connected_components(_searched(tasks, likely, percent))
     named = linked.join(nodes, "node")
