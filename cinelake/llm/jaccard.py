@@ -180,9 +180,10 @@ class ShingleIndex:
     def search(self, query: np.ndarray, percent: int, wanted: np.ndarray) -> np.ndarray:
         """Sets among ``wanted`` (a mask) with at least ``percent`` of the union in common with ``query``."""
         least = -(-len(query) * percent // 100)
-        lists = np.searchsorted(self._shingles, query)
-        lists = lists[lists < len(self._shingles)]
-        lists = lists[np.isin(self._shingles[lists], query, assume_unique=True)]
+        if not len(self._shingles):
+            return np.zeros(0, np.int64)
+        lists = np.minimum(np.searchsorted(self._shingles, query), len(self._shingles) - 1)
+        lists = lists[self._shingles[lists] == query]
         if len(lists) < least:
             return np.zeros(0, np.int64)
         lists = lists[np.argsort(self._lengths[lists], kind="stable")]
