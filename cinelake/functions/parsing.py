@@ -12,16 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain unsigned digit string: the only accepted form of a film id.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 # Optional sign and surrounding white space around digits: a credits id.
 SIGNED_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 # Decimal text with optional sign, fraction and exponent, or NaN / Infinity.
+# Digits come first: '.5' is not an amount.
 DECIMAL_NUMBER = (
-    r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+    r"^\s*[+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?\s*$"
     r"|^\s*[+-]?(?:NaN|Infinity)\s*$"
 )
 # A calendar date written exactly yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_digit_id(text: Column) -> Column:

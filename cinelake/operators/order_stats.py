@@ -25,6 +25,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake import session
+
 _C = "__oc_count"
 _P = "__oc_part"
 _RUN = "__oc_run"
@@ -50,7 +52,10 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str, partitions: in
         ranged = counted.repartitionByRange(*keys, value)
     else:
         ranged = counted.repartitionByRange(partitions, *keys, value)
-    ranged = ranged.withColumn(_P, F.spark_partition_id())
+    # Both uses below must see the same ranges, and a second evaluation could
+    # sample others, so the ranged rows are stored once.
+    session.checkpoint_dir(df.sparkSession)
+    ranged = ranged.withColumn(_P, F.spark_partition_id()).checkpoint()
     in_slice = Window.partitionBy(_P, *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn(_RUN, F.sum(_C).over(in_slice))
     slices = local.groupBy(_P, *keys).agg(F.max(_RUN).alias(_SLICE))

@@ -4,7 +4,7 @@ Fields may hold commas, doubled quotes and line breaks, so the reader runs in
 multi-line mode.  A multi-line CSV file cannot be split, so one file is one
 task: deliver many files (the result does not depend on the split) or convert
 once to Parquet with :func:`cinelake.plans.jobs.ingest_raw`.  No inference
-pass runs: the schema is declared.
+pass runs: every column is text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cinelake.sources.schemas import CREDITS_SCHEMA, MOVIES_SCHEMA
+from cinelake.sources.schemas import CREDITS_SCHEMA, MOVIES_SCHEMA, all_text
 
 CSV_OPTIONS = {
     "header": "true",
@@ -26,8 +26,18 @@ CSV_OPTIONS = {
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """Read delivered CSV file(s) at ``path`` with the given declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read delivered CSV file(s) at ``path`` by their header names, all as text.
+
+    Columns may come in any order; those beyond ``schema`` are kept after the
+    declared ones.  A missing declared column raises ValueError.  All files of
+    one call must have the same header, else the read fails.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    found = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(all_text(header)).csv(path)
+    return found.select(*schema.names, *(name for name in header if name not in schema.names))
 
 
 def scan_movies_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -40,6 +40,17 @@ def delivery_stream(
     return reader.format(file_format).load(source)
 
 
+def _require_streamed_table(spark: SparkSession, path: str) -> None:
+    """Refuse a table that a batch load wrote: once a stream has a log there, readers see only the log's files."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    if "_spark_metadata" not in names and any(not n.startswith(("_", ".")) for n in names):
+        raise ValueError(f"{path} holds rows of a batch load, which a stream would hide; stream into a lake of its own")
+
+
 def start_ingest(
     spark: SparkSession,
     sources: Mapping[str, str],
@@ -55,6 +66,8 @@ def start_ingest(
     ``{"processingTime": "1 minute"}`` for a long-running load); each stream
     keeps its progress under ``checkpoint_root/<name>``.
     """
+    for name in sources:
+        _require_streamed_table(spark, lake.zone_path(root, "raw", name))
     queries = []
     for name, source in sources.items():
         stream = delivery_stream(spark, source, DELIVERY_SCHEMAS[name], file_format, max_files_per_trigger)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators import order_stats
 
@@ -69,3 +70,18 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "g string, v double")
     assert order_stats.lower_median(df, ["g"], "v", "m").count() == 0
     assert order_stats.lower_median(df, [], "v", "m").collect()[0].m is None
+
+
+@pytest.mark.parametrize("cached", [True, False])
+def test_medians_of_many_values_need_no_exchange_reuse(spark, cached):
+    """A million distinct values, so the ranges are sampled, from input that is read anew for each use."""
+    df = spark.range(0, 1_000_000, numPartitions=8).select((F.col("id") % 3).alias("g"), (F.xxhash64("id") / 1e9).alias("v"))
+    expected = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v)").alias("m")).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = df.cache() if cached else df
+        found = {r["g"]: r["m"] for r in order_stats.lower_median(df, ["g"], "v", "m").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+        df.unpersist()
+    assert found == expected

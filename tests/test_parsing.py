@@ -41,7 +41,7 @@ def test_release_dates(spark, text, expected):
     "text, digit_id, long_id, signed",
     [
         ("00123", True, 123, 123), ("-42", False, None, -42), (" 123", False, None, 123), ("12.0", False, None, None),
-        ("99999999999999999999", True, None, None), ("abc", False, None, None), ("", False, None, None),
+        ("99999999999999999999", True, None, None), ("abc", False, None, None), ("", False, None, None), ("12\n", False, None, 12),
     ],
 )
 def test_ids(spark, text, digit_id, long_id, signed):

@@ -37,16 +37,3 @@ def test_credits_scan_is_pruned_to_id_and_crew(spark):
     movies, credits = runs.deliveries(spark, data_dir("sf0.001"))
     plan = refine.extract_director(credits)._jdf.queryExecution().executedPlan().toString()
     assert "cast:" not in plan
-
-
-def test_partition_ids_come_from_one_exchange(spark):
-    """Both uses of the range-partition ids read one reused exchange, so the
-    ids are computed once per query."""
-    from pyspark.sql import functions as F
-
-    from cinelake.operators import order_stats
-
-    df = spark.range(0, 20000).select((F.col("id") % 5).alias("g"), (F.col("id") * 7 % 1000).alias("v"))
-    result = order_stats.lower_median(df, ["g"], "v", "m")
-    result.collect()
-    assert "ReusedExchange" in _plan(result)

@@ -2,6 +2,7 @@
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.sources import lake
@@ -30,3 +31,10 @@ def test_arrivals_load_once_across_restarts(spark, scratch):
         assert _bag(raw.drop("ingestion_date")) == _bag(df)
     counts = {r.table_name: r.rows for r in ingest.raw_table_counts(spark, scratch).collect()}
     assert counts == {name: df.count() for name, df in tables.items()}
+
+
+def test_stream_refuses_a_batch_loaded_table(spark, scratch):
+    """Rows of a batch load must not vanish behind a stream's log."""
+    lake.write_table(spark.range(3), scratch, "raw", "credits")
+    with pytest.raises(ValueError, match="batch load"):
+        ingest.start_ingest(spark, {"credits": f"{scratch}/arrivals"}, scratch, f"{scratch}/progress")
