@@ -20,7 +20,9 @@ from cinelake.llm import linear, workers
 FEATURES = linear.Features(bits=18, beginnings=(4, 6))
 GRADES = 4
 TRAINING_DOCUMENTS = 10_000
-EPOCHS = 8
+EPOCHS = 5
+#: A text is toxic when some grade above 0 is at least this likely.
+TOXIC_FROM = 0.25
 #: A toxic text with at least so many abusive words is of grade 2 or 3.
 MORE_ABUSE = (3, 7)
 
@@ -52,7 +54,7 @@ def grade_labels(marked: DataFrame, most_terms: int = 1000) -> DataFrame:
 
 def train(examples: list[linear.Example]) -> np.ndarray:
     """Shared feature weights, then the ordered thresholds between the grades."""
-    model = linear.Ftrl(1 << FEATURES.bits, rate=0.5, l1=1.0, l2=0.01)
+    model = linear.Ftrl(1 << FEATURES.bits, rate=1.0, l1=8.0, l2=0.01)
     # Thresholds are a first one plus positive steps, so they keep their order.
     first, steps, heard = 1.0, np.full(GRADES - 2, 1.0), np.full(GRADES - 1, 1.0)
     for _ in range(EPOCHS):
@@ -89,8 +91,8 @@ def score_toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """All rows and columns of ``docs`` plus ``expected_severity``, ``severity`` and ``toxic``.
 
     ``expected_severity`` is the mean grade under the model, ``severity`` the
-    likeliest grade, and ``toxic`` tells whether any grade above 0 is likelier
-    than grade 0.  Existing columns of these names are replaced.  Null and
+    likeliest grade, and ``toxic`` tells whether a grade above 0 is at least
+    ``TOXIC_FROM`` likely.  Existing columns of these names are replaced.  Null and
     empty texts hold no abuse.
     """
     workers.share_package(docs.sparkSession)
@@ -104,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
             sums, _ = linear.text_sums(batch.column(place), weights, FEATURES, damped=True)
             above = _logistic(sums[:, None] - cuts[None, :])
             chances = -np.diff(np.column_stack([np.ones(len(above)), above, np.zeros(len(above))]), axis=1)
-            columns = [pa.array(above.sum(axis=1)), pa.array(chances.argmax(axis=1).astype(np.int32)), pa.array(above[:, 0] > 0.5)]
+            columns = [pa.array(above.sum(axis=1)), pa.array(chances.argmax(axis=1).astype(np.int32)), pa.array(above[:, 0] >= TOXIC_FROM)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "expected_severity", "severity", "toxic"])
 
     added = {"expected_severity": DoubleType(), "severity": IntegerType(), "toxic": BooleanType()}

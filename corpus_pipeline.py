@@ -14,7 +14,7 @@ from cinelake.session import scratch_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likelier clean than of any toxic grade."""
+    """Keep the documents that the severity model does not call toxic."""
     model = toxicity.fit_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score_toxicity(docs, model).where("NOT toxic").select(docs.columns)
 
