@@ -2,6 +2,10 @@
 
     python -m cinelake build-lake --deliveries DIR --root LAKE_ROOT
     python -m cinelake report NAME --deliveries DIR
+    python -m cinelake genre-analysis --root LAKE_ROOT
+    python -m cinelake investment-report --root LAKE_ROOT
+
+The last two read the master table of a built lake and write their tables into it.
 
 ``DIR`` holds ``movies_metadata`` and ``credits`` (Parquet folders or files
 named ``<table>.parquet``; with ``--csv``, CSV files named ``<table>.csv``).
@@ -14,6 +18,10 @@ import argparse
 from cinelake.plans import jobs, runs
 from cinelake.session import local_session
 from cinelake.sources import csv as delivered_csv
+from cinelake.sources import lake
+
+#: Jobs on the master table of an existing lake.
+LAKE_JOBS = {"genre-analysis": jobs.run_genre_analysis, "investment-report": jobs.investment_report}
 
 
 def _deliveries(spark, folder: str, as_csv: bool):
@@ -35,6 +43,8 @@ def main(argv=None) -> None:
     report = sub.add_parser("report", help="print one report over Parquet deliveries")
     report.add_argument("name")
     report.add_argument("--deliveries", required=True)
+    for name in LAKE_JOBS:
+        sub.add_parser(name, help="write this stage's tables into an existing lake").add_argument("--root", required=True)
     parser.add_argument("--cores", type=int, default=8)
     args = parser.parse_args(argv)
 
@@ -42,6 +52,9 @@ def main(argv=None) -> None:
     if args.command == "build-lake":
         movies, credits = _deliveries(spark, args.deliveries, args.csv)
         jobs.build_lake(spark, movies, credits, args.root).show(50, truncate=False)
+    elif args.command in LAKE_JOBS:
+        master = lake.scan_table(spark, args.root, "refined", "movies_master")
+        LAKE_JOBS[args.command](spark, master, args.root).show(50, truncate=False)
     else:
         getattr(runs, args.name)(spark, args.deliveries).show(50, truncate=False)
 

@@ -27,6 +27,13 @@ _HEX_ESCAPE = r"""(?<!\\)((?:\\\\)*+)\\x"""
 # Bare ``True`` / ``False`` outside quoted strings become JSON booleans.
 _BARE_TRUE = r"""\G((?:[^'"T]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)True"""
 _BARE_FALSE = r"""\G((?:[^'"F]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)False"""
+_STRING = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+# ``\UNNNNNNNN`` (Python escape), unless its backslash is itself escaped.
+_LONG_ESCAPE = r"""(?<=(?<!\\)(?:\\\\){0,9})\\U(?=[0-9a-fA-F]{8})"""
+#: Start of a value that is neither a string nor missing.
+NOT_TEXT = r"""(?!None)[^'"\s]"""
+#: Start of a string.
+TEXT = r"""['"]"""
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 _JSON_OPTIONS = {
@@ -45,6 +52,20 @@ def record_schema(*fields: str) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
+def without_values(text: Column, key: str, start: str) -> Column:
+    """Rename ``key`` wherever its value begins like the pattern ``start``, so that readers of ``key`` find none."""
+    here = rf"""{key}\%d(?=\s*+:\s*+{start})"""
+    walk = rf"""\G((?:[^'"]++|(?!(['"]){here % 2}){_STRING})*+)(['"]){here % 3}"""
+    return F.when(text.rlike(rf"""(['"]){here % 1}"""), F.regexp_replace(text, walk, f"$1$3-{key}$3")).otherwise(text)
+
+
+def _decode_long_escapes(text: Column) -> Column:
+    """Put the characters themselves for ``\\UNNNNNNNN`` escapes."""
+    parts = F.split(text, _LONG_ESCAPE)
+    decoded = F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.concat(F.decode(F.unhex(F.substring(p, 1, 8)), "UTF-32"), F.substring(p, 9, 2**31 - 1)))
+    return F.when(text.contains("\\U"), F.concat(parts[0], F.array_join(decoded, ""))).otherwise(text)
+
+
 def literal_as_json(text: Column) -> Column:
     """Rewrite Python-literal text into JSON text that Spark's reader accepts.
 
@@ -52,6 +73,7 @@ def literal_as_json(text: Column) -> Column:
     or the words ``True`` / ``False`` at all, which keeps those per-character
     scans off most rows.
     """
+    text = _decode_long_escapes(text)
     escaped = F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00")).otherwise(text)
     nulls = F.regexp_replace(escaped, _BARE_NONE, "$1null")
     booleans = F.regexp_replace(F.regexp_replace(nulls, _BARE_TRUE, "$1true"), _BARE_FALSE, "$1false")
@@ -65,9 +87,14 @@ def is_bracketed(text: Column) -> Column:
 
 
 def parse_record_list(text: Column, schema: T.ArrayType) -> Column:
-    """Array of records for a bracketed list, else null (junk, cut-off, lone record)."""
-    parsed = F.from_json(literal_as_json(text), schema, _JSON_OPTIONS)
-    return F.when(is_bracketed(text), parsed)
+    """Array of records for a bracketed list, else null (junk, cut-off, lone record).
+
+    A ``name`` that is not a string reads as missing.
+    """
+    # As the only value of a record, the list can have nothing after it.
+    whole = F.concat(F.lit('{"list":'), literal_as_json(without_values(text, "name", NOT_TEXT)), F.lit("}"))
+    parsed = F.from_json(whole, T.StructType([T.StructField("list", schema)]), _JSON_OPTIONS)
+    return F.when(is_bracketed(text), parsed["list"])
 
 
 def usable_names(records: Column) -> Column:

@@ -1,8 +1,7 @@
 """Data-quality audits: funnel counts, profiles, coverage and quarantine.
 
-Counts are single aggregates (one pass per source, ``count_if`` per rule) and
-one-row results are assembled with a union and a global aggregate, never with
-a cross join.
+Counts are aggregates with one ``count_if`` per rule.  One-row results are
+assembled with a union and a global aggregate, never with a cross join.
 """
 
 from __future__ import annotations
@@ -29,41 +28,36 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def quality_funnel(movies: DataFrame, credits: DataFrame, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
-    """Seven ``(step, rows)`` counts from the raw deliveries to the master table."""
+FUNNEL_STEPS = ("raw_movies", "raw_credits", "valid_ids", "valid_financials", "directors_found", "joined", "dated")
+
+
+def quality_funnel(
+    movies: DataFrame, credits: DataFrame, minimum: float = refine.DEFAULT_MINIMUM, directors: DataFrame | None = None
+) -> DataFrame:
+    """Seven ``(step, rows)`` counts from the raw deliveries to the master table.
+
+    ``directors`` may hold the ``(id, director)`` rows of ``credits`` if they
+    are known already; else the crew text is read for them.
+    """
     typed = refine.coerce_types(movies.withColumn("_raw_id", F.col("id")))
-    valid_id = parsing.is_digit_id(F.col("_raw_id"))
-    fin_ok = parsing.is_real_amount_above(F.col("budget"), minimum) & parsing.is_real_amount_above(
-        F.col("revenue"), minimum
-    )
-    movie_counts = typed.agg(
-        F.count(F.lit(1)).alias("raw_movies"),
-        F.count_if(valid_id).alias("valid_ids"),
-        F.count_if(valid_id & fin_ok).alias("valid_financials"),
-    )
-    credit_counts = _count(credits)
-    directors = refine.extract_director(credits)
+    valid = parsing.is_digit_id(F.col("_raw_id"))
+    sound = valid & parsing.is_real_amount_above(F.col("budget"), minimum) & parsing.is_real_amount_above(F.col("revenue"), minimum)
     # Join sizes from per-id counts: k film rows and m director rows sharing an
     # id make k·m pairs, so the pairs themselves (a hot id could make billions)
     # are never produced.
-    film_ids = refine.valid_films(movies, minimum).groupBy("id").agg(
-        F.count(F.lit(1)).alias("_k"), F.count_if(F.col("release_date").isNotNull()).alias("_k_dated")
+    films = typed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("raw_movies"), F.count_if(valid).alias("valid_ids"), F.count_if(sound).alias("valid_financials"),
+        F.count_if(sound & F.col("release_date").isNotNull()).alias("_dated"),
     )
-    director_ids = directors.groupBy("id").agg(F.count(F.lit(1)).alias("_m"))
-    join_counts = film_ids.join(director_ids, "id").agg(
-        F.coalesce(F.sum(F.col("_k") * F.col("_m")), F.lit(0)).alias("joined"),
-        F.coalesce(F.sum(F.col("_k_dated") * F.col("_m")), F.lit(0)).alias("dated"),
+    named = (refine.extract_director(credits) if directors is None else directors).groupBy("id").agg(F.count(F.lit(1)).alias("directors_found"))
+    counts = films.join(named, "id", "full").select(
+        "raw_movies", "valid_ids", "valid_financials", "directors_found",
+        (F.col("valid_financials") * F.col("directors_found")).alias("joined"), (F.col("_dated") * F.col("directors_found")).alias("dated"),
     )
-    steps = {
-        "raw_movies": movie_counts.select(F.col("raw_movies").alias("rows")),
-        "raw_credits": credit_counts,
-        "valid_ids": movie_counts.select(F.col("valid_ids").alias("rows")),
-        "valid_financials": movie_counts.select(F.col("valid_financials").alias("rows")),
-        "directors_found": director_ids.agg(F.coalesce(F.sum("_m"), F.lit(0)).alias("rows")),
-        "joined": join_counts.select(F.col("joined").alias("rows")),
-        "dated": join_counts.select(F.col("dated").alias("rows")),
-    }
-    return _stack(steps, "step")
+    counts = counts.unionByName(credits.agg(F.count(F.lit(1)).alias("raw_credits")), allowMissingColumns=True)
+    totals = counts.agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in FUNNEL_STEPS])
+    steps = F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("rows")) for s in FUNNEL_STEPS])
+    return totals.select(F.explode(steps).alias("s")).select("s.*")
 
 
 def master_profile(master: DataFrame) -> DataFrame:
@@ -159,9 +153,9 @@ def headline_metrics(master: DataFrame, exact: bool = True) -> DataFrame:
 def genre_name_audit(master: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct ``(genre_id, genre)`` pairs of usable genre records, with their
     record count and whether the catalog holds exactly that pair."""
-    records = master.select(
-        F.explode(literals.parse_record_list(F.col("genres"), literals.GENRE_RECORD)).alias("r")
-    )
+    # An id written as a string is no integer.
+    text = literals.without_values(F.col("genres"), "id", literals.TEXT)
+    records = master.select(F.explode(literals.parse_record_list(text, literals.GENRE_RECORD)).alias("r"))
     usable = records.where(F.col("r.name").isNotNull() & (F.col("r.name") != "")).select(
         F.when(F.col("r.id").rlike(r"^-?[0-9]+$"), F.col("r.id").try_cast("bigint")).alias("genre_id"),
         F.col("r.name").alias("genre"),

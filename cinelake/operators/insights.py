@@ -188,11 +188,7 @@ def _whiskers(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def genre_roi_spread(top_rows: DataFrame, exact: bool = True) -> DataFrame:
     """Box-plot figures per genre: interpolated quartiles, whiskers at the furthest
-    values within 1.5 × IQR of the box, and the count of rows outside.
-
-    Each genre's figures depend only on its own rows, so this may run over all
-    genres and be cut to a top set afterwards (see :func:`spread_of_top_genres`).
-    """
+    values within 1.5 × IQR of the box, and the count of rows outside."""
     rows = top_rows.where(F.col("roi").isNotNull())
     if exact:
         quartiles = order_stats.interpolated_quantiles(
@@ -212,10 +208,8 @@ def top_genre_set(genre_perf: DataFrame, k: int = 10) -> DataFrame:
 
 
 def spread_of_top_genres(distribution: DataFrame, genre_perf: DataFrame, k: int = 10, exact: bool = True) -> DataFrame:
-    """:func:`genre_roi_spread` of :func:`roi_of_top_genres`, computed per genre
-    alongside the top-k cut rather than after it; the cut is a set of k names."""
-    spread = genre_roi_spread(distribution, exact)
-    return spread.join(F.broadcast(top_genre_set(genre_perf, k)), "genre", "left_semi").orderBy("genre")
+    """:func:`genre_roi_spread` of :func:`roi_of_top_genres`."""
+    return genre_roi_spread(roi_of_top_genres(distribution, genre_perf, k), exact)
 
 
 MATRIX_COLUMNS = dict(zip(("bajo", "medio", "alto", "muy_alto"), bands.GENRE_LABELS))
@@ -223,15 +217,12 @@ MATRIX_COLUMNS = dict(zip(("bajo", "medio", "alto", "muy_alto"), bands.GENRE_LAB
 
 def genre_budget_matrix(master: DataFrame, genre_perf: DataFrame, k: int = 12) -> DataFrame:
     """Lower-median ROI of the first ``k`` curated genres × four budget bands,
-    computed from real leading-genre rows; an empty cell holds 0.
-
-    Cells are computed for every genre while the top-k cut is found, then the
-    cut (k names) selects the rows.
-    """
+    computed from real leading-genre rows; an empty cell holds 0."""
     top = top_k(genre_perf, [F.desc("roi_mediano"), F.asc("genre")], k, ["genre"])
     rows = genres.leading_genres(master, 1).select(
         "genre", bands.genre_band(F.col("budget")).alias("budget_range"), "roi"
     )
+    rows = rows.join(F.broadcast(top.select("genre")), "genre", "left_semi")
     cells = order_stats.lower_median(rows, ["genre", "budget_range"], "roi", "cell")
     wide = cells.groupBy("genre").agg(
         *[
@@ -239,7 +230,7 @@ def genre_budget_matrix(master: DataFrame, genre_perf: DataFrame, k: int = 12) -
             for name, label in MATRIX_COLUMNS.items()
         ]
     )
-    out = F.broadcast(top).join(wide, "genre", "left").select(
+    out = top.join(wide, "genre", "left").select(
         "rank", "genre", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MATRIX_COLUMNS]
     )
     return out.orderBy("rank")

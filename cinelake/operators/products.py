@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions import bands
+from cinelake.functions import bands, literals
 from cinelake.functions.bands import money, ratio
 from cinelake.operators import genres, order_stats
 
@@ -361,3 +361,26 @@ def release_month_performance(master: DataFrame) -> DataFrame:
         F.round(F.col("profitable_movies") / F.col("numero_peliculas"), 3).alias("success_rate"),
     )
     return out.orderBy("release_month")
+
+
+def genre_pair_performance(master: DataFrame, min_films: int = 10) -> DataFrame:
+    """ROI per pair of genres that films combine, for pairs with at least ``min_films`` rows.
+
+    A genre that a film lists twice counts once, and ``genre_a`` sorts before
+    ``genre_b``.  Columns: both genres, numero_peliculas, roi_promedio,
+    roi_mediano and success_rate (3 places).  Ordered by median ROI
+    descending, then genres.
+    """
+    keys = ["genre_a", "genre_b"]
+    names = F.array_distinct(literals.genre_names(F.col("genres")))
+    # The generator keeps the genre text from being parsed once per use of the names.
+    films = master.select("roi", F.explode(F.array(names)).alias("names"))
+    rows = films.select("roi", "names", F.explode("names").alias("genre_a")).select("roi", "genre_a", F.explode("names").alias("genre_b")).where("genre_a < genre_b")
+    stats = rows.groupBy(*keys).agg(
+        _rows().alias("numero_peliculas"), F.avg("roi").alias("roi_promedio"), F.count_if(F.col("roi") > 0).alias("_wins")
+    ).where(F.col("numero_peliculas") >= min_films)
+    out = _with_median(rows, stats, keys, "roi_mediano", True).select(
+        *keys, "numero_peliculas", ratio("roi_promedio").alias("roi_promedio"), ratio("roi_mediano").alias("roi_mediano"),
+        F.round(F.col("_wins") / F.col("numero_peliculas"), 3).alias("success_rate"),
+    )
+    return out.orderBy(F.desc("roi_mediano"), *keys)

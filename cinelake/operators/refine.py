@@ -100,17 +100,20 @@ def valid_films(movies: DataFrame, minimum: float = DEFAULT_MINIMUM) -> DataFram
     return keep_valid_financials(typed.where(F.col("id").isNotNull()), minimum)
 
 
+def films_with_directors(movies: DataFrame, directors: DataFrame, minimum: float = DEFAULT_MINIMUM) -> DataFrame:
+    """Valid films × the given ``(id, director)`` rows, with returns and year."""
+    return with_release_year(with_returns(attach_director(valid_films(movies, minimum), directors)))
+
+
 def movies_master(movies: DataFrame, credits: DataFrame, minimum: float = DEFAULT_MINIMUM) -> DataFrame:
     """The refined master table: valid films × their directors, with returns and year.
 
     Columns: every movie column (typed), ``director``, ``profit``, ``roi``,
     ``release_year``.
     """
-    joined = attach_director(valid_films(movies, minimum), extract_director(credits))
-    return with_release_year(with_returns(joined))
+    return films_with_directors(movies, extract_director(credits), minimum)
 
 
 def movies_master_legacy(movies: DataFrame, credits: DataFrame, minimum: float = DEFAULT_MINIMUM) -> DataFrame:
     """Master table with directors found by the original text pattern."""
-    joined = attach_director(valid_films(movies, minimum), extract_director_legacy(credits))
-    return with_release_year(with_returns(joined))
+    return films_with_directors(movies, extract_director_legacy(credits), minimum)

@@ -102,11 +102,18 @@ def raw_deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return movies, credits
 
 
+def write_master(
+    spark: SparkSession, movies: DataFrame, directors: DataFrame, root: str, minimum: float = refine.DEFAULT_MINIMUM
+) -> DataFrame:
+    """Write ``refined/movies_master`` from films and ``(id, director)`` rows and return it as written."""
+    lake.write_table(refine.films_with_directors(movies, directors, minimum), root, "refined", "movies_master")
+    return lake.scan_table(spark, root, "refined", "movies_master")
+
+
 def refine_master(spark: SparkSession, root: str, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
     """Build ``refined/movies_master`` from the raw zone and return it as written."""
     movies, credits = raw_deliveries(spark, root)
-    lake.write_table(refine.movies_master(movies, credits, minimum), root, "refined", "movies_master")
-    return lake.scan_table(spark, root, "refined", "movies_master")
+    return write_master(spark, movies, refine.extract_director(credits), root, minimum)
 
 
 def publish_curated(spark: SparkSession, master: DataFrame, root: str) -> DataFrame:
@@ -144,7 +151,7 @@ def report_tables(master: DataFrame) -> dict[str, DataFrame]:
 def investment_report(spark: SparkSession, master: DataFrame, root: str) -> DataFrame:
     """Write the six report tables and return the executive summary.
 
-    The summary reads the curated products as written by this call's inputs.
+    The summary is computed from ``master``, not from stored products.
     """
     write_tables(report_tables(master), root, "report")
     return insights.executive_summary(
@@ -168,13 +175,16 @@ def build_lake(
 
     Stage order is fixed and any failure propagates at once, so no later stage
     runs.  Funnel counts come from the raw zone this run wrote, product counts
-    from the tables this run wrote.
+    from the tables this run wrote.  Crew text is read once, into
+    ``refined/film_directors``.
     """
     ingest_raw(spark, movies, credits, root, at)
-    master = refine_master(spark, root, minimum)
-    publish_curated(spark, master, root)
     raw_movies, raw_credits = raw_deliveries(spark, root)
-    funnel = audit.quality_funnel(raw_movies, raw_credits, minimum).select(
+    lake.write_table(refine.extract_director(raw_credits), root, "refined", "film_directors")
+    directors = lake.scan_table(spark, root, "refined", "film_directors")
+    master = write_master(spark, raw_movies, directors, root, minimum)
+    publish_curated(spark, master, root)
+    funnel = audit.quality_funnel(raw_movies, raw_credits, minimum, directors).select(
         F.lit("funnel").alias("stage"), F.col("step").alias("name"), "rows"
     )
     tables = _union(

@@ -46,9 +46,9 @@ PRODUCT_COLUMNS = (
 )
 
 
-def full_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    movies, credits = deliveries(spark, source_dir)
-    return _written_master(spark, refine.movies_master(movies, credits), "master")
+def movies_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master rows with all columns, as a lazy plan."""
+    return refine.movies_master(*deliveries(spark, source_dir))
 
 
 def master_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,9 +67,7 @@ def single_pass_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def legacy_master_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    movies, credits = deliveries(spark, source_dir)
-    master = refine.movies_master_legacy(movies, credits).select(*PRODUCT_COLUMNS)
-    return _written_master(spark, master, "legacy-master")
+    return refine.movies_master_legacy(*deliveries(spark, source_dir)).select(*PRODUCT_COLUMNS)
 
 
 # --- refine steps -----------------------------------------------------------
@@ -107,26 +105,22 @@ def attach_director(spark, source_dir):
     return refine.attach_director(refine.valid_films(movies), refine.extract_director(credits))
 
 
-def movies_master(spark, source_dir):
-    return full_master_of(spark, source_dir)
-
-
 # --- master columns -----------------------------------------------------------
 
 def with_profitable_flag(spark, source_dir):
-    return master_columns.with_profitable_flag(full_master_of(spark, source_dir))
+    return master_columns.with_profitable_flag(movies_master(spark, source_dir))
 
 
 def with_market_band(spark, source_dir):
-    return master_columns.with_market_band(full_master_of(spark, source_dir))
+    return master_columns.with_market_band(movies_master(spark, source_dir))
 
 
 def with_genre_band(spark, source_dir):
-    return master_columns.with_genre_band(full_master_of(spark, source_dir))
+    return master_columns.with_genre_band(movies_master(spark, source_dir))
 
 
 def with_decade(spark, source_dir):
-    return master_columns.with_decade(full_master_of(spark, source_dir))
+    return master_columns.with_decade(movies_master(spark, source_dir))
 
 
 # --- genre rows ------------------------------------------------------------------
@@ -233,6 +227,10 @@ def release_month_performance(spark, source_dir):
     return products.release_month_performance(master_of(spark, source_dir))
 
 
+def genre_pair_performance(spark, source_dir):
+    return products.genre_pair_performance(master_of(spark, source_dir))
+
+
 # --- leaderboards and report figures --------------------------------------------------
 
 def top_directors(spark, source_dir):
@@ -370,8 +368,7 @@ def ingest_raw(spark, source_dir):
 def _refined_lake(spark, source_dir, label):
     root = session.scratch_root(spark, label)
     movies, credits = deliveries(spark, source_dir)
-    jobs.ingest_raw(spark, movies, credits, root, FIXED_LOAD_TIME)
-    return root, jobs.refine_master(spark, root)
+    return root, jobs.write_master(spark, movies, refine.extract_director(credits), root)
 
 
 def refine_master(spark, source_dir):

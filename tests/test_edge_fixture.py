@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import audit, genres, products, refine
-from tests.fixtures import edge_tables
+from tests.fixtures import edge_tables, genres_text
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +118,17 @@ def test_release_month_performance_against_brute_force(master):
         expected.append((month, n, round(sum(values) / n, 3), round(values[(n + 1) // 2 - 1], 3), wins, round(wins / n, 3)))
     got = [tuple(r) for r in products.release_month_performance(master).collect()]
     assert got == expected
+
+
+def test_genre_pairs_count_each_film_once(spark):
+    lists = [["Drama", "War", "Drama"]] * 9 + [["War", "Drama"], ["War", "Noir"]]
+    rows = [(genres_text(*names), float(i)) for i, names in enumerate(lists)]
+    found = products.genre_pair_performance(spark.createDataFrame(rows, "genres string, roi double")).collect()
+    assert [tuple(r) for r in found] == [("Drama", "War", 10, 4.5, 4.0, 0.9)]
+
+
+def test_quoted_genre_ids_are_no_integers(spark):
+    master = spark.createDataFrame([("[{'id': '101', 'name': 'Drama'}, {'id': 101, 'name': 'Drama'}]",)], "genres string")
+    catalog = spark.createDataFrame([(101, "Drama")], "genre_id long, name string")
+    found = {tuple(r) for r in audit.genre_name_audit(master, catalog).collect()}
+    assert found == {(None, "Drama", 1, False), (101, "Drama", 1, True)}

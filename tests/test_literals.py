@@ -18,6 +18,11 @@ CASES = [
     "[{'id': 5, 'name': 'None'}, {'id': 6, 'name': 'drama'}, {'id': 6, 'name': 'drama'}]",
     "[{'id': 7, 'name': \"It's\"}, {'id': 8, 'name': 'Back\\\\slash'}]",
     "[{'id': 9, 'name': 'Tail'}] trailing",
+    "[{'id': 1, 'name': 5}, {'id': 2, 'name': True}, {'id': 3, 'name': ['x']}, {'id': 4, 'name': 'Kept'}]",
+    "[{'id': 1, 'name': 'Drama'}] ]",
+    "[{'id': 1, 'name': 'Drama'}], [{'id': 2, 'name': 'War'}]",
+    "[{'id': 1, 'name': 'Smile \\U0001f600!'}, {'id': 2, 'name': 'A\\\\U0001f600'}]",
+    "[{'x': \"'name': 5\", 'name': 'Quoted key'}]",
     None,
 ]
 
