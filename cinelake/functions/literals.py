@@ -61,20 +61,24 @@ def without_values(text: Column, key: str, start: str) -> Column:
 
 def _decode_long_escapes(text: Column) -> Column:
     """Put the characters themselves for ``\\UNNNNNNNN`` escapes."""
-    parts = F.split(text, _LONG_ESCAPE)
-    decoded = F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.concat(F.decode(F.unhex(F.substring(p, 1, 8)), "UTF-32"), F.substring(p, 9, 2**31 - 1)))
-    return F.when(text.contains("\\U"), F.concat(parts[0], F.array_join(decoded, ""))).otherwise(text)
+    character = lambda p: F.decode(F.unhex(F.substring(p, 1, 8)), "UTF-32")
+    decoded = lambda p, i: F.when(i == 0, p).otherwise(F.concat(character(p), F.substring(p, 9, 2**31 - 1)))
+    return F.array_join(F.transform(F.split(text, _LONG_ESCAPE), decoded), "")
 
 
 def literal_as_json(text: Column) -> Column:
     """Rewrite Python-literal text into JSON text that Spark's reader accepts.
 
+    A ``name`` that is not a string is left out.
+
     The escape and boolean rewrites run only on values that hold a ``\\x``
     or the words ``True`` / ``False`` at all, which keeps those per-character
     scans off most rows.
     """
-    text = _decode_long_escapes(text)
-    escaped = F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00")).otherwise(text)
+    # Conditions look at the text as delivered, so no rewrite runs twice.
+    named = without_values(text, "name", NOT_TEXT)
+    decoded = F.when(text.contains("\\U"), _decode_long_escapes(named)).otherwise(named)
+    escaped = F.when(text.contains("\\x"), F.regexp_replace(decoded, _HEX_ESCAPE, "$1\\\\u00")).otherwise(decoded)
     nulls = F.regexp_replace(escaped, _BARE_NONE, "$1null")
     booleans = F.regexp_replace(F.regexp_replace(nulls, _BARE_TRUE, "$1true"), _BARE_FALSE, "$1false")
     return F.when(text.contains("True") | text.contains("False"), booleans).otherwise(nulls)
@@ -92,7 +96,7 @@ def parse_record_list(text: Column, schema: T.ArrayType) -> Column:
     A ``name`` that is not a string reads as missing.
     """
     # As the only value of a record, the list can have nothing after it.
-    whole = F.concat(F.lit('{"list":'), literal_as_json(without_values(text, "name", NOT_TEXT)), F.lit("}"))
+    whole = F.concat(F.lit('{"list":'), literal_as_json(text), F.lit("}"))
     parsed = F.from_json(whole, T.StructType([T.StructField("list", schema)]), _JSON_OPTIONS)
     return F.when(is_bracketed(text), parsed["list"])
 
