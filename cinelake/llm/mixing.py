@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     # A large source is split into shards, so none of its windows grows with it.
     own = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).join(named, "key")
     place = F.xxhash64(F.lit(seed), "doc_id")
-    sharded = own.withColumn("shard", F.pmod(place, F.ceil(F.col("documents") / shard_documents)))
+    # Dealt by source alone, as the join may leave them, a large source would lie in one task.
+    sharded = own.withColumn("shard", F.pmod(place, F.ceil(F.col("documents") / shard_documents))).repartition("key", "shard")
     shards = sharded.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_quota").alias("source_quota"))
     shards = apportion(shards, [F.col("key")], "shard_size", F.col("source_quota"), [F.col("shard")]).select("key", "shard", "shard_size", "quota")
 
