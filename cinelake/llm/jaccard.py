@@ -30,6 +30,10 @@ SIMILARITY_PERCENT = 80
 SEARCH_SHINGLES = 2_000_000
 #: Sets up to this size compare all their shingles to find candidates.
 SHORT_SHINGLES = 320
+#: One text in so many shows which shingles are frequent; so many of them must hold one.
+SAMPLED, FREQUENT = 64, 64
+#: Frequent shingles that are spread over several tasks each; any other is at most this part of all.
+MOST_SPREAD = 10_000
 _SHORT_VIEW = np.uint64(0x5555555555555555)
 _REMEMBERED = 1_000_000
 #: The map of likely nodes has 2**20 words of 64 bits, for any number of texts.
@@ -85,8 +89,15 @@ def _sized_sets(docs: DataFrame) -> DataFrame:
     return _map_sets(docs, "doc_id long, node long, n_shingles long", rows)
 
 
-def _meeting_shingles(docs: DataFrame, percent: int) -> DataFrame:
-    """Rows (shingle, node) by which every two near duplicates meet.
+def _frequent_shingles(sample: DataFrame) -> DataFrame:
+    """The most frequent shingles of a sample of the texts: shingle, estimated uses, and tasks to spread it over."""
+    counts = sample.groupBy("shingle").agg(F.count("*").alias("_found"), (F.min("node") < F.max("node")).alias("_shared"))
+    top = counts.where((F.col("_found") >= FREQUENT) & F.col("_shared")).orderBy(F.desc("_found"), "shingle").limit(MOST_SPREAD)
+    return top.select("shingle", (F.col("_found") * SAMPLED).alias("estimate"), F.ceil(F.col("_found") / FREQUENT).alias("spread"))
+
+
+def _meeting_links(docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that put every two near duplicates in one group of candidates.
 
     Of a set, only shingles whose hash lies in one part of all hashes count,
     the same part for every text.  A near duplicate lacks ``own - need`` of
@@ -120,14 +131,22 @@ def _meeting_shingles(docs: DataFrame, percent: int) -> DataFrame:
         numbers = np.concatenate(numbers)
         return [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(numbers[:, 0].copy()), *(pa.array(numbers[:, i].astype(np.int32)) for i in (1, 2))]
 
-    emitted = _map_sets(docs, "shingle long, node long, view int, need int", rows)
-    by_shingle = Window.partitionBy("shingle")
-    counted = emitted.withColumn("others", F.min("node").over(by_shingle) < F.max("node").over(by_shingle)).withColumn("uses", F.count("*").over(by_shingle))
-    # Copies of a set from several tasks have equal ranks.
+    emitted, sample = (_map_sets(d, "shingle long, node long, view int, need int", rows) for d in (docs, docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)))
+    # A shingle that very many texts share would make one long task, so it is dealt to several.
+    dealt = emitted.join(F.broadcast(_frequent_shingles(sample)), "shingle", "left").withColumn("deal", F.pmod(F.xxhash64("node"), F.col("spread")))
+    by_shingle = Window.partitionBy("shingle", "deal")
+    others = F.col("deal").isNotNull() | (F.min("node").over(by_shingle) < F.max("node").over(by_shingle))
+    counted = dealt.withColumn("others", others).withColumn("uses", F.coalesce("estimate", F.count("*").over(by_shingle)))
+    # Copies of a set may come from several tasks.
+    own = counted.where("others").dropDuplicates(["shingle", "deal", "node", "view"])
     by_set = Window.partitionBy("node", "view")
-    ranked = counted.where("others").withColumn("rank", F.dense_rank().over(by_set.orderBy("uses", "shingle")))
-    common = F.max("rank").over(by_set)
-    return ranked.withColumn("common", common).where(F.col("rank") <= F.col("common") - F.col("need") + 1).select("shingle", "node")
+    ranked = own.withColumn("rank", F.row_number().over(by_set.orderBy("uses", "shingle"))).withColumn("common", F.count("*").over(by_set))
+    meeting = ranked.where(F.col("rank") <= F.col("common") - F.col("need") + 1)
+
+    # Nodes link to the least one of their deal, and that one to a node that stands for the shingle.
+    least = F.min("node").over(by_shingle)
+    to = F.when(F.col("node") != least, least).when(F.col("deal").isNotNull(), F.col("shingle"))
+    return meeting.select(F.col("node").alias("a"), to.alias("b")).where("b IS NOT NULL").distinct()
 
 
 def _bitmap(nodes: DataFrame) -> np.ndarray:
@@ -224,19 +243,38 @@ def near_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
 def _search_tasks(members: DataFrame, spread: int) -> DataFrame:
     """Deal the sets of each candidate group to searches of bounded size.
 
-    Small groups share a search.  A group too large for one is cut into parts,
-    and each pair of parts is searched.  Returns rows with ``task``, ``part``
-    and ``side`` (0: searched within, 1 and 2: against each other).
+    Small groups share a search.  A group too large for one is dealt out
+    twice, in different ways, and each part is searched within; that links a
+    group of near copies as a whole.  ``side`` is 0.
     """
-    weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    parts = members.join(weights, "component").withColumn("parts", F.ceil(F.col("weight") / SEARCH_SHINGLES).cast("int"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = parts.withColumn("own", own).withColumn("other", other)
-    pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
-    task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(spread))).otherwise(pair)
-    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    return dealt.select("component", "node", task.alias("task"), side.alias("side"))
+    turn = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1))))
+    part = F.pmod(F.xxhash64("node", "turn"), F.col("parts"))
+    task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(spread))).otherwise(F.xxhash64("component", "turn", part))
+    return members.withColumn("turn", turn).select("component", "node", task.alias("task"), F.lit(0).alias("side"))
+
+
+def _remaining_tasks(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Searches for the links that a large group's first searches cannot have seen.
+
+    The sets linked to each other most widely need no further search among
+    themselves.  All others (side 1) are searched against the whole group
+    (side 2), part by part.
+    """
+    large = members.where("parts > 1").join(linked.select("node", F.col("component").alias("class")), "node", "left")
+    large = large.withColumn("class", F.coalesce("class", "node"))
+    classes = large.groupBy("component", "class").agg(F.sum("n_shingles").alias("weight"))
+    widest = classes.groupBy("component").agg(F.max(F.struct("weight", "class")).alias("widest"), F.sum("weight").alias("weight"))
+    rest = F.ceil((F.col("weight") - F.col("widest.weight")) / SEARCH_SHINGLES).cast("int")
+    open_groups = widest.select("component", F.col("widest.class").alias("widest"), rest.alias("rests")).where("rests > 0")
+    rows = large.join(open_groups, "component")
+
+    def dealt(rows: DataFrame, side: int, into: str, against: str) -> DataFrame:
+        own, other = F.pmod(F.xxhash64("node"), F.col(into)).cast("int"), F.explode(F.sequence(F.lit(0), F.col(against) - 1))
+        pairs = rows.withColumn("own", own).withColumn("other", other)
+        task = F.xxhash64("component", *(("own", "other") if side == 1 else ("other", "own")))
+        return pairs.select("component", "node", task.alias("task"), F.lit(side).alias("side"))
+
+    return dealt(rows.where("class != widest"), 1, "rests", "parts").unionByName(dealt(rows, 2, "parts", "rests"))
 
 
 def _searched(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -278,15 +316,19 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    least = F.min("node").over(Window.partitionBy("shingle"))
-    meeting = _meeting_shingles(known, percent).withColumn("b", least).where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    groups = components.connected_components(meeting)
+    groups = components.connected_components(_meeting_links(known, percent))
     likely = _sets_of(known, groups).checkpoint()
-    candidates = groups.join(likely.select("node", F.size("shingles").alias("n_shingles")), "node")
+    members = groups.join(likely.select("node", F.size("shingles").alias("n_shingles")), "node")
+    weights = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SEARCH_SHINGLES).cast("int").alias("parts"))
+    members = members.join(weights, "component").checkpoint()
 
     shingles = likely.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    tasks = _search_tasks(candidates, -(-shingles // SEARCH_SHINGLES) * 4 or 1)
+    tasks = _search_tasks(members, -(-shingles // SEARCH_SHINGLES) * 4 or 1)
     linked = components.connected_components(_searched(tasks, likely, percent))
+    remaining = _remaining_tasks(members, linked)
+    if not remaining.isEmpty():
+        known_links = linked.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        linked = components.connected_components(known_links.unionByName(_searched(remaining, likely, percent)))
     named = linked.join(nodes, "node")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_node = nodes.select("node", "doc_id").join(named.select("node", "component").join(names, "component"), "node", "left")

@@ -98,8 +98,10 @@ def brute_force_classes(texts):
     return [(len(s), c) for s, c in zip(sets, label)]
 
 
-def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "SEARCH_SHINGLES", 2000)
+@pytest.mark.parametrize("search, sampled, frequent", [(2000, 64, 64), (300, 1, 3)], ids=["whole groups", "large groups and frequent shingles in parts"])
+def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, search, sampled, frequent):
+    for name, value in {"SEARCH_SHINGLES": search, "SAMPLED": sampled, "FREQUENT": frequent}.items():
+        monkeypatch.setattr(jaccard, name, value)
     texts = list(ODD)
     for seed in range(6):
         base = words(seed, 30 + 120 * seed)
