@@ -34,20 +34,24 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
+def _median_sketch(name: str, exact: bool) -> list[Column]:
+    """The approximate median of roi as one more aggregate of a group's measures; none if it is to be exact."""
+    return [] if exact else [F.percentile_approx("roi", 0.5, APPROX_ACCURACY).alias(name)]
+
+
 def _with_median(
     rows: DataFrame, stats: DataFrame, keys: Sequence[str], name: str, exact: bool
 ) -> DataFrame:
-    """Attach the lower median of roi per group to the per-group ``stats``."""
-    if exact:
-        medians = order_stats.lower_median(rows, keys, "roi", name)
-    else:
-        medians = rows.groupBy(*keys).agg(
-            F.percentile_approx("roi", 0.5, APPROX_ACCURACY).alias(name)
-        )
-    return stats.join(medians, list(keys), "inner")
+    """The per-group ``stats`` of known groups with the lower median of roi.
+
+    Unless ``exact``, ``stats`` already holds it (:func:`_median_sketch`).
+    """
+    if not exact:
+        return stats.dropna(subset=list(keys))
+    return stats.join(order_stats.lower_median(rows, keys, "roi", name), list(keys), "inner")
 
 
-def _profile_stats(rows: DataFrame, key: str, min_films: int) -> DataFrame:
+def _profile_stats(rows: DataFrame, key: str, min_films: int, exact: bool = True) -> DataFrame:
     return (
         rows.groupBy(key)
         .agg(
@@ -57,6 +61,7 @@ def _profile_stats(rows: DataFrame, key: str, min_films: int) -> DataFrame:
             F.sum("profit").alias("ganancia_total"),
             F.avg("budget").alias("presupuesto_promedio"),
             F.avg("revenue").alias("recaudacion_promedio"),
+            *_median_sketch("roi_mediano", exact),
         )
         .where(F.col("numero_peliculas") >= F.lit(min_films))
     )
@@ -81,7 +86,7 @@ def roi_profile(rows: DataFrame, key: str, min_films: int, exact: bool = True) -
 
     Ordered by median ROI descending, then key ascending.
     """
-    stats = _profile_stats(rows, key, min_films)
+    stats = _profile_stats(rows, key, min_films, exact)
     out = _with_median(rows, stats, [key], "roi_mediano", exact).select(
         key,
         "numero_peliculas",
@@ -141,6 +146,7 @@ def yearly_trends(master: DataFrame, exact: bool = True) -> DataFrame:
         F.stddev_samp("roi").alias("roi_stddev_anual"),
         F.sum("profit").alias("ganancia_total_anual"),
         F.avg("profit").alias("ganancia_promedio"),
+        *_median_sketch("roi_mediano_anual", exact),
     )
     out = _with_median(master, stats, ["release_year"], "roi_mediano_anual", exact).select(
         "release_year",
@@ -181,7 +187,7 @@ def budget_range_analysis(master: DataFrame, exact: bool = True) -> DataFrame:
     """Median ROI and success rate per market budget band; film count ascending."""
     banded = master.select(bands.market_band(F.col("budget")).alias("budget_range"), "roi")
     stats = banded.groupBy("budget_range").agg(
-        _rows().alias("numero_peliculas"), F.count_if(F.col("roi") > 0).alias("profitable_movies")
+        _rows().alias("numero_peliculas"), F.count_if(F.col("roi") > 0).alias("profitable_movies"), *_median_sketch("roi_mediano", exact)
     )
     out = _with_median(banded, stats, ["budget_range"], "roi_mediano", exact).select(
         "budget_range",

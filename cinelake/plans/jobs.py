@@ -32,6 +32,14 @@ CURATED_TABLES = (
     "genre_budget_analysis",
 )
 GENRE_ANALYSIS_TABLES = ("genre_performance_all", "genre_decade_analysis", "genre_budget_analysis")
+#: Products that the report reads, in the order of the executive summary.
+REPORT_PRODUCTS = (
+    "director_performance",
+    "yearly_trends",
+    "genre_performance",
+    "genre_success_rate",
+    "budget_range_analysis",
+)
 REPORT_TABLES = (
     "genre_opportunities",
     "genre_roi_spread",
@@ -133,34 +141,31 @@ def run_genre_analysis(spark: SparkSession, master: DataFrame, root: str) -> Dat
     return _written_counts(spark, root, "curated", GENRE_ANALYSIS_TABLES, "product")
 
 
-def report_tables(master: DataFrame) -> dict[str, DataFrame]:
-    """The six report tables, all computed from film rows."""
-    genre_perf = products.genre_performance(master)
-    yearly = products.yearly_trends(master)
+def report_tables(master: DataFrame, curated: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six report tables, from film rows and the curated products (:data:`REPORT_PRODUCTS`)."""
+    genre_perf = curated["genre_performance"]
     distribution = genres.genre_roi_distribution(genres.leading_genres(master, 1))
     return {
-        "genre_opportunities": insights.genre_opportunities(products.genre_totals(master)),
-        "genre_roi_spread": insights.spread_of_top_genres(distribution, products.genre_volumes(master)),
-        "genre_risk_tiers": insights.genre_risk_tiers(products.genre_success_rate(master)),
-        "market_series": insights.market_series(yearly),
+        "genre_opportunities": insights.genre_opportunities(genre_perf),
+        "genre_roi_spread": insights.spread_of_top_genres(distribution, genre_perf),
+        "genre_risk_tiers": insights.genre_risk_tiers(curated["genre_success_rate"]),
+        "market_series": insights.market_series(curated["yearly_trends"]),
         "genre_budget_matrix": insights.genre_budget_matrix(master, genre_perf),
-        "budget_strategy": insights.budget_strategy(products.budget_range_analysis(master)),
+        "budget_strategy": insights.budget_strategy(curated["budget_range_analysis"]),
     }
 
 
 def investment_report(spark: SparkSession, master: DataFrame, root: str) -> DataFrame:
     """Write the six report tables and return the executive summary.
 
-    The summary is computed from ``master``, not from stored products.
+    The curated products that the report reads are first written anew from
+    ``master``, so each is computed once and the report agrees with them.
     """
-    write_tables(report_tables(master), root, "report")
-    return insights.executive_summary(
-        products.director_totals(master),
-        products.yearly_trends(master),
-        products.genre_totals(master),
-        products.genre_success_rate(master),
-        products.budget_range_analysis(master),
-    )
+    built = {name: getattr(products, name)(master) for name in REPORT_PRODUCTS}
+    write_tables(built, root, "curated")
+    curated = {name: lake.scan_table(spark, root, "curated", name) for name in REPORT_PRODUCTS}
+    write_tables(report_tables(master, curated), root, "report")
+    return insights.executive_summary(*(curated[name] for name in REPORT_PRODUCTS))
 
 
 def build_lake(
