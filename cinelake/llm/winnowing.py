@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing, in Spark's own functions.
 
-Every run of five words is hashed; of every eight runs in a row the smallest
-hash is kept, the rightmost of equal ones, with its position.  Two texts that
-share twelve words in a row therefore share a kept hash.
+Every run of eight characters is hashed; of every eight runs in a row the
+smallest hash is kept, the rightmost of equal ones, with its position.  Two
+texts that share fifteen characters in a row therefore share a kept hash,
+whether or not their words are set apart by spaces.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.columns import let
 
-GRAM_WORDS = 5
+GRAM_CHARACTERS = 8
 #: Runs of which one is kept; a power of two.
 WINDOW_GRAMS = 8
 #: Documents that are put in order together, about.
@@ -20,22 +21,26 @@ ORDERED_TOGETHER = 2_000
 #: Cuts of the id range; beyond this the parts grow.
 MOST_CUTS = 10_000
 
-_SPACE = r"[\x20\x09-\x0D]+"
+#: White space other than a single space.
+_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+#: Bytes of a character in UTF-32, where all have the same length.
+_WIDTH = 4
 _POSITION_BITS = 31
 _LAST_POSITION = (1 << _POSITION_BITS) - 1
 
 
-def _grams(words: Column) -> Column:
-    """Hash and position of each run of words, in one number that sorts by hash, then from the right."""
-    def packed(word: Column, i: Column, hashes: Column) -> Column:
-        run = F.xxhash64(word, *(F.get(hashes, i + j) for j in range(1, GRAM_WORDS)))
-        return F.shiftleft(run.bitwiseAND(F.lit(0xFFFFFFFF)), _POSITION_BITS).bitwiseOR(F.lit(_LAST_POSITION) - i)
+def _grams(text: Column) -> Column:
+    """Hash and position of each run of characters, in one number that sorts by hash, then from the right."""
+    def packed(wide: Column, i: Column) -> Column:
+        run = F.xxhash64(F.substring(wide, i * _WIDTH + 1, F.lit(GRAM_CHARACTERS * _WIDTH)))
+        return run.bitwiseOR(F.lit(_LAST_POSITION)) - i
 
-    def runs(hashes: Column) -> Column:
-        count = F.greatest(F.size(hashes) - (GRAM_WORDS - 1), F.least(F.size(hashes), F.lit(1)))
-        return F.transform(F.slice(hashes, 1, count), lambda w, i: packed(w, i, hashes))
+    def runs(wide: Column) -> Column:
+        length = F.floor(F.octet_length(wide) / _WIDTH).cast("int")
+        count = F.greatest(length - (GRAM_CHARACTERS - 1), F.least(length, F.lit(1)))
+        return F.transform(F.slice(F.sequence(F.lit(0), length), F.lit(1), count), lambda i: packed(wide, i))
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+    return let(F.encode(text, "UTF-32"), runs)
 
 
 def _pairwise_least(step: int):
@@ -45,10 +50,11 @@ def _pairwise_least(step: int):
 def fingerprint(text: Column) -> Column:
     """Kept hashes of a text with their positions, as an array of numbers, by position.
 
-    A text under five words is one run; null, empty and wordless texts keep
-    nothing.  :func:`kept_hashes` and :func:`fingerprint_text` read the result.
+    White space of any length counts as one space, and none at the ends.  A
+    text under eight characters is one run; null, empty and wordless texts
+    keep nothing.  :func:`kept_hashes` and :func:`fingerprint_text` read the result.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: w != "")
+    plain = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE, " "))
 
     def keep(grams: Column) -> Column:
         least = grams
@@ -59,17 +65,17 @@ def fingerprint(text: Column) -> Column:
         windows = F.greatest(F.size(grams) - (WINDOW_GRAMS - 1), F.least(F.size(grams), F.lit(1)))
         return F.array_distinct(F.slice(least, 1, windows))
 
-    return let(_grams(words), keep)
+    return let(_grams(plain), keep)
 
 
 def kept_hashes(print_: Column) -> Column:
-    return F.array_distinct(F.transform(print_, lambda v: F.shiftright(v, _POSITION_BITS)))
+    return F.array_distinct(F.transform(print_, lambda v: F.shiftrightunsigned(v, _POSITION_BITS)))
 
 
 def fingerprint_text(print_: Column) -> Column:
     """The fingerprint as text: ``position:hash`` in hexadecimal, by position."""
-    mark = lambda v: F.concat(F.lower(F.hex(F.lit(_LAST_POSITION) - v.bitwiseAND(F.lit(_LAST_POSITION)))), F.lit(":"), F.lower(F.hex(F.shiftright(v, _POSITION_BITS))))
-    return F.array_join(F.transform(print_, mark), " ")
+    mark = lambda v: F.concat(F.hex(F.lit(_LAST_POSITION) - v.bitwiseAND(F.lit(_LAST_POSITION))), F.lit(":"), F.hex(F.shiftrightunsigned(v, _POSITION_BITS)))
+    return F.lower(F.array_join(F.transform(print_, mark), " "))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -83,8 +89,10 @@ def likeness(left: Column, right: Column) -> Column:
     return let(F.struct(kept_hashes(left).alias("a"), kept_hashes(right).alias("b")), share)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the document with the next smaller doc_id; after the last, the first.
+def with_next(docs: DataFrame) -> DataFrame:
+    """Add each text's fingerprint, and both of the next smaller doc_id; after the last, the first.
+
+    Returns doc_id, text, print, next_text and next_print.
 
     The id range is cut into parts that are put in order on their own.  Each
     part also gets the first row of the part below it, for its last row.
@@ -99,9 +107,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     above = [(head, heads[(i + 1) % len(heads)][0]) for i, (_, head) in enumerate(heads)]
     guests = docs.sparkSession.createDataFrame(above, "doc_id long, guest_of int")
     places = F.array_compact(F.array(F.struct(part.alias("part"), F.lit(False).alias("guest")), F.when(F.col("guest_of").isNotNull(), F.struct(F.col("guest_of").alias("part"), F.lit(True).alias("guest")))))
-    placed = docs.join(F.broadcast(guests), "doc_id", "left").select(*columns, "doc_id", F.explode(places).alias("place")).select("*", "place.part", "place.guest")
+    placed = docs.join(F.broadcast(guests), "doc_id", "left").select("text", "doc_id", F.explode(places).alias("place")).select("text", "doc_id", "place.part", "place.guest")
+    # Fingerprints are larger than their texts, so they are made where the rows are put in order.
+    placed = placed.repartition("part").withColumn("print", fingerprint(F.col("text")))
     order = Window.partitionBy("part").orderBy("guest", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
-    following = placed.select("doc_id", *columns, "guest", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
+    following = placed.select("doc_id", "text", "print", "guest", *(F.lead(c).over(order).alias(f"next_{c}") for c in ("text", "print")))
     return following.where(~F.col("guest")).drop("guest")
 
 
@@ -115,7 +125,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     near_edited and near_next; other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    printed = with_next(texts.withColumn("print", fingerprint(F.col("text"))), ["text", "print"])
+    printed = with_next(texts)
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     made = printed.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "print", F.coalesce("next_print", F.array().cast("array<long>")).alias("next_print"))

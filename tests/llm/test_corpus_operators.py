@@ -152,6 +152,19 @@ def test_fingerprints_and_edited_texts(odd, spark):
     assert same[0] == same[1]
 
 
+def test_edited_texts_stay_alike_when_short_or_without_spaces(spark):
+    texts = ["the quick brown fox jumps over the lazy dog", "pack my box with five dozen liquor jugs today", "".join(words(3, 60)), "".join(words(4, 60)), "雨" * 9 + "春眠不覺曉處處聞啼鳥夜來風雨聲花落知多少" * 2]
+    found = winnowing.fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(0.1 < r["near_edited"] < 1 for r in found), "half of each text is kept"
+    assert all(r["near_next"] < 0.1 for r in found)
+
+
+def test_white_space_does_not_change_a_fingerprint(spark):
+    plain = " ".join(words(5, 30))
+    rows = spark.createDataFrame([(plain,), ("\n " + plain.replace(" ", "\r\n", 9).replace(" ", "  ", 9) + "\t",)], "text string")
+    assert rows.select(winnowing.fingerprint(rows["text"]).alias("print")).distinct().count() == 1
+
+
 def test_mix_takes_what_the_targets_ask(spark):
     rows = [(i, "word " * (20 + i % 50), f"s{min(i % 9, 4)}", "", "") for i in range(3000)]
     found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA).drop("part"), shard_documents=200).collect()
