@@ -210,6 +210,22 @@ def test_license_lines_are_found_and_confirmed(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(i, 1, "mit") for i in range(0, 200, 5)]
 
 
+def test_whole_wrapped_and_embedded_notices_are_confirmed(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+           '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+           "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+           "the following conditions:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+           "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    prose = [" ".join(words(seed, 40)) for seed in range(4)]
+    notices = [(mit, "mit"), (gpl, "gpl"), (f"{prose[0]} Released under the MIT License. {prose[1]}", "mit"),
+               (f"{' '.join(words(9, 3000))} Licensed under the Apache License, Version 2.0. {prose[2]}", "apache")]
+    rows = [(i, " ".join(words(i, 30)) + "\n" + " ".join(words(-i - 1, 200))) for i in range(200)] + [(1000 + i, text) for i, (text, _) in enumerate(notices)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.find_licenses(docs, *licenses.train_classifier(docs)).where("confirmed").collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(1000 + i, family) for i, (_, family) in enumerate(notices)]
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     day = lambda d, h=0: datetime.datetime(2024, 1, d, h)
     tag = lambda value, *more: [("ETag", value), *more]
