@@ -74,7 +74,7 @@ def apportion(claims: DataFrame, group: list[Column], claim: str, seats: Column,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS, block_words: int = BLOCK_WORDS,
-                shard_documents: int = SHARD_DOCUMENTS, seed: int = SEED) -> DataFrame:
+                shard_documents: int = SHARD_DOCUMENTS, seed: int = SEED, keep: Sequence[str] = ()) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns doc_id, size, source_size, target (words wanted of the source) and
@@ -82,9 +82,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     takes all its documents again; of the last pass it takes the first
     documents of the seeded order, and cuts one of them.  Null texts have size
     0 and are never taken; null is a source of its own, last in name order.
-    Repeated rows each count.  Other columns are ignored.
+    Repeated rows each count.  The columns named in ``keep`` come back too;
+    others are ignored.
     """
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
+    sized = docs.select(*keep, F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
@@ -106,7 +107,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     passes = F.when(F.col("shard_size") > 0, F.floor(words / F.col("shard_size"))).otherwise(0)
     rest = words - passes * F.col("shard_size")
     last_pass = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    return placed.select("doc_id", "size", "source_size", "target", (passes * F.col("size") + last_pass).cast("long").alias("taken"))
+    return placed.select(*keep, "doc_id", "size", "source_size", "target", (passes * F.col("size") + last_pass).cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,10 +25,28 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).where(F.col("score") >= quality.KEEP_FROM).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row's own: a doc_id may be null or repeated.
+
+    ``docs`` is a stored table, so each reading of it gives the same numbers.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
-    first = jaccard.near_duplicate_classes(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each class of near duplicates: the one with the smallest doc_id.
+
+    Rows without a doc_id belong to classes like all others, and come last in
+    them.  Texts without words are alike only in repeated rows of one doc_id.
+    """
+    rows = _numbered(docs)
+    classes = jaccard.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    named = classes.join(rows.select("_row", "doc_id"), "_row")
+    wordless = F.col("n_shingles") == 0
+    same = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless & F.col("doc_id").isNull(), F.col("_row"))]
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = named.groupBy(*(c.alias(f"_same{i}") for i, c in enumerate(same))).agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document of which the mix takes a part is in when that is at least half.
     """
-    copies = mixing.mix_sources(docs).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), "doc_id")
+    rows = _numbered(docs)
+    # Rows that share a doc_id, or have none, are spread by their texts.
+    spread = rows.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    copies = mixing.mix_sources(spread, keep=["_row"]).where("size > 0").select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    taken = rows.join(copies.where("_copies > 0"), "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
