@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType
 
@@ -26,6 +26,9 @@ TOXIC_FROM = 0.25
 #: A toxic text with at least so many abusive words is of grade 2 or 3.
 MORE_ABUSE = (3, 7)
 
+#: Abusive terms occur in so many toxic texts at least, and in so many times more toxic texts than clean ones.
+LEAST_TEXTS, LEAST_RATIO = 4, 20
+
 _WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -33,21 +36,29 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def grade_labels(marked: DataFrame, most_terms: int = 1000) -> DataFrame:
+def _forms(word: Column) -> list[Column]:
+    """What a word counts as: itself, with a space behind, and its beginnings."""
+    return [F.concat(word, F.lit(" ")), *(F.when(F.length(word) >= n, F.substring(word, 1, n)) for n in FEATURES.beginnings)]
+
+
+def grade_labels(marked: DataFrame, most_terms: int = 10_000) -> DataFrame:
     """Turn toxic / clean marks into severity grades by the amount of abuse.
 
-    Abusive words are those that at least one toxic text in fifty shares
-    and that hardly ever occur in clean ones.  Clean texts are of grade 0;
+    Abusive terms are words and word beginnings that several toxic texts share
+    and that hardly ever occur in clean ones.  How many texts are toxic does
+    not matter, so terms of a language with few texts count too; inflected
+    forms add up in their beginning.  Clean texts are of grade 0;
     toxic ones of grade 1, 2 or 3, by how many such words they hold.
     ``marked`` has doc_id, text and toxic (0 or 1), and is a bounded sample.
     """
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), _WORDS)
     totals = marked.agg(F.count_if(F.col("toxic") == 1).alias("toxic_texts")).first()
-    uses = marked.select("toxic", F.explode(F.array_distinct(words)).alias("word")).where("word != ''").groupBy("word")
+    forms = F.array_compact(F.flatten(F.transform(F.array_distinct(F.filter(words, lambda w: w != "")), lambda w: F.array(*_forms(w)))))
+    uses = marked.select("toxic", F.explode(F.array_distinct(forms)).alias("term")).groupBy("term")
     uses = uses.agg(F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
-    typical = (F.col("in_toxic") >= max(2, 0.02 * totals["toxic_texts"])) & (F.col("in_toxic") >= 20 * F.col("in_clean"))
-    terms = [r["word"] for r in uses.where(typical).orderBy(F.desc("in_toxic"), "word").limit(most_terms).collect()]
-    abuse = F.size(F.filter(words, lambda w: w.isin(terms))) if terms else F.lit(0)
+    typical = (F.col("in_toxic") >= min(LEAST_TEXTS, max(2, 0.02 * totals["toxic_texts"]))) & (F.col("in_toxic") >= LEAST_RATIO * F.col("in_clean"))
+    terms = [r["term"] for r in uses.where(typical).orderBy(F.desc("in_toxic"), "term").limit(most_terms).collect()]
+    abuse = F.size(F.filter(words, lambda w: F.coalesce(*(F.when(form.isin(terms), True) for form in _forms(w)), F.lit(False)))) if terms else F.lit(0)
     grade = F.lit(1) + sum((F.col("_abuse") >= least).cast("int") for least in MORE_ABUSE)
     return marked.withColumn("_abuse", abuse).withColumn("grade", F.when(F.col("toxic") == 0, 0).otherwise(grade)).drop("_abuse")
 

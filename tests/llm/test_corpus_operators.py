@@ -165,6 +165,16 @@ def test_white_space_does_not_change_a_fingerprint(spark):
     assert rows.select(winnowing.fingerprint(rows["text"]).alias("print")).distinct().count() == 1
 
 
+def test_abuse_of_a_small_language_gets_higher_grades(spark):
+    # Invented words stand for abusive terms.
+    rows = [(i, " ".join([*words(i, 20), *["grolb"] * 8]), 1) for i in range(600)]
+    rows += [(1000 + i, " ".join([*words(1000 + i, 20), *(f"zwarkel{x}" for x in "abcdefgh"[i:] + "ijklmnopq"[: i + 1])]), 1) for i in range(6)]
+    rows += [(2000 + i, " ".join(words(2000 + i, 20)), 0) for i in range(600)]
+    grades = {r["doc_id"]: r["grade"] for r in toxicity.grade_labels(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).collect()}
+    assert {grades[1000 + i] for i in range(6)} == {3}
+    assert {grades[2000 + i] for i in range(600)} == {0}
+
+
 def test_mix_takes_what_the_targets_ask(spark):
     rows = [(i, "word " * (20 + i % 50), f"s{min(i % 9, 4)}", "", "") for i in range(3000)]
     found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA).drop("part"), shard_documents=200).collect()
