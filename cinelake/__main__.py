@@ -4,8 +4,12 @@
     python -m cinelake report NAME --deliveries DIR
     python -m cinelake genre-analysis --root LAKE_ROOT
     python -m cinelake investment-report --root LAKE_ROOT
+    python -m cinelake analyze-lake --root LAKE_ROOT
+    python -m cinelake refresh-lake --deliveries DIR --root LAKE_ROOT
 
-The last two read the master table of a built lake and write their tables into it.
+``genre-analysis`` and ``investment-report`` read the master table of a built
+lake and write their tables into it; ``analyze-lake`` does both from the tables
+as stored.  ``refresh-lake`` adds further deliveries to a lake.
 
 ``DIR`` holds ``movies_metadata`` and ``credits`` (Parquet folders or files
 named ``<table>.parquet``; with ``--csv``, CSV files named ``<table>.csv``).
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 import argparse
 
-from cinelake.plans import jobs, runs
+from cinelake.plans import jobs, runs, updates
 from cinelake.session import local_session
 from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
@@ -40,6 +44,11 @@ def main(argv=None) -> None:
     build.add_argument("--deliveries", required=True)
     build.add_argument("--root", required=True)
     build.add_argument("--csv", action="store_true")
+    refresh = sub.add_parser("refresh-lake", help="add further deliveries to an existing lake")
+    refresh.add_argument("--deliveries", required=True)
+    refresh.add_argument("--root", required=True)
+    refresh.add_argument("--csv", action="store_true")
+    sub.add_parser("analyze-lake", help="genre stage and report on a lake as stored").add_argument("--root", required=True)
     report = sub.add_parser("report", help="print one report over Parquet deliveries")
     report.add_argument("name")
     report.add_argument("--deliveries", required=True)
@@ -49,9 +58,12 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = local_session(args.cores)
-    if args.command == "build-lake":
+    if args.command in ("build-lake", "refresh-lake"):
         movies, credits = _deliveries(spark, args.deliveries, args.csv)
-        jobs.build_lake(spark, movies, credits, args.root).show(50, truncate=False)
+        load = jobs.build_lake if args.command == "build-lake" else updates.refresh_lake
+        load(spark, movies, credits, args.root).show(50, truncate=False)
+    elif args.command == "analyze-lake":
+        jobs.analyze_lake(spark, args.root).show(50, truncate=False)
     elif args.command in LAKE_JOBS:
         master = lake.scan_table(spark, args.root, "refined", "movies_master")
         LAKE_JOBS[args.command](spark, master, args.root).show(50, truncate=False)

@@ -129,3 +129,42 @@ def interpolated_quantiles(
         lo, hi = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
         cols.append((lo + frac * (hi - lo)).alias(name))
     return stats.select(*cols)
+
+
+def medians_so_far(df: DataFrame, keys: Sequence[str], period: str, value: str, bins: int = 64) -> DataFrame:
+    """Exact lower median of ``value`` over each group's rows of earlier periods.
+
+    One row per group and period of ``df`` that the group has earlier rows
+    for: ``keys``, ``period``, ``rows`` (how many) and ``median``.
+
+    A group's values are first cut into about ``bins`` ranges.  Counts per range
+    and period, which are few, say in which range each median lies and at
+    which rank; only the rows of that range are then ranked.  So a row is not
+    copied to every later period, and no group is sorted in one task.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, period, value).where(F.col(value).isNotNull())
+    edges = rows.groupBy(*keys).agg(F.percentile_approx(value, [i / bins for i in range(1, bins)], 1000).alias("_edges"))
+    below = F.size(F.filter("_edges", lambda edge: edge < F.col(value)))
+    # Another evaluation could cut other ranges, so the cut rows are stored once.
+    session.checkpoint_dir(df.sparkSession)
+    cut = rows.join(edges, keys).select(*keys, period, value, below.alias("_bin")).checkpoint()
+
+    # How many rows of a range come before each period: a running count holds until the range's next rows.
+    counts = cut.groupBy(*keys, "_bin", period).agg(F.count(F.lit(1)).alias("_rows"))
+    in_range = Window.partitionBy(*keys, "_bin").orderBy(period)
+    running = counts.select(*keys, "_bin", F.col(period).alias("_from"), F.sum("_rows").over(in_range).alias("_rows"), F.lead(period).over(in_range).alias("_to"))
+    periods = df.agg(F.collect_set(period).alias("_periods"))
+    later = F.filter("_periods", lambda p: (p > F.col("_from")) & (F.col("_to").isNull() | (p <= F.col("_to"))))
+    known = running.crossJoin(F.broadcast(periods)).select(*keys, "_bin", "_rows", F.explode(later).alias(period))
+
+    group = Window.partitionBy(*keys, period)
+    upto = F.sum("_rows").over(group.orderBy("_bin"))
+    ranked = known.select(*keys, period, "_bin", "_rows", upto.alias("_upto"), F.sum("_rows").over(group).alias("rows"))
+    rank = lower_median_rank(F.col("rows")) - (F.col("_upto") - F.col("_rows"))
+    wanted = ranked.select(*keys, F.col(period).alias("_asked"), "_bin", "rows", "_rows", rank.alias("_rank")).where("_rank BETWEEN 1 AND _rows")
+
+    near = cut.join(wanted.drop("_rows"), [*keys, "_bin"]).where(F.col(period) < F.col("_asked"))
+    asked = [*keys, "_asked", "rows", "_rank"]
+    found = ranked_values(near, asked, value).groupBy(*asked).agg(value_at_rank(value, F.col("_rank")).alias("median"))
+    return found.select(*keys, F.col("_asked").alias(period), "rows", "median")

@@ -369,13 +369,14 @@ def release_month_performance(master: DataFrame) -> DataFrame:
     return out.orderBy("release_month")
 
 
-def genre_pair_performance(master: DataFrame, min_films: int = 10) -> DataFrame:
-    """ROI per pair of genres that films combine, for pairs with at least ``min_films`` rows.
-
-    A genre that a film lists twice counts once, and ``genre_a`` sorts before
-    ``genre_b``.  Columns: both genres, numero_peliculas, roi_promedio,
-    roi_mediano and success_rate (3 places).  Ordered by median ROI
-    descending, then genres.
+def genre_pair_performance(master: DataFrame, min_films: int = 5) -> DataFrame:
+    """ROI per pair of genres that films combine, beside what each genre returns on its own.
+
+    A genre that a film lists twice counts once for its pairs, and ``genre_a``
+    sorts before ``genre_b``.  Only pairs with at least ``min_films`` rows are
+    kept.  ``roi_promedio_a`` and ``roi_promedio_b`` are the genres' own means
+    over all films (:func:`genre_performance_all`); ``beats_both`` says that
+    the pair's mean is above both.  Ordered by mean ROI descending, then genres.
     """
     keys = ["genre_a", "genre_b"]
     names = F.array_distinct(literals.genre_names(F.col("genres")))
@@ -383,10 +384,14 @@ def genre_pair_performance(master: DataFrame, min_films: int = 10) -> DataFrame:
     films = master.select("roi", F.explode(F.array(names)).alias("names"))
     rows = films.select("roi", "names", F.explode("names").alias("genre_a")).select("roi", "genre_a", F.explode("names").alias("genre_b")).where("genre_a < genre_b")
     stats = rows.groupBy(*keys).agg(
-        _rows().alias("numero_peliculas"), F.avg("roi").alias("roi_promedio"), F.count_if(F.col("roi") > 0).alias("_wins")
+        _rows().alias("numero_peliculas"), F.avg("roi").alias("roi_promedio"), F.stddev_samp("roi").alias("roi_stddev")
     ).where(F.col("numero_peliculas") >= min_films)
+    alone = genres.all_genres(master).groupBy("genre").agg(F.round(F.avg("roi"), 3).alias("own"))
+    for side in ("a", "b"):
+        stats = stats.join(alone.select(F.col("genre").alias(f"genre_{side}"), F.col("own").alias(f"roi_promedio_{side}")), f"genre_{side}")
     out = _with_median(rows, stats, keys, "roi_mediano", True).select(
         *keys, "numero_peliculas", ratio("roi_promedio").alias("roi_promedio"), ratio("roi_mediano").alias("roi_mediano"),
-        F.round(F.col("_wins") / F.col("numero_peliculas"), 3).alias("success_rate"),
+        ratio("roi_stddev").alias("roi_stddev"), "roi_promedio_a", "roi_promedio_b",
     )
-    return out.orderBy(F.desc("roi_mediano"), *keys)
+    beats = F.col("roi_promedio") > F.greatest("roi_promedio_a", "roi_promedio_b")
+    return out.withColumn("beats_both", beats).orderBy(F.desc("roi_promedio"), *keys)

@@ -16,8 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import audit, genres, insights, products, refine
+from cinelake.operators import audit, films, genres, insights, products, refine
+from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
+from cinelake.sources.schemas import CREDITS_SCHEMA, MOVIES_SCHEMA
 
 RAW_TABLES = ("movies_metadata", "credits")
 CURATED_TABLES = (
@@ -168,6 +170,32 @@ def investment_report(spark: SparkSession, master: DataFrame, root: str) -> Data
     return insights.executive_summary(*(curated[name] for name in REPORT_PRODUCTS))
 
 
+def refine_and_publish(spark: SparkSession, root: str, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
+    """Build every refined and curated table anew from the raw zone; counts as :func:`lake_counts`.
+
+    Crew text is read once, into ``refined/film_directors``.
+    """
+    movies, credits = raw_deliveries(spark, root)
+    lake.write_table(refine.extract_director(credits), root, "refined", "film_directors")
+    master = write_master(spark, movies, lake.scan_table(spark, root, "refined", "film_directors"), root, minimum)
+    publish_curated(spark, master, root)
+    return lake_counts(spark, root, minimum)
+
+
+def lake_counts(spark: SparkSession, root: str, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
+    """``(stage, name, rows)``: the cleaning funnel of the raw zone, then the rows of each table built from it."""
+    movies, credits = raw_deliveries(spark, root)
+    directors = lake.scan_table(spark, root, "refined", "film_directors")
+    funnel = audit.quality_funnel(movies, credits, minimum, directors).select(
+        F.lit("funnel").alias("stage"), F.col("step").alias("name"), "rows"
+    )
+    tables = _union(
+        [lake.table_rows(spark, root, "refined", "movies_master").select(F.lit("movies_master").alias("name"), "rows")]
+        + [lake.table_rows(spark, root, "curated", n).select(F.lit(n).alias("name"), "rows") for n in CURATED_TABLES]
+    ).select(F.lit("product").alias("stage"), "name", "rows")
+    return funnel.unionByName(tables)
+
+
 def build_lake(
     spark: SparkSession,
     movies: DataFrame,
@@ -180,23 +208,10 @@ def build_lake(
 
     Stage order is fixed and any failure propagates at once, so no later stage
     runs.  Funnel counts come from the raw zone this run wrote, product counts
-    from the tables this run wrote.  Crew text is read once, into
-    ``refined/film_directors``.
+    from the tables this run wrote.
     """
     ingest_raw(spark, movies, credits, root, at)
-    raw_movies, raw_credits = raw_deliveries(spark, root)
-    lake.write_table(refine.extract_director(raw_credits), root, "refined", "film_directors")
-    directors = lake.scan_table(spark, root, "refined", "film_directors")
-    master = write_master(spark, raw_movies, directors, root, minimum)
-    publish_curated(spark, master, root)
-    funnel = audit.quality_funnel(raw_movies, raw_credits, minimum, directors).select(
-        F.lit("funnel").alias("stage"), F.col("step").alias("name"), "rows"
-    )
-    tables = _union(
-        [lake.table_rows(spark, root, "refined", "movies_master").select(F.lit("movies_master").alias("name"), "rows")]
-        + [lake.table_rows(spark, root, "curated", n).select(F.lit(n).alias("name"), "rows") for n in CURATED_TABLES]
-    ).select(F.lit("product").alias("stage"), "name", "rows")
-    return funnel.unionByName(tables)
+    return refine_and_publish(spark, root, minimum)
 
 
 def quarantine_rejected(
@@ -205,3 +220,63 @@ def quarantine_rejected(
     """Write the raw movie rows the refine job drops, with their reason, and read them back."""
     lake.write_table(audit.rejected_movies(movies, credits, minimum), root, "refined", "rejected_movies")
     return lake.scan_table(spark, root, "refined", "rejected_movies")
+
+
+def write_register(
+    spark: SparkSession, movies: DataFrame, credits: DataFrame, root: str, minimum: float = refine.DEFAULT_MINIMUM
+) -> DataFrame:
+    """Write ``refined/film_register``, one record per film, and read it back."""
+    lake.write_table(films.film_register(movies, credits, minimum), root, "refined", "film_register")
+    return lake.scan_table(spark, root, "refined", "film_register")
+
+
+#: Columns without which a delivery cannot be refined.
+NEEDED_COLUMNS = {"movies_metadata": ("id", "budget", "revenue", "release_date"), "credits": ("id", "crew")}
+#: Columns that the lake adds itself.
+DERIVED_COLUMNS = ("director", "profit", "roi", "release_year")
+
+
+def refine_csv_delivery(
+    spark: SparkSession,
+    movies_path: str | list[str],
+    credits_path: str | list[str],
+    root: str,
+    at: _dt.datetime | None = None,
+    minimum: float = refine.DEFAULT_MINIMUM,
+) -> DataFrame:
+    """Load CSV deliveries of any column order into the raw zone, and refine them.
+
+    Columns are taken by their header names.  Those that the library does not
+    know pass through every zone as text, last in the master table; one named
+    like a column that the lake adds itself gets the prefix ``delivered_``.
+    If a needed column is missing, ValueError names it and no table is written.
+    """
+    known = {"movies_metadata": MOVIES_SCHEMA, "credits": CREDITS_SCHEMA}
+    paths = dict(zip(RAW_TABLES, (movies_path, credits_path)))
+    found = {name: delivered_csv.scan_csv(spark, paths[name], known[name], NEEDED_COLUMNS[name]) for name in RAW_TABLES}
+    for name, df in found.items():
+        found[name] = df.withColumnsRenamed({c: f"delivered_{c}" for c in (*DERIVED_COLUMNS, "ingestion_date")})
+    ingest_raw(spark, found["movies_metadata"], found["credits"], root, at)
+    movies, credits = raw_deliveries(spark, root)
+    master = refine.movies_master(movies, credits, minimum)
+    extra = [c for c in movies.columns if c not in MOVIES_SCHEMA.names]
+    lake.write_table(master.select(*(c for c in master.columns if c not in extra), *extra), root, "refined", "movies_master")
+    return lake.scan_table(spark, root, "refined", "movies_master")
+
+
+#: Curated products that the report tables are made from.
+REPORT_SOURCES = ("genre_performance", "genre_success_rate", "yearly_trends", "budget_range_analysis")
+
+
+def analyze_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Run the genre stage and the report on an existing lake; ``(product, rows)`` per written table.
+
+    Reads only the master table and the curated products as they are stored,
+    so a lake without its raw zone will do.  Other tables stay as they were.  A
+    missing table raises ValueError with its name, before anything is written.
+    """
+    master = lake.existing_table(spark, root, "refined", "movies_master")
+    curated = {name: lake.existing_table(spark, root, "curated", name) for name in REPORT_SOURCES}
+    genre_rows = run_genre_analysis(spark, master, root)
+    write_tables(report_tables(master, curated), root, "report")
+    return genre_rows.unionByName(_written_counts(spark, root, "report", REPORT_TABLES, "product"))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import session
-from cinelake.operators import audit, genres, insights, master_columns, products, refine
+from cinelake.operators import audit, backtest, cast, forecast, genres, insights, master_columns, outlook, products, refine
 from cinelake.plans import jobs
 from cinelake.sources import lake
 
@@ -317,6 +317,40 @@ def executive_summary(spark, source_dir):
     )
 
 
+# --- film register and what follows from it --------------------------------------------
+
+def film_register(spark, source_dir):
+    """One record per film, written to the refined zone of a fresh lake."""
+    return jobs.write_register(spark, *deliveries(spark, source_dir), session.scratch_root(spark, "register"))
+
+
+def cast_performance(spark, source_dir):
+    """Returns of the films of every actor with at least three."""
+    return cast.cast_performance(film_register(spark, source_dir), read_source(spark, source_dir, "credits"))
+
+
+def _written_projects(spark, source_dir):
+    root = session.scratch_root(spark, "projects")
+    lake.write_table(outlook.unreleased_projects(*deliveries(spark, source_dir)), root, "refined", "projects")
+    return lake.scan_table(spark, root, "refined", "projects")
+
+
+def project_outlook(spark, source_dir):
+    """Every unreleased project beside the past of its director, genre and budget band."""
+    return outlook.project_outlook(_written_projects(spark, source_dir), film_register(spark, source_dir))
+
+
+def success_forecast(spark, source_dir):
+    """Chance of a profit of every unreleased project, with later released films as a check."""
+    credits = read_source(spark, source_dir, "credits")
+    return forecast.success_forecast(film_register(spark, source_dir), _written_projects(spark, source_dir), credits)
+
+
+def strategy_backtest(spark, source_dir):
+    """The best genre and budget band so far against each year's market."""
+    return backtest.strategy_backtest(master_of(spark, source_dir))
+
+
 # --- audits ----------------------------------------------------------------------------
 
 def quality_funnel(spark, source_dir):
@@ -398,3 +432,10 @@ def build_lake(spark, source_dir):
 def rejected_movies(spark, source_dir):
     movies, credits = deliveries(spark, source_dir)
     return jobs.quarantine_rejected(spark, movies, credits, session.scratch_root(spark, "quarantine"))
+
+
+def analyze_lake(spark, source_dir):
+    """Genre stage and report on a lake that was built before, from its tables as stored."""
+    root = session.scratch_root(spark, "analysis")
+    jobs.build_lake(spark, *deliveries(spark, source_dir), root, FIXED_LOAD_TIME)
+    return jobs.analyze_lake(spark, root)

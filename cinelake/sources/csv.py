@@ -9,6 +9,8 @@ pass runs: every column is text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,19 +27,20 @@ CSV_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, needed: Sequence[str] | None = None) -> DataFrame:
     """Read delivered CSV file(s) at ``path`` by their header names, all as text.
 
     Columns may come in any order; those beyond ``schema`` are kept after the
-    declared ones.  A missing declared column raises ValueError.  All files of
-    one call must have the same header, else the read fails.
+    declared ones.  A missing column of ``needed``, by default of all declared
+    ones, raises ValueError.  All files of one call must have the same header,
+    else the read fails.
     """
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    missing = [name for name in schema.names if name not in header]
+    missing = [name for name in (schema.names if needed is None else needed) if name not in header]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     found = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(all_text(header)).csv(path)
-    return found.select(*schema.names, *(name for name in header if name not in schema.names))
+    return found.select(*(name for name in schema.names if name in header), *(name for name in header if name not in schema.names))
 
 
 def scan_movies_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,23 @@ def write_table(df: DataFrame, root: str, zone: str, name: str) -> str:
     return path
 
 
+def append_rows(df: DataFrame, root: str, zone: str, name: str) -> None:
+    """Add the rows of ``df`` to table ``root/zone/name``; its earlier files stay untouched."""
+    df.write.mode("append").option("compression", "snappy").parquet(zone_path(root, zone, name))
+
+
 def scan_table(spark: SparkSession, root: str, zone: str, name: str) -> DataFrame:
     return spark.read.parquet(zone_path(root, zone, name))
 
 
+def existing_table(spark: SparkSession, root: str, zone: str, name: str) -> DataFrame:
+    """A stored table; ValueError with its name if the lake has none."""
+    try:
+        return scan_table(spark, root, zone, name)
+    except AnalysisException as error:
+        raise ValueError(f"the lake at {root} has no table {zone}/{name}") from error
+
+
 def load_time(at: _dt.datetime | None = None) -> _dt.datetime:
     """The one timestamp of a load: ``at``, or the current time taken once."""
     return at if at is not None else _dt.datetime.now()
