@@ -82,10 +82,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     takes all its documents again; of the last pass it takes the first
     documents of the seeded order, and cuts one of them.  Null texts have size
     0 and are never taken; null is a source of its own, last in name order.
-    Repeated rows each count.  The columns named in ``keep`` come back too;
-    others are ignored.
+    Repeated rows each count.  A source that is to give less than one block
+    gives its target to the word.  The columns named in ``keep`` come back
+    too; others are ignored.
     """
-    sized = docs.select(*keep, F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
+    own = ("doc_id", "size", "source_size", "target", "taken")
+    kept = {f"_kept{i}": name for i, name in enumerate(keep) if name not in own}
+    sized = docs.select(*(F.col(name).alias(alias) for alias, name in kept.items()), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
@@ -93,21 +96,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     named = quotas.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "documents", "source_size", "target", "source_quota")
 
     # A large source is split into shards, so none of its windows grows with it.
-    own = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).join(named, "key")
+    named_rows = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).join(named, "key")
     place = F.xxhash64(F.lit(seed), "doc_id")
     # Dealt by source alone, as the join may leave them, a large source would lie in one task.
-    sharded = own.withColumn("shard", F.pmod(place, F.ceil(F.col("documents") / shard_documents))).repartition("key", "shard")
-    shards = sharded.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_quota").alias("source_quota"))
-    shards = apportion(shards, [F.col("key")], "shard_size", F.col("source_quota"), [F.col("shard")]).select("key", "shard", "shard_size", "quota")
+    sharded = named_rows.withColumn("shard", F.pmod(place, F.ceil(F.col("documents") / shard_documents))).repartition("key", "shard")
+    shards = sharded.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_quota").alias("source_quota"),
+                                                  F.try_divide(F.first("target"), F.first("source_size")).alias("part"), (F.first("target") < block_words).alias("small"))
+    shards = apportion(shards, [F.col("key")], "shard_size", F.col("source_quota"), [F.col("shard")]).select("key", "shard", "shard_size", "quota", "part", "small")
 
     order = Window.partitionBy("key", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     placed = sharded.withColumn("start", start).join(shards.hint("shuffle_hash"), ["key", "shard"])
-    words = F.least(F.col("quota") * block_words, most * F.col("shard_size"))
+    asked = F.when(F.col("small"), F.round(F.coalesce("part", F.lit(0)) * F.col("shard_size")).cast("long")).otherwise(F.col("quota") * block_words)
+    words = F.least(asked, most * F.col("shard_size"))
     passes = F.when(F.col("shard_size") > 0, F.floor(words / F.col("shard_size"))).otherwise(0)
     rest = words - passes * F.col("shard_size")
     last_pass = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    return placed.select(*keep, "doc_id", "size", "source_size", "target", (passes * F.col("size") + last_pass).cast("long").alias("taken"))
+    return placed.select(*(F.col(alias).alias(name) for alias, name in kept.items()), "doc_id", "size", "source_size", "target", (passes * F.col("size") + last_pass).cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     response, 304: revisit; others are ignored), headers (array of name and
     value) and payload.  Other columns are ignored.  Responses captured at the
     same moment as the revisit are not earlier; of several at one earlier
-    moment the highest record_id counts.
+    moment the highest record_id counts.  Repeated revisits each have a row of
+    their own; rows that agree in record_id, url, time and headers are one response,
+    with the payload that sorts last.  A null record_id matches like any other.
 
     Returns record_id, url, captured, response_id, validator, headers and
     payload.  ``validator`` is ``etag`` or ``last-modified`` when that agrees,
@@ -56,15 +58,16 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     and ``missing`` without an earlier response.  The last two have neither
     headers nor payload.  Records without url or time never match.
     """
-    known = captures.where(F.col("status").isin(200, 304))
+    identity = lambda seed: F.xxhash64(F.lit(seed), "record_id", "url", "captured", "headers")
+    known = captures.where(F.col("status").isin(200, 304)).withColumn("key", F.struct(identity(1).alias("a"), identity(2).alias("b")))
     full = F.col("status") == 200
     etag = F.regexp_replace(_header("etag"), r"^W/", "")
-    light = known.select("record_id", canonical_url(F.col("url")).alias("page"), F.unix_micros(F.col("captured").cast("timestamp")).alias("at"), full.alias("full"), etag.alias("etag"), _header("last-modified").alias("modified"))
+    light = known.select("record_id", "key", canonical_url(F.col("url")).alias("page"), F.unix_micros(F.col("captured").cast("timestamp")).alias("at"), full.alias("full"), etag.alias("etag"), _header("last-modified").alias("modified"))
     light = light.where("page IS NOT NULL AND at IS NOT NULL").withColumn("slice", F.floor(F.col("at") / (slice_seconds * 1_000_000)))
 
     # A page captured very often is ordered slice by slice; each slice also
     # hands its last response on to the later ones.
-    response = F.when(F.col("full"), F.struct("at", "record_id", "etag", "modified"))
+    response = F.when(F.col("full"), F.struct("at", "record_id", "key", "etag", "modified"))
     earlier = Window.partitionBy("page", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     slices = light.groupBy("page", "slice").agg(F.max(response).alias("last"))
     before = Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,11 +80,11 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         return F.when(both, F.when(F.col(own) == F.col(theirs), name).otherwise("changed"))
 
     verdict = F.when(F.col("r").isNull(), "missing").otherwise(F.coalesce(agrees("etag", "r.etag", "etag"), agrees("modified", "r.modified", "last-modified"), F.lit("none")))
-    matched = found.select("record_id", F.col("r.record_id").alias("response_id"), verdict.alias("validator"))
+    matched = found.select("key", F.col("r.record_id").alias("response_id"), F.col("r.key").alias("response"), verdict.alias("validator")).dropDuplicates(["key"])
 
-    revisits = known.where(~full).select("record_id", "url", "captured", F.col("headers").alias("fresh"))
-    usable = F.when(~F.col("validator").isin("missing", "changed"), F.col("response_id"))
-    named = revisits.join(matched, "record_id", "left").withColumn("validator", F.coalesce("validator", F.lit("missing"))).withColumn("source", usable)
-    stored = known.where(full).select(F.col("record_id").alias("source"), F.col("headers").alias("stored"), "payload")
+    revisits = known.where(~full).select("key", "record_id", "url", "captured", F.col("headers").alias("fresh"))
+    usable = F.when(~F.col("validator").isin("missing", "changed"), F.col("response"))
+    named = revisits.join(matched, "key", "left").withColumn("validator", F.coalesce("validator", F.lit("missing"))).withColumn("source", usable)
+    stored = known.where(full).groupBy(F.col("key").alias("source")).agg(F.first("headers").alias("stored"), F.max("payload").alias("payload"))
     headers = F.when(F.col("source").isNotNull(), _merged("stored", "fresh"))
     return named.join(stored, "source", "left").select("record_id", "url", "captured", "response_id", "validator", headers.alias("headers"), "payload")

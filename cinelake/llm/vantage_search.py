@@ -25,6 +25,8 @@ FACTOR = 5.0
 SHARD_ROWS, SMALL_SHARD_ROWS = 1 << 17, 1 << 12
 #: Vectors that a leaf holds.
 LEAF_ROWS = 512
+#: Vectors differ in length when one needs to be lifted by more than this part of the longest.
+UNEVEN = 0.1
 #: Room for rounding when sums of products in different order are compared.
 _SLACK = 1e-9
 
@@ -77,7 +79,14 @@ class VantageTree:
         return np.sqrt(np.maximum(2 * self.radius**2 - 2 * product, 0))
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int = TOP, factor: float = FACTOR) -> tuple[np.ndarray, ...]:
-        """The ``k`` nearest found of each query, but for vectors of its ``own`` id: query row, id, score."""
+        """The ``k`` nearest found of each query, but for vectors of its ``own`` id: query row, id, score.
+
+        The factor works only on vectors of about one length.  Others are
+        searched exactly: queries then lie off the data, and a stretched bound
+        would pass over true neighbours.
+        """
+        if self.lift.max() > UNEVEN * self.radius:
+            factor = 1.0
         lengths = np.sqrt((queries**2).sum(axis=1))
         best = np.full((len(queries), k), -np.inf)
         hits: list[tuple[np.ndarray, np.ndarray]] = []
@@ -150,7 +159,7 @@ def nearest_found(vectors: DataFrame, is_query: Column, k: int = TOP, factor: fl
     that are null, empty, all zero or hold null or non-finite components take
     no part, and only vectors of as many dimensions are compared.  Of rows that
     share an id, the vector that is smallest component by component counts.
-    With ``factor`` 1 the result is exact.
+    With ``factor`` 1, or vectors of uneven length, the result is exact.
 
     Each task holds one shard of at most about ``shard_rows`` vectors and lets
     the queries pass by.  Columns: query_id, rank (from 1; ties go to the
