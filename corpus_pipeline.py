@@ -6,7 +6,7 @@ it kept.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm import jaccard, mixing, packing, quality, toxicity
@@ -28,9 +28,15 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def _numbered(docs: DataFrame) -> DataFrame:
     """Add ``_row``, a number of each row's own: a doc_id may be null or repeated.
 
-    ``docs`` is a stored table, so each reading of it gives the same numbers.
+    In a stored table it follows from the row's file and place in it, so each
+    reading gives the same numbers, however the files are split among tasks.
     """
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    if not docs.inputFiles():
+        return docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # One row per file of the table, which the driver lists anyway.
+    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, (F.shiftleft(F.col("_number").cast("long"), 40) + F.col("_place")).alias("_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
