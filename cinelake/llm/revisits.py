@@ -58,7 +58,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     and ``missing`` without an earlier response.  The last two have neither
     headers nor payload.  Records without url or time never match.
     """
-    identity = lambda seed: F.xxhash64(F.lit(seed), "record_id", "url", "captured", "headers")
+    identity = lambda seed: F.xxhash64(F.lit(seed), "status", "record_id", "url", "captured", "headers")
     known = captures.where(F.col("status").isin(200, 304)).withColumn("key", F.struct(identity(1).alias("a"), identity(2).alias("b")))
     full = F.col("status") == 200
     etag = F.regexp_replace(_header("etag"), r"^W/", "")
@@ -85,6 +85,8 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     revisits = known.where(~full).select("key", "record_id", "url", "captured", F.col("headers").alias("fresh"))
     usable = F.when(~F.col("validator").isin("missing", "changed"), F.col("response"))
     named = revisits.join(matched, "key", "left").withColumn("validator", F.coalesce("validator", F.lit("missing"))).withColumn("source", usable)
-    stored = known.where(full).groupBy(F.col("key").alias("source")).agg(F.first("headers").alias("stored"), F.max("payload").alias("payload"))
+    # Revisits without a response look for themselves, find nothing, and so don't all meet in one task.
+    named = named.withColumn("sought", F.coalesce("source", "key"))
+    stored = known.where(full).groupBy(F.col("key").alias("sought")).agg(F.first("headers").alias("stored"), F.max("payload").alias("payload"))
     headers = F.when(F.col("source").isNotNull(), _merged("stored", "fresh"))
-    return named.join(stored, "source", "left").select("record_id", "url", "captured", "response_id", "validator", headers.alias("headers"), "payload")
+    return named.join(stored, "sought", "left").select("record_id", "url", "captured", "response_id", "validator", headers.alias("headers"), "payload")
