@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import audit, films, genres, insights, products, refine
+from cinelake.operators import audit, films, genres, insights, market, products, refine
 from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
 from cinelake.sources.schemas import CREDITS_SCHEMA, MOVIES_SCHEMA
@@ -170,15 +170,21 @@ def investment_report(spark: SparkSession, master: DataFrame, root: str) -> Data
     return insights.executive_summary(*(curated[name] for name in REPORT_PRODUCTS))
 
 
-def refine_and_publish(spark: SparkSession, root: str, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
-    """Build every refined and curated table anew from the raw zone; counts as :func:`lake_counts`.
+def write_refined_and_curated(
+    spark: SparkSession, movies: DataFrame, credits: DataFrame, root: str, minimum: float = refine.DEFAULT_MINIMUM
+) -> None:
+    """Build every refined and curated table anew from raw rows.
 
     Crew text is read once, into ``refined/film_directors``.
     """
-    movies, credits = raw_deliveries(spark, root)
     lake.write_table(refine.extract_director(credits), root, "refined", "film_directors")
     master = write_master(spark, movies, lake.scan_table(spark, root, "refined", "film_directors"), root, minimum)
     publish_curated(spark, master, root)
+
+
+def refine_and_publish(spark: SparkSession, root: str, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
+    """Build every refined and curated table anew from the raw zone; counts as :func:`lake_counts`."""
+    write_refined_and_curated(spark, *raw_deliveries(spark, root), root, minimum)
     return lake_counts(spark, root, minimum)
 
 
@@ -230,6 +236,14 @@ def write_register(
     return lake.scan_table(spark, root, "refined", "film_register")
 
 
+def constant_dollar_trends(spark: SparkSession, register: DataFrame, prices: DataFrame, root: str, base_year: int | None = None) -> DataFrame:
+    """Write ``refined/constant_dollar_films`` and from it ``curated/constant_dollar_trends``, and read the latter back."""
+    lake.write_table(market.in_constant_dollars(register, prices, base_year), root, "refined", "constant_dollar_films")
+    restated = lake.scan_table(spark, root, "refined", "constant_dollar_films")
+    lake.write_table(market.constant_dollar_trends(restated), root, "curated", "constant_dollar_trends")
+    return lake.scan_table(spark, root, "curated", "constant_dollar_trends").orderBy(*market.MARKET)
+
+
 #: Columns without which a delivery cannot be refined.
 NEEDED_COLUMNS = {"movies_metadata": ("id", "budget", "revenue", "release_date"), "credits": ("id", "crew")}
 #: Columns that the lake adds itself.

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import session
-from cinelake.operators import audit, backtest, cast, forecast, genres, insights, master_columns, outlook, products, refine
+from cinelake.operators import audit, backtest, cast, drivers, forecast, genres, insights, market, master_columns, outlook, products, refine
 from cinelake.plans import jobs
 from cinelake.sources import lake
 
@@ -351,6 +351,23 @@ def strategy_backtest(spark, source_dir):
     return backtest.strategy_backtest(master_of(spark, source_dir))
 
 
+def studio_benchmark(spark, source_dir):
+    """Every production company with at least three films against its markets."""
+    return market.studio_benchmark(film_register(spark, source_dir))
+
+
+def return_drivers(spark, source_dir):
+    """How much each director, genre, budget band, decade and language adds to a film's returns."""
+    return drivers.return_drivers(film_register(spark, source_dir))
+
+
+def constant_dollar_trends(spark, source_dir):
+    """Budgets and returns by decade and band, in dollars of the latest year with a price level."""
+    root = session.scratch_root(spark, "constant-dollars")
+    register = jobs.write_register(spark, *deliveries(spark, source_dir), root)
+    return jobs.constant_dollar_trends(spark, register, read_source(spark, source_dir, "price_index"), root)
+
+
 # --- audits ----------------------------------------------------------------------------
 
 def quality_funnel(spark, source_dir):

@@ -1,4 +1,4 @@
-"""Changes to a lake that exists: add a further delivery without reading the old ones anew."""
+"""Changes to a lake that exists: add a further delivery, or take a faulty one back out."""
 
 from __future__ import annotations
 
@@ -63,3 +63,27 @@ def refresh_lake(
         lake.append_rows(lake.scan_table(spark, staged, "refined", name), root, "refined", name)
     jobs.publish_curated(spark, lake.scan_table(spark, root, "refined", "movies_master"), root)
     return jobs.lake_counts(spark, root, minimum)
+
+
+def withdraw_load(spark: SparkSession, root: str, at: _dt.datetime, minimum: float = refine.DEFAULT_MINIMUM) -> DataFrame:
+    """Take the load of ingestion_date ``at`` out of the lake and bring every table in line; counts as ``build_lake``.
+
+    Rows of other loads stay as they are, also where they equal a removed one.
+    A time that no load has changes no table.
+
+    The rows that stay are first written to a folder of their own, and the raw
+    tables are replaced last.  So a run that stops before then can be repeated.
+    If it stops while it replaces a raw table, that table's rows are still whole
+    in that folder, under the session's checkpoint folder.
+    """
+    stored = {name: lake.existing_table(spark, root, "raw", name) for name in jobs.RAW_TABLES}
+    of_load = F.col("ingestion_date").eqNullSafe(F.lit(at))
+    hit = [name for name, df in stored.items() if not df.where(of_load).isEmpty()]
+    if not hit:
+        return jobs.lake_counts(spark, root, minimum)
+    staged = session.scratch_root(spark, "withdraw")
+    jobs.write_tables({name: df.where(~of_load) for name, df in stored.items()}, staged, "raw")
+    jobs.write_refined_and_curated(spark, *jobs.raw_deliveries(spark, staged), root, minimum)
+    for name in hit:
+        lake.write_table(lake.scan_table(spark, staged, "raw", name), root, "raw", name)
+    return jobs.lake_counts(spark, root, minimum)

@@ -101,6 +101,32 @@ paired AS (
 SELECT p.*, a.own AS roi_promedio_a, b.own AS roi_promedio_b, roi_promedio > greatest(a.own, b.own) AS beats_both
 FROM paired p JOIN alone a ON a.genre = genre_a JOIN alone b ON b.genre = genre_b ORDER BY roi_promedio DESC, genre_a, genre_b""")
 
+_ID = r"regexp_extract(rec, '''id'':\s*(-?[0-9]+)\s*[,}]', 1)"
+STUDIO_BENCHMARK = with_register(f"""
+, placed AS (SELECT *, {base.MARKET_BAND} AS budget_range, release_year // 10 AS ten, row_number() OVER () AS place FROM register),
+markets AS (SELECT ten, budget_range, quantile_disc(roi, 0.5) AS market FROM placed GROUP BY ALL),
+listed AS (
+  SELECT place, roi, roi - market AS excess, unnest({base._records('production_companies')}) AS rec
+  FROM placed JOIN markets USING (ten, budget_range)),
+made AS (
+  SELECT place, TRY_CAST(nullif({_ID}, '') AS BIGINT) AS company_id, min({base._decode(base._NAME)}) AS company, any_value(roi) AS roi, any_value(excess) AS excess
+  FROM listed GROUP BY 1, 2)
+SELECT company_id, min(nullif(company, '')) AS company, count(*)::BIGINT AS numero_peliculas, {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano,
+  {r('quantile_disc(excess, 0.5)', 3)} AS exceso_mediano, {r('count_if(excess > 0) / count(*)', 3)} AS beat_market_rate
+FROM made WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) >= 3 ORDER BY exceso_mediano DESC, company_id""")
+
+CONSTANT_DOLLAR_TRENDS = with_register(f"""
+, levels AS (SELECT year, level FROM price_index WHERE level > 0 AND isfinite(level)),
+restated AS (
+  SELECT release_year // 10 * 10 AS ten, roi, {base.MARKET_BAND} AS old_band, {r('budget * (SELECT arg_max(level, year) FROM levels) / level', 2)} AS real_budget,
+    {r('revenue * (SELECT arg_max(level, year) FROM levels) / level', 2)} AS real_revenue
+  FROM register JOIN levels ON year = release_year),
+moved AS (SELECT *, {base.MARKET_BAND} AS budget_range FROM (SELECT * RENAME (real_budget AS budget) FROM restated))
+SELECT ten || '-' || (ten + 9) AS decade, budget_range, count(*)::BIGINT AS numero_peliculas,
+  count_if(old_band <> budget_range)::BIGINT AS moved_films, {r('avg(budget)', 2)} AS presupuesto_promedio, {r('sum(real_revenue)', 2)} AS recaudacion_total,
+  {r('quantile_disc(roi, 0.5)', 3)} AS roi_mediano, {r('count_if(roi > 0) / count(*)', 3)} AS success_rate
+FROM moved GROUP BY 1, 2 ORDER BY 1, 2""")
+
 _REPORT_COUNTS = f"""
 SELECT 'genre_opportunities' AS product, least((SELECT count(*) FROM gp), 10)::BIGINT AS rows
 UNION ALL SELECT 'genre_roi_spread', count(DISTINCT genre)::BIGINT FROM ({base.ROI_OF_TOP})
@@ -118,8 +144,10 @@ QUERIES: dict[str, str] = {
     "project_outlook": PROJECT_OUTLOOK,
     "strategy_backtest": STRATEGY_BACKTEST,
     "genre_pair_performance": GENRE_PAIR_PERFORMANCE,
+    "studio_benchmark": STUDIO_BENCHMARK,
+    "constant_dollar_trends": CONSTANT_DOLLAR_TRENDS,
     "analyze_lake": base.with_products(_REPORT_COUNTS, "gp", "gsr", "yt", "bra", "gpa", "gda"),
 }
-#: A refreshed lake holds what one build of both deliveries would.
+#: A refreshed lake holds what one build of both deliveries would, and a lake without a withdrawn load what one build of the rest would.
 REFRESHED_LAKE = base.QUERIES["build_lake"]
 REFINED_CSV_DELIVERY = base.with_master("SELECT *, imdb_id AS delivery_code FROM master", genres=False)

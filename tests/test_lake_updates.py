@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.plans import jobs, updates
+from cinelake.plans import checks, jobs, updates
 from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
 from tests.fixtures import edge_tables
@@ -80,3 +80,46 @@ def test_missing_csv_column_stops_the_load(spark, scratch):
         jobs.refine_csv_delivery(spark, *paths, f"{scratch}/lake", FIRST)
     with pytest.raises(ValueError, match="raw/movies_metadata"):
         lake.existing_table(spark, f"{scratch}/lake", "raw", "movies_metadata")
+
+
+@pytest.mark.parametrize("load, left", [(FIRST, SECOND), (SECOND, FIRST)])
+def test_a_withdrawn_load_leaves_no_trace(spark, scratch, whole, load, left):
+    delivered = edge_tables(spark)
+    jobs.build_lake(spark, *delivered, scratch, FIRST)
+    updates.refresh_lake(spark, *delivered, scratch, SECOND)
+    assert (bag(updates.withdraw_load(spark, scratch, load)), tables(spark, scratch)) == whole
+    for name, df in zip(jobs.RAW_TABLES, delivered):
+        assert bag(lake.scan_table(spark, scratch, "raw", name)) == bag(lake.stamp_ingestion(df, left))
+
+
+def test_withdrawing_none_or_all(spark, scratch, whole):
+    jobs.build_lake(spark, *edge_tables(spark), scratch, FIRST)
+    assert (bag(updates.withdraw_load(spark, scratch, SECOND)), tables(spark, scratch)) == whole
+    assert {r["rows"] for r in updates.withdraw_load(spark, scratch, FIRST).collect()} == {0}
+    assert not any(tables(spark, scratch).values())
+
+
+def test_audit_finds_stale_tables(spark, scratch):
+    jobs.build_lake(spark, *edge_tables(spark), scratch, FIRST)
+    found = {r["product"]: r for r in checks.audit_lake(spark, scratch).collect()}
+    assert set(found) == {"movies_master", *jobs.CURATED_TABLES} and all(r.current for r in found.values())
+
+    trends = lake.scan_table(spark, scratch, "curated", "yearly_trends").collect()
+    lake.write_table(spark.createDataFrame(trends[1:] + trends[-1:] * 2, lake.scan_table(spark, scratch, "curated", "yearly_trends").schema), scratch, "curated", "yearly_trends")
+    lake.write_table(spark.range(3), scratch, "curated", "genre_decade_analysis")
+    rows = {r["product"]: tuple(r)[1:] for r in checks.audit_lake(spark, scratch).collect()}
+    n, decades = len(trends), found["genre_decade_analysis"].expected_rows
+    assert rows["yearly_trends"] == (n + 1, n, 1, 2, False)
+    assert rows["genre_decade_analysis"] == (3, decades, decades, 3, False)
+    assert sum(r[-1] for r in rows.values()) == 8
+
+
+def test_audit_of_an_unfinished_lake(spark, scratch):
+    delivered = edge_tables(spark)
+    with pytest.raises(ValueError, match="raw/movies_metadata"):
+        checks.audit_lake(spark, scratch)
+    jobs.ingest_raw(spark, *delivered, scratch, FIRST)
+    jobs.refine_master(spark, scratch)
+    rows = {r["product"]: r for r in checks.audit_lake(spark, scratch).collect()}
+    assert rows.pop("movies_master").current
+    assert all(r.stored_rows == r.surplus_rows == 0 and not r.current for r in rows.values())

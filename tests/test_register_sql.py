@@ -13,7 +13,7 @@ from tests.test_reference_sql import _bag
 def source(request):
     folder = data_dir(request.param)
     con = duckdb.connect()
-    for table in ("movies_metadata", "credits", "genre_catalog"):
+    for table in ("movies_metadata", "credits", "genre_catalog", "price_index"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return folder, con
 
