@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import session
-from cinelake.operators import audit, backtest, cast, drivers, forecast, genres, insights, market, master_columns, outlook, products, refine
+from cinelake.operators import audit, backtest, cast, drivers, forecast, genres, insights, market, master_columns, outlook, portfolio, products, refine
 from cinelake.plans import jobs
 from cinelake.sources import lake
 
@@ -340,6 +340,11 @@ def project_outlook(spark, source_dir):
     return outlook.project_outlook(_written_projects(spark, source_dir), film_register(spark, source_dir))
 
 
+def investment_portfolio(spark, source_dir):
+    """Unreleased projects, with those chosen that promise the most profit for 100 million dollars."""
+    return portfolio.investment_portfolio(project_outlook(spark, source_dir))
+
+
 def success_forecast(spark, source_dir):
     """Chance of a profit of every unreleased project, with later released films as a check."""
     credits = read_source(spark, source_dir, "credits")
