@@ -6,10 +6,14 @@
     python -m cinelake investment-report --root LAKE_ROOT
     python -m cinelake analyze-lake --root LAKE_ROOT
     python -m cinelake refresh-lake --deliveries DIR --root LAKE_ROOT
+    python -m cinelake audit-lake --root LAKE_ROOT
+    python -m cinelake withdraw-load --root LAKE_ROOT --at "2025-02-01 00:00:00"
 
 ``genre-analysis`` and ``investment-report`` read the master table of a built
 lake and write their tables into it; ``analyze-lake`` does both from the tables
 as stored.  ``refresh-lake`` adds further deliveries to a lake.
+``audit-lake`` finds stale tables; ``withdraw-load`` takes the load of one
+``ingestion_date`` back out.
 
 ``DIR`` holds ``movies_metadata`` and ``credits`` (Parquet folders or files
 named ``<table>.parquet``; with ``--csv``, CSV files named ``<table>.csv``).
@@ -18,8 +22,9 @@ named ``<table>.parquet``; with ``--csv``, CSV files named ``<table>.csv``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
-from cinelake.plans import jobs, runs, updates
+from cinelake.plans import checks, jobs, runs, updates
 from cinelake.session import local_session
 from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
@@ -49,6 +54,10 @@ def main(argv=None) -> None:
     refresh.add_argument("--root", required=True)
     refresh.add_argument("--csv", action="store_true")
     sub.add_parser("analyze-lake", help="genre stage and report on a lake as stored").add_argument("--root", required=True)
+    sub.add_parser("audit-lake", help="find tables that no longer follow from their sources").add_argument("--root", required=True)
+    withdraw = sub.add_parser("withdraw-load", help="take one load back out of a lake")
+    withdraw.add_argument("--root", required=True)
+    withdraw.add_argument("--at", required=True, type=dt.datetime.fromisoformat, help="the load's ingestion_date, in the session's time zone")
     report = sub.add_parser("report", help="print one report over Parquet deliveries")
     report.add_argument("name")
     report.add_argument("--deliveries", required=True)
@@ -64,6 +73,10 @@ def main(argv=None) -> None:
         load(spark, movies, credits, args.root).show(50, truncate=False)
     elif args.command == "analyze-lake":
         jobs.analyze_lake(spark, args.root).show(50, truncate=False)
+    elif args.command == "audit-lake":
+        checks.audit_lake(spark, args.root).show(50, truncate=False)
+    elif args.command == "withdraw-load":
+        updates.withdraw_load(spark, args.root, args.at).show(50, truncate=False)
     elif args.command in LAKE_JOBS:
         master = lake.scan_table(spark, args.root, "refined", "movies_master")
         LAKE_JOBS[args.command](spark, master, args.root).show(50, truncate=False)
