@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake import session
+
 
 def _smallest(links: DataFrame) -> DataFrame:
     """Per node, the smallest of itself and its neighbours."""
@@ -20,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     both sides, so paths shrink geometrically.  Rounds are cut by checkpoints,
     so a lost executor costs one round at most.  Returns (node, component).
     """
+    session.checkpoint_dir(links.sparkSession)
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     state = None
     while True:

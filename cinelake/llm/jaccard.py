@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake import session
 from cinelake.llm import components, hashing, workers
 
 SHINGLE_WORDS = 5
@@ -312,6 +313,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = rows.where("doc_id IS NOT NULL")
+    session.checkpoint_dir(docs.sparkSession)
     sets = _sized_sets(rows).checkpoint()
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
