@@ -1,8 +1,9 @@
-"""Stages of the corpus pipeline on rows whose doc_id is null or repeated.  All texts are made up."""
+"""Stages of the corpus pipeline: rows whose doc_id is null or repeated (all texts made up), and whole runs over the shared tables."""
 
 import collections
 
 import corpus_pipeline
+from tests.conftest import data_dir
 from tests.llm.test_corpus_operators import words
 
 SCHEMA = "doc_id long, text string, source string"
@@ -21,3 +22,31 @@ def test_mix_repeats_rows_not_pairs_of_rows(spark):
     found = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert 70 <= len(found) <= 90
     assert any(r["doc_id"] is None for r in found)
+
+
+def test_filters_drop_what_the_labels_reject(spark):
+    folder = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = {r["doc_id"]: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+
+    def kept(stage, rejected):
+        left = {r["doc_id"] for r in stage(spark, docs, folder).select("doc_id").collect()}
+        share = lambda ids: len(left & ids) / len(ids)
+        bad = {i for i, r in labels.items() if rejected(r)}
+        return share(bad), share(set(labels) - bad)
+
+    for stage, rejected in ((corpus_pipeline.drop_toxic, lambda r: r["toxic"] == 1), (corpus_pipeline.drop_junk, lambda r: r["quality"] == 0)):
+        bad, good = kept(stage, rejected)
+        assert bad <= 0.2 and good >= 0.95
+
+
+def test_the_last_stage_fills_sequences_without_gaps(spark):
+    folder = data_dir("sf0.001")
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    delivered = {r["doc_id"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
+    assert pieces and {r["doc_id"] for r in pieces} <= delivered
+    ends = collections.Counter()
+    for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+    assert max(ends.values()) <= 1024
