@@ -4,29 +4,38 @@ Blocks of ids are coded independently of each other, so many are coded in
 step: every numpy operation below handles one id of each block.
 
 Each block learns as it goes.  Its order-2 and order-1 contexts each predict
-the id that followed them last; order 0 keeps how often each range of ids
-comes.  The three are mixed by how often predictions of the same confidence
-have been right, and the mix drives a range coder.
+the id that followed them last; order 0 gives every id a share by how often
+its range of ids comes.  An id's probability is the weighted sum of the three.
+The weights are learned for each pair of confidences that the two contexts
+can have, and the sum drives a range coder.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
-MAGIC = b"TIDS1"
-BLOCK_IDS = 4096
+MAGIC = b"TIDS2"
+BLOCK_IDS = 2048
 #: Ids must be below this.
 MOST_IDS = 1 << 16
 
-_TOTAL_BITS = 24
-_TOTAL = 1 << _TOTAL_BITS
-_WINDOW = np.uint64((1 << 48) - 1)
-_SETTLED, _SMALL = np.uint64(1 << 32), np.uint64(1 << 30)
-_SHIFT, _TOP = np.uint64(16), np.uint64(32)
 _CONTEXT_BITS = 12
+#: Weights of the three orders sum to 2**16, order 0's shares to 2**14, so an id's probability has 30 bits.
+_WEIGHT_BITS, _SHARE_BITS = 16, 14
+_TOTAL_BITS = np.uint64(_WEIGHT_BITS + _SHARE_BITS)
+_LAST_VALUE = (1 << _WEIGHT_BITS + _SHARE_BITS) - 1
+#: Pairs of confidences (0 to 3 each), apart by whether the contexts predict different ids.
+_STATES = 32
+#: What a weight moves towards when its prediction is wrong, and what is added when it is right.
+_WRONG, _RIGHT = 32, 63_968
+#: What one id of a block adds to order 0's counts, which start as the segment's shares of 2**16.
+_SEEN = 32
+_WORD = np.uint64(32)
+_WORD_END = np.uint64((1 << 32) - 1)
 
 
 def _id_ranges() -> np.ndarray:
@@ -38,142 +47,154 @@ def _id_ranges() -> np.ndarray:
 
 
 _STARTS = _id_ranges()
-_RANGE_OF = np.repeat(np.arange(len(_STARTS) - 1), np.diff(_STARTS)).astype(np.int64)
-_INNER_BITS = np.log2(np.diff(_STARTS)).astype(np.uint64)
+_RANGES = len(_STARTS) - 1
+_RANGE_OF = np.repeat(np.arange(_RANGES), np.diff(_STARTS))
+_INNER_BITS = np.log2(np.diff(_STARTS)).astype(np.int64)
+
+
+def _first_weights() -> np.ndarray:
+    """Weights of order 2 and order 1 by state, before a block has learned any."""
+    trust = np.array([400, 16_000, 32_000, 50_000])
+    state = np.arange(_STATES)
+    second = trust[state >> 2 & 3]
+    first = np.where(state >= 16, (_RIGHT - second) * trust[state & 3] >> 16, 0)
+    return np.stack([second, np.maximum(first, _WRONG)])
 
 
 class _Model:
-    """What each block has learned so far."""
-
-    def __init__(self, blocks: int):
-        self.row = np.arange(blocks)
-        # Predicted id and confidence (0 to 3) per context; the contexts of all blocks lie end to end.
-        self.predicted = [np.zeros(blocks << _CONTEXT_BITS, np.int64) for _ in range(2)]
-        self.sure = [np.zeros(blocks << _CONTEXT_BITS, np.int64) for _ in range(2)]
-        self.right = [np.tile(np.array([400, 16000, 32000, 50000]), blocks) for _ in range(2)]
-        self.counts = np.ones((blocks, len(_STARTS) - 1), np.int64)
-        self.before = np.zeros((blocks, 2), np.int64)
-        self._base = self.row << _CONTEXT_BITS
+    """What each block has learned so far; arrays with two rows hold order 2, then order 1."""
+
+    def __init__(self, blocks: int, usual: np.ndarray):
+        self.blocks = blocks
+        # Predicted id and confidence of each context, as id * 4 + confidence.
+        self.contexts = np.zeros(2 * blocks << _CONTEXT_BITS, np.int64)
+        self.weights = np.tile(_first_weights(), blocks).ravel()
+        self.counts = np.tile(usual.astype(np.int64) + 1, (blocks, 1))
+        self.last = self.second = np.zeros(blocks, np.int64)
+        self._context_base = (np.arange(2 * blocks) << _CONTEXT_BITS).reshape(2, blocks)
+        self._state_base = (np.arange(2 * blocks) * _STATES).reshape(2, blocks)
+        self.at = np.empty((2, blocks), np.int64)
         self.settle()
 
     def settle(self) -> None:
-        """Turn the counts into cumulative shares of 2**16, none of them zero."""
+        """Turn the counts into order 0's cumulative shares, none of them empty."""
         sums = np.cumsum(self.counts, axis=1)
-        ranges = self.counts.shape[1]
-        self.shares = np.zeros((len(sums), ranges + 1), np.int64)
-        self.shares[:, 1:] = sums * (65536 - ranges) // sums[:, -1:] + np.arange(1, ranges + 1)
+        ends = sums * ((1 << _SHARE_BITS) - _RANGES) // sums[:, -1:] + np.arange(1, _RANGES + 1)
+        self.sizes = np.diff(ends, axis=1, prepend=0).ravel()
+        self.starts = ends.ravel() - self.sizes
+
+    def count(self, ids: np.ndarray) -> None:
+        """Add ids, one row for each step, to order 0's counts."""
+        at = _RANGE_OF[ids] + np.arange(self.blocks) * _RANGES
+        self.counts += _SEEN * np.bincount(at.ravel(), minlength=self.counts.size).reshape(self.counts.shape)
 
     def predict(self) -> None:
-        """Set the two predictions and their parts of the total."""
-        last, second = self.before[:, 0], self.before[:, 1]
-        self.at = [self._base + ((last * 40503 + second * 60493 >> 3) & 4095), self._base + ((last * 40503 >> 3) & 4095)]
-        self.guess = [p[a] for p, a in zip(self.predicted, self.at)]
-        self.state = [self.row * 4 + s[a] for s, a in zip(self.sure, self.at)]
-        self.second = self.right[0][self.state[0]] << 8
-        left = _TOTAL - self.second
-        self.first = np.where(self.guess[0] == self.guess[1], 0, left * self.right[1][self.state[1]] >> 16)
-        self.spread = left - self.first
+        """Set both contexts' predictions, their ends among the values of the total, and order 0's weight."""
+        mixed = self.last * 40_503
+        self.at[0] = mixed + self.second * 60_493
+        self.at[1] = mixed
+        self.at >>= 3
+        self.at &= (1 << _CONTEXT_BITS) - 1
+        self.at += self._context_base
+        self.held = self.contexts.take(self.at)
+        self.guess = self.held >> 2
+        sure = self.held & 3
+        self.apart = self.guess[0] != self.guess[1]
+        self.state = self._state_base + (sure[0] * 4 + sure[1] + self.apart * 16)
+        self.weight = self.weights.take(self.state)
+        self.second_end = self.weight[0] << _SHARE_BITS
+        self.first_end = self.second_end + (self.weight[1] << _SHARE_BITS)
+        self.rest = (1 << _WEIGHT_BITS) - self.weight[0] - self.weight[1]
+
+    def place_of_guess(self, by_second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of order 2's part where ``by_second``, else of order 1's."""
+        start = np.where(by_second, 0, self.second_end)
+        return start, np.where(by_second, self.second_end, self.first_end - self.second_end)
 
     def learn(self, ids: np.ndarray) -> None:
-        hits = [g == ids for g in self.guess]
-        for order, hit in enumerate(hits):
-            at, state = self.at[order], self.state[order]
-            sure = state & 3
-            rate = self.right[order]
-            moved = rate[state] + (np.where(hit, 64000, 200) - rate[state] >> 5)
-            # Order 1 is only asked when order 2 has missed.
-            rate[state] = moved if not order else np.where(hits[0], rate[state], moved)
-            self.predicted[order][at] = np.where(hit | (sure > 0), self.guess[order], ids)
-            self.sure[order][at] = np.where(hit, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
-        self.counts[self.row, _RANGE_OF[ids]] += 24
-        self.before[:, 1] = self.before[:, 0]
-        self.before[:, 0] = ids
-
-
-def _relearn_at(step: int) -> bool:
-    return step % 256 == 0 or step in (16, 32, 64, 128)
-
-
-def _open(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose top 16 bits are settled, or whose range is so small that it is cut to settle them."""
-    settled = (low ^ (low + width)) < _SETTLED
-    small = ~settled & (width < _SMALL)
-    if small.any():
-        width[small] = (~low[small] + np.uint64(1)) & (_SMALL - np.uint64(1))
-    return np.flatnonzero(settled | small)
+        hit = self.guess == ids
+        held = self.held
+        missed = np.where(held & 3, held - 1, ids << 2)
+        self.contexts[self.at] = np.where(hit, np.minimum(held + 1, held | 3), missed)
+        # Where both predict the same id, order 2 codes it.
+        hit[1] &= self.apart
+        self.weights[self.state] = self.weight + (hit * _RIGHT + _WRONG - self.weight >> 5)
+        self.second, self.last = self.last, ids
+
+
+def _usual_shares(ids: np.ndarray) -> np.ndarray:
+    """Share of each range of ids in a whole segment, of 2**16: where order 0 starts in every block."""
+    counts = np.bincount(_RANGE_OF[ids], minlength=_RANGES)
+    return (counts * (MOST_IDS - 1) // len(ids)).astype("<u2")
+
+
+def _periods(steps: int) -> Iterator[tuple[int, int]]:
+    """Stretches of steps after which order 0's shares are made anew: short at first."""
+    start, length = 0, 128
+    while start < steps:
+        yield start, min(start + length, steps)
+        start, length = start + length, min(2 * length, 1024)
 
 
 class _Writer:
     def __init__(self, blocks: int, steps: int):
-        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, _WINDOW)
-        self.words, self.used = np.zeros((blocks, 3 * steps + 8), np.uint16), np.zeros(blocks, np.int64)
-
-    def put(self, start: np.ndarray, size: np.ndarray, bits: np.ndarray | int, coded: np.ndarray) -> None:
-        """Narrow each coded block to ``size`` parts of 2**bits from ``start`` on."""
-        part = self.width >> np.uint64(bits) if np.isscalar(bits) else self.width >> bits
-        self.low = np.where(coded, self.low + part * start.astype(np.uint64), self.low)
-        self.width = np.where(coded, part * size.astype(np.uint64), self.width)
-        while len(full := _open(self.low, self.width)):
-            self.words[full, self.used[full]] = self.low[full] >> _TOP
-            self.used[full] += 1
-            self.low[full] = (self.low[full] << _SHIFT) & _WINDOW
-            self.width[full] <<= _SHIFT
+        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
+        # Each word has room for carries, which are passed on at the end; the first one only takes a carry that never comes.
+        self.words, self.used = np.zeros((blocks, steps + 3), np.uint64), np.ones(blocks, np.int64)
+
+    def _add(self, amount: np.ndarray) -> None:
+        self.low += amount
+        over = np.flatnonzero(self.low < amount)
+        self.words[over, self.used[over] - 1] += np.uint64(1)
+
+    def _emit(self, blocks: np.ndarray) -> None:
+        low = self.low[blocks]
+        self.words[blocks, self.used[blocks]] = low >> _WORD
+        self.used[blocks] += 1
+        self.low[blocks] = low << _WORD
+
+    def put(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Narrow each block to ``size`` values of the total from ``start`` on."""
+        part = self.width >> _TOTAL_BITS
+        self._add(part * start.view(np.uint64))
+        self.width = part * size.view(np.uint64)
+        small = np.flatnonzero(self.width <= _WORD_END)
+        self._emit(small)
+        self.width[small] <<= _WORD
 
     def end(self) -> list[bytes]:
-        for _ in range(3):
-            self.words[np.arange(len(self.low)), self.used] = self.low >> _TOP
-            self.used += 1
-            self.low = (self.low << _SHIFT) & _WINDOW
-        return [w[:n].astype("<u2").tobytes() for w, n in zip(self.words, self.used)]
+        # One more word is enough: the next multiple of 2**32 lies within the width.
+        self._add(np.full(len(self.low), _WORD_END))
+        self._emit(np.arange(len(self.low)))
+        for place in range(self.words.shape[1] - 1, 0, -1):
+            self.words[:, place - 1] += self.words[:, place] >> _WORD
+        return [(w[1:n] & _WORD_END).astype("<u4").tobytes() for w, n in zip(self.words, self.used)]
 
 
 class _Reader:
     def __init__(self, payloads: list[bytes]):
-        self.words = np.zeros((len(payloads), max(map(len, payloads)) // 2 + 4), np.uint64)
+        longest = max(map(len, payloads)) // 4 + 2
+        self.words = np.zeros((len(payloads), longest), np.uint64)
         for row, data in enumerate(payloads):
-            self.words[row, : len(data) // 2] = np.frombuffer(data, "<u2")
-        self.low, self.width = np.zeros(len(payloads), np.uint64), np.full(len(payloads), _WINDOW)
-        self.code = (self.words[:, 0] << _TOP) | (self.words[:, 1] << _SHIFT) | self.words[:, 2]
-        self.used = np.full(len(payloads), 3)
-
-    def look(self, bits: np.ndarray | int) -> np.ndarray:
-        part = self.width >> np.uint64(bits) if np.isscalar(bits) else self.width >> bits
-        return ((self.code - self.low) // part).astype(np.int64)
-
-    def take(self, start: np.ndarray, size: np.ndarray, bits: np.ndarray | int, coded: np.ndarray) -> None:
-        part = self.width >> np.uint64(bits) if np.isscalar(bits) else self.width >> bits
-        self.low = np.where(coded, self.low + part * start.astype(np.uint64), self.low)
-        self.width = np.where(coded, part * size.astype(np.uint64), self.width)
-        last = self.words.shape[1] - 1
-        while len(full := _open(self.low, self.width)):
-            self.code[full] = ((self.code[full] << _SHIFT) & _WINDOW) | self.words[full, np.minimum(self.used[full], last)]
-            self.used[full] += 1
-            self.low[full] = (self.low[full] << _SHIFT) & _WINDOW
-            self.width[full] <<= _SHIFT
-
-
-def _place(model: _Model, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and size of each id's part of the total, and whether order 0 codes it."""
-    by_second, by_first = ids == model.guess[0], ids == model.guess[1]
-    spread = ~(by_second | by_first)
-    at = _RANGE_OF[ids]
-    offset = model.second + model.first
-    low = offset + (model.shares[model.row, at] * model.spread >> 16)
-    high = offset + (model.shares[model.row, at + 1] * model.spread >> 16)
-    start = np.where(by_second, 0, np.where(by_first, model.second, low))
-    size = np.where(by_second, model.second, np.where(by_first, model.first, high - low))
-    return start, size, spread
-
-
-def _find_range(model: _Model, value: np.ndarray) -> np.ndarray:
-    """Range of ids whose part holds ``value``, by binary search in each block's shares."""
-    target = value - model.second - model.first
-    low, high = np.zeros(len(value), np.int64), np.full(len(value), model.counts.shape[1])
-    for _ in range(int(model.counts.shape[1]).bit_length()):
-        middle = low + high >> 1
-        under = (model.shares[model.row, middle] * model.spread >> 16) <= target
-        low, high = np.where(under & (low < high), middle, low), np.where(under, high, middle)
-    return low
+            self.words[row, : len(data) // 4] = np.frombuffer(data, "<u4", len(data) // 4)
+        self.width = np.full(len(payloads), ~np.uint64(0))
+        self.code = (self.words[:, 0] << _WORD) | self.words[:, 1]
+        self.used = np.full(len(payloads), 2)
+
+    def look(self) -> np.ndarray:
+        """The value of the total that each block holds next."""
+        self.part = self.width >> _TOTAL_BITS
+        return np.minimum((self.code // self.part).view(np.int64), _LAST_VALUE)
+
+    def take(self, start: np.ndarray, size: np.ndarray) -> None:
+        self.code -= self.part * start.view(np.uint64)
+        self.width = self.part * size.view(np.uint64)
+        small = np.flatnonzero(self.width <= _WORD_END)
+        used = self.used[small]
+        # Words past the end are zeros.
+        self.code[small] = (self.code[small] << _WORD) | self.words[small, np.minimum(used, self.words.shape[1] - 1)]
+        self.used[small] = used + 1
+        self.width[small] <<= _WORD
 
 
 def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
@@ -184,26 +205,32 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
     head = struct.pack("<5sIIQ", MAGIC, block, blocks, len(ids))
     if not blocks:
         return head
-    table = np.zeros((blocks, block), np.int64)
+    table = np.zeros((blocks, block), np.uint16)
     table.ravel()[: len(ids)] = ids
     steps = min(block, len(ids))
-    by_step = np.ascontiguousarray(table.T)
-    model, writer = _Model(blocks), _Writer(blocks, steps)
-    everywhere = np.ones(blocks, bool)
-    for step in range(steps):
-        if _relearn_at(step) and step:
-            model.settle()
-        own = by_step[step]
-        model.predict()
-        start, size, spread = _place(model, own)
-        writer.put(start, size, _TOTAL_BITS, everywhere)
-        at = _RANGE_OF[own]
-        writer.put(own - _STARTS[at], np.ones(blocks, np.int64), _INNER_BITS[at], spread & (_INNER_BITS[at] > 0))
-        model.learn(own)
+    usual = _usual_shares(ids)
+    model, writer = _Model(blocks, usual), _Writer(blocks, steps)
+    for first, end in _periods(steps):
+        by_step = table[:, first:end].T.astype(np.int64)
+        for own in by_step:
+            model.predict()
+            by_second = model.guess[0] == own
+            start, size = model.place_of_guess(by_second)
+            spread = np.flatnonzero(~(by_second | (model.guess[1] == own)))
+            rare = own[spread]
+            range_ = _RANGE_OF[rare]
+            at, rest = spread * _RANGES + range_, model.rest[spread]
+            each = model.sizes[at] * rest >> _INNER_BITS[range_]
+            start[spread] = model.first_end[spread] + model.starts[at] * rest + (rare - _STARTS[range_]) * each
+            size[spread] = each
+            writer.put(start, size)
+            model.learn(own)
+        model.count(by_step)
+        model.settle()
     payloads = writer.end()
     sums = [zlib.crc32(ids[i : i + block].astype("<u4").tobytes()) for i in range(0, len(ids), block)]
     index = b"".join(struct.pack("<II", len(p), s) for p, s in zip(payloads, sums))
-    return head + index + b"".join(payloads)
+    return head + usual.tobytes() + index + b"".join(payloads)
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -212,39 +239,41 @@ def decode(data: bytes) -> np.ndarray:
     if magic != MAGIC:
         raise ValueError("not a token-id segment")
     at = struct.calcsize("<5sIIQ")
-    index = [struct.unpack_from("<II", data, at + 8 * i) for i in range(blocks)]
     if not blocks:
         return np.zeros(0, np.uint32)
+    usual = np.frombuffer(data, "<u2", _RANGES, at)
+    at += usual.nbytes
+    index = [struct.unpack_from("<II", data, at + 8 * i) for i in range(blocks)]
     ends = at + 8 * blocks + np.cumsum([0, *(size for size, _ in index)])
-    model, reader = _Model(blocks), _Reader([data[a:b] for a, b in zip(ends, ends[1:])])
-    steps = min(block, count)
-    by_step = np.zeros((block, blocks), np.int64)
-    everywhere = np.ones(blocks, bool)
-    for step in range(steps):
-        if _relearn_at(step) and step:
-            model.settle()
-        model.predict()
-        value = reader.look(_TOTAL_BITS)
-        at = _find_range(model, value)
-        own = np.where(value < model.second, model.guess[0], np.where(value < model.second + model.first, model.guess[1], _STARTS[at]))
-        spread = value >= model.second + model.first
-        offset = model.second + model.first
-        low = offset + (model.shares[model.row, at] * model.spread >> 16)
-        high = offset + (model.shares[model.row, np.minimum(at + 1, model.counts.shape[1])] * model.spread >> 16)
-        by_second = value < model.second
-        start = np.where(by_second, 0, np.where(spread, low, model.second))
-        size = np.where(by_second, model.second, np.where(spread, high - low, model.first))
-        reader.take(start, size, _TOTAL_BITS, everywhere)
-        inner = spread & (_INNER_BITS[np.minimum(at, len(_INNER_BITS) - 1)] > 0)
-        bits = np.where(inner, _INNER_BITS[np.minimum(at, len(_INNER_BITS) - 1)], np.uint64(0))
-        rest = np.where(inner, reader.look(bits), 0)
-        reader.take(rest, np.ones(blocks, np.int64), bits, inner)
-        own = own + rest
-        if own.min() < 0 or own.max() >= MOST_IDS:
-            raise ValueError("a token-id block is damaged")
-        by_step[step] = own
-        model.learn(own)
-    ids = np.ascontiguousarray(by_step.T).ravel()[:count].astype(np.uint32)
+    model, reader = _Model(blocks, usual), _Reader([data[a:b] for a, b in zip(ends, ends[1:])])
+    table = np.zeros((blocks, block), np.uint16)
+    every_range = np.tile(np.arange(_RANGES, dtype=np.uint16), blocks)
+    for first, end in _periods(min(block, count)):
+        # The range of ids that holds each of order 0's shares, for all blocks end to end.
+        range_at = np.repeat(every_range, model.sizes)
+        by_step = np.empty((end - first, blocks), np.int64)
+        for own in by_step:
+            model.predict()
+            value = reader.look()
+            by_second = value < model.second_end
+            start, size = model.place_of_guess(by_second)
+            own[:] = np.where(by_second, model.guess[0], model.guess[1])
+            spread = np.flatnonzero(value >= model.first_end)
+            offset, rest = model.first_end[spread], model.rest[spread]
+            inside = value[spread] - offset
+            range_ = range_at[(spread << _SHARE_BITS) + inside // rest].astype(np.int64)
+            at, bits = spread * _RANGES + range_, _INNER_BITS[range_]
+            each, before = model.sizes[at] * rest >> bits, model.starts[at] * rest
+            inner = np.minimum((inside - before) // each, (1 << bits) - 1)
+            own[spread] = _STARTS[range_] + inner
+            start[spread] = offset + before + inner * each
+            size[spread] = each
+            reader.take(start, size)
+            model.learn(own)
+        table[:, first:end] = by_step.T
+        model.count(by_step)
+        model.settle()
+    ids = table.ravel()[:count].astype(np.uint32)
     for i, (_, checksum) in enumerate(index):
         if zlib.crc32(ids[i * block : (i + 1) * block].astype("<u4").tobytes()) != checksum:
             raise ValueError(f"block {i} of a token-id segment is damaged")

@@ -8,10 +8,12 @@ import datetime
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from cinelake.llm import (components, jaccard, licenses, mixing, packing, quality, range_coder, revisits, token_files, tokens,
                           toxicity, vector_search, winnowing)
@@ -62,6 +64,20 @@ def test_token_files_round_trip(spark, odd, scratch):
     found = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
     assert [r["doc_id"] for r in found] == [None, *range(len(ODD)), len(ODD) - 1]
     assert [r["start"] for r in found] == np.cumsum([0, *(r["n_tokens"] for r in found)])[:-1].tolist()
+    plain = Tokenizer.from_file(tokens.default_tokenizer_file())
+    for r in found[1:]:
+        ids = [*plain.encode(ODD[r["doc_id"]] or "", add_special_tokens=False).ids, token_files.END_ID]
+        assert (r["n_tokens"], r["ids_crc32"]) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
+def test_token_files_of_an_empty_table(spark, odd, scratch):
+    token_files.write_token_files(odd.limit(0), f"{scratch}/none")
+    assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_range_coder_takes_more_ids_than_a_segment():
+    encoded = range_coder.encode(np.tile(np.arange(50_000, dtype=np.uint32), 90))
+    assert (range_coder.decode(encoded).reshape(90, -1) == np.arange(50_000)).all()
 
 
 def test_packing_is_tight_and_gapless(odd):
