@@ -1,8 +1,11 @@
 """Find licence notices with a trained paragraph classifier.
 
-A multinomial logistic regression on hashed word n-grams names a paragraph's
-licence family or none.  A prediction counts only above a calibrated
-probability, and is confirmed by comparison with the family's templates.
+A multinomial logistic regression on hashed pairs of neighbouring words names
+a paragraph's licence family or none.  It looks at the pairs that licence
+templates hold, so every line of a corpus can teach it what no licence looks
+like: lines with the same pairs are one example that weighs as much as they
+all.  A prediction counts only above a calibrated probability, and is
+confirmed by comparison with the family's templates.
 """
 
 from __future__ import annotations
@@ -64,10 +67,8 @@ TEMPLATES = {
             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
 }
 FAMILIES = tuple(TEMPLATES)
-#: Slots of the hashed n-grams.
+#: Slots of the hashed pairs.
 FEATURES = 1 << 14
-#: Paragraphs of the corpus that teach what no licence looks like, about.
-OTHER_PARAGRAPHS = 4_000
 #: Part of the paragraphs without a licence that may still get one before confirmation.
 FALSE_ALARMS = 0.0005
 #: A confirmed paragraph holds at least this part of one template's n-grams, or has this part of its own in one.
@@ -80,8 +81,12 @@ WRAPPED_WORDS = 12
 LEAST_SHARED = 7
 #: Chance of its family that a confirmed notice has at least.
 LEAST_FAMILY = 0.5
-#: Lines of the corpus in which each template is shown.
+#: A line resembles a template only with so many of the templates' pairs.
+LEAST_PAIRS = 3
+#: Each template is shown amid so many of the corpus' most frequent sets of pairs.
 SURROUNDINGS = 30
+#: Steps between 0 and 1 in which chances of a licence are counted.
+CHANCE_STEPS = 10_000
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -99,14 +104,23 @@ def _pieces(words: str, size: int = PIECE_WORDS, overlap: int = OVERLAP_WORDS) -
     return F.explode(F.transform(starts, lambda start: F.slice(words, start + 1, F.lit(size))))
 
 
+def _pairs(own: Column) -> Column:
+    return F.transform(F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0))), lambda w, i: F.concat(F.get(own, i), F.lit(" "), w))
+
+
 def _terms(words: str) -> Column:
     """Words and pairs of neighbours."""
-    pairs = lambda own: F.transform(F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0))), lambda w, i: F.concat(F.get(own, i), F.lit(" "), w))
-    return let(F.col(words), lambda own: F.concat(own, pairs(own)))
+    return let(F.col(words), lambda own: F.concat(own, _pairs(own)))
+
+
+def _template_pairs(words: str) -> Column:
+    """The pairs of neighbours that some template holds, once each and in order."""
+    known = sorted({term for lines in TEMPLATES.values() for line in lines for term in _terms_of(line) if " " in term})
+    return F.array_sort(F.array_distinct(F.filter(let(F.col(words), _pairs), lambda pair: pair.isin(known))))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(rows.withColumn("terms", _terms("words")))
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="pairs", outputCol="features").transform(rows)
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -114,7 +128,7 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, line string").withColumn("words", _words(F.col("line")))
 
 
-def _closest(terms: str, family: str | None = None) -> Column:
+def _closest(terms: str | Column, family: str | None = None) -> Column:
     """How far ``terms`` and one template (of the given family) agree at best, 0 to 1.
 
     That is the part of the template that is in ``terms``, as in a notice
@@ -140,14 +154,27 @@ def _terms_of(line: str) -> list[str]:
     return sorted({*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))})
 
 
-def train_classifier(docs: DataFrame, other_paragraphs: int = OTHER_PARAGRAPHS) -> tuple[LogisticRegressionModel, float]:
-    """Learn the families from their templates, and none from lines of ``docs``.
+def _ordinary_lines(docs: DataFrame) -> DataFrame:
+    """Every set of template pairs that lines of ``docs`` have, and how many do: pairs, lines.
+
+    Long lines count piece by piece.  Those that resemble or hold a template are left out.
+    """
+    pieces = paragraphs(docs).select(_pieces("words").alias("words"))
+    resembles = lambda pairs: F.when(F.size(pairs) >= LEAST_PAIRS, _closest(_terms("words"))).otherwise(0.0) >= 0.4
+    ordinary = let(_template_pairs("words"), lambda pairs: F.when(~resembles(pairs), pairs))
+    # Counting the pairs leaves null ones out; a filter on them would compute them twice.
+    return pieces.select(ordinary.alias("pairs")).groupBy("pairs").agg(F.count("pairs").alias("lines")).where("lines > 0")
+
+
+def train_classifier(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """Learn the families from their templates, and none from all lines of ``docs``.
 
     Each template is also shown with any one word missing, wrapped into short
-    lines, and amid lines of ``docs``.  Lines that resemble or hold a template
-    are no example of none.  About ``other_paragraphs`` / 4 documents, and at
-    most 20 * ``other_paragraphs`` pieces of their lines, serve as examples.
-    Returns the model and the least probability that a licence must have.
+    lines, and amid the pairs that lines of ``docs`` have most often.  Lines
+    that resemble or hold a template are no example of none; all others
+    together weigh as much as the templates.  Returns the model and the least
+    probability that a licence must have: all but ``FALSE_ALARMS`` of the
+    lines without a licence stay below it.
     """
     whole = _templates(docs.sparkSession)
     left_out = F.explode(F.sequence(F.lit(-1), F.size("words") - 1))
@@ -156,22 +183,19 @@ def train_classifier(docs: DataFrame, other_paragraphs: int = OTHER_PARAGRAPHS)
     wrapped = whole.where(F.size("words") > 2 * WRAPPED_WORDS).withColumn("words", _pieces("words", WRAPPED_WORDS, WRAPPED_WORDS // 2))
 
     session.checkpoint_dir(docs.sparkSession)
-    share = min(1.0, other_paragraphs / 4 / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit("other"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    lines = paragraphs(chosen).withColumn("terms", _terms("words")).where(_closest("terms") < 0.4)
-    others = lines.select("doc_id", _pieces("words").alias("words")).select("words", F.lit(0.0).alias("label"), F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("part")).limit(20 * other_paragraphs).checkpoint()
-
-    around = others.where("part = 0").orderBy(F.xxhash64("words")).limit(SURROUNDINGS).select(F.col("words").alias("around"))
-    half = F.floor(F.size("around") / 2).cast("int")
-    amid = F.concat(F.slice("around", F.lit(1), half), "words", F.slice("around", half + 1, F.size("around")))
-    surrounded = whole.crossJoin(around).withColumn("words", amid)
-    known = shown.select("family", "words").unionByName(wrapped.select("family", "words")).unionByName(surrounded.select("family", "words"))
-    known = known.where(F.size("words") > 1).select("words", number.cast("double").alias("label"))
-
-    learner = LogisticRegression(family="multinomial", maxIter=25, regParam=0.0005, standardization=False)
-    model = learner.fit(_hashed(known.unionByName(others.where("part = 0").drop("part"))))
-    alarms = model.transform(_hashed(others.where("part = 1"))).select((1 - F.get(vector_to_array("probability"), F.lit(0))).alias("p"))
-    bound = alarms.agg(F.percentile_approx("p", 1 - FALSE_ALARMS, 10_000)).first()[0]
+    others = _ordinary_lines(docs).checkpoint()
+    around = others.where(F.size("pairs") > 0).orderBy(F.desc("lines"), "pairs").limit(SURROUNDINGS).select(F.col("pairs").alias("around"))
+    paired = shown.unionByName(wrapped, allowMissingColumns=True).where(F.size("words") > 1).select("family", _template_pairs("words").alias("pairs"))
+    surrounded = whole.select("family", _template_pairs("words").alias("pairs")).crossJoin(around).select("family", F.array_union("pairs", "around").alias("pairs"))
+    known = paired.unionByName(surrounded).select("pairs", number.cast("double").alias("label"), F.lit(1.0).alias("weight")).checkpoint()
+
+    each = known.count() / max(others.agg(F.sum("lines")).first()[0] or 0, 1)
+    none = others.select("pairs", F.lit(0.0).alias("label"), (F.col("lines") * each).alias("weight"))
+    learner = LogisticRegression(family="multinomial", maxIter=25, regParam=0.0005, standardization=False, weightCol="weight")
+    model = learner.fit(_hashed(known.unionByName(none)))
+    chance = 1 - F.get(vector_to_array("probability"), F.lit(0))
+    alarms = model.transform(_hashed(others)).groupBy((F.ceil(chance * CHANCE_STEPS) / CHANCE_STEPS).alias("chance")).agg(F.sum("lines").alias("lines"))
+    bound = alarms.agg(F.percentile("chance", 1 - FALSE_ALARMS, F.col("lines"))).first()[0]
     return model, max(0.5, bound or 0.0)
 
 
@@ -185,10 +209,10 @@ def find_licenses(docs: DataFrame, model: LogisticRegressionModel, least: float)
     """
     chances = vector_to_array("probability")
     pieces = paragraphs(docs).withColumn("line", F.monotonically_increasing_id()).select("doc_id", "paragraph", "line", _pieces("words").alias("words"))
-    scored = model.transform(_hashed(pieces)).select("doc_id", "paragraph", "line", "terms", chances.alias("chances"))
+    scored = model.transform(_hashed(pieces.withColumn("pairs", _template_pairs("words")))).select("doc_id", "paragraph", "line", "words", chances.alias("chances"))
     any_license = 1 - F.get("chances", F.lit(0))
     found = scored.where(any_license >= least).groupBy("line", "doc_id", "paragraph")
-    found = found.agg(F.max_by("chances", any_license).alias("chances"), F.flatten(F.collect_list("terms")).alias("terms"))
+    found = found.agg(F.max_by("chances", any_license).alias("chances"), F.flatten(F.collect_list(_terms("words"))).alias("terms"))
     families = F.slice("chances", 2, len(FAMILIES))
     best = F.array_position(families, F.array_max(families)).cast("int")
     named = found.withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES)), best)).withColumn("probability", F.array_max(families))

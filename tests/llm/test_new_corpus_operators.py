@@ -141,6 +141,14 @@ def test_ordinary_lines_are_no_licences(spark):
     assert licenses.find_licenses(docs.limit(0), *model).count() == 0
 
 
+def test_every_line_teaches_what_is_no_licence(spark):
+    lines = [" ".join(words(i, 12)) for i in range(3000)] + ["Read this in the terms of use"] * 40 + ["Released under the MIT License."] * 7
+    docs = spark.createDataFrame([(i // 2, "\n".join(lines[i : i + 2])) for i in range(0, len(lines), 2)], "doc_id long, text string")
+    counted = {tuple(r.pairs): r.lines for r in licenses._ordinary_lines(docs).collect()}
+    assert sum(counted.values()) == 3040
+    assert counted["in the", "of use", "terms of", "the terms"] == 40
+
+
 def test_next_documents_across_parts(spark, monkeypatch):
     monkeypatch.setattr(winnowing, "ORDERED_TOGETHER", 7)
     ids = random.Random(3).sample(range(10_000), 400)
