@@ -12,10 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.sources.schemas import CREDITS_SCHEMA, MOVIES_SCHEMA, all_text
 
+#: Bytes of text that one written file holds, about: a reading task gets whole files.
+FILE_BYTES = 64 << 20
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -53,10 +57,16 @@ def scan_credits_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return scan_csv(spark, path, CREDITS_SCHEMA)
 
 
-def write_delivery_csv(df: DataFrame, path: str, files: int | None = None) -> str:
+def write_delivery_csv(df: DataFrame, path: str, files: int = 1, file_bytes: int = FILE_BYTES) -> str:
     """Write rows as delivery-style CSV: header, doubled quotes, nulls as empty
-    unquoted fields, values kept with their edge spaces."""
-    out = df.repartition(files) if files else df
+    unquoted fields, values kept with their edge spaces.
+
+    There are at least ``files`` files, and as many more as keep each at about
+    ``file_bytes``, so that no task has to read a large one.
+    """
+    row_bytes = sum((F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)).cast("long") + 1 for name in df.columns), F.lit(0))
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    out = df.repartition(max(files, -(-size // file_bytes)))
     (
         out.write.mode("overwrite")
         .option("header", "true")

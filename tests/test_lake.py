@@ -1,6 +1,7 @@
 """Zone tables, raw ingest, publishing and whole-lake builds."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -71,6 +72,14 @@ def test_empty_master_publishes_empty_tables(spark, scratch):
     assert set(counts.values()) == {0} and len(counts) == 9
 
 
+def test_large_csv_deliveries_are_many_files(spark, scratch):
+    people = spark.range(2000).selectExpr("string(id) AS id", "repeat('[\"a\", ', 20) AS cast", "if(id % 2 = 0, NULL, 'x\ny') AS crew")
+    path = delivered_csv.write_delivery_csv(people, f"{scratch}/credits", files=2, file_bytes=20_000)
+    sizes = [os.path.getsize(f"{path}/{name}") for name in os.listdir(path) if name.endswith(".csv")]
+    assert len(sizes) >= 10 and max(sizes) < 40_000
+    assert sorted(delivered_csv.scan_credits_csv(spark, path).collect(), key=str) == sorted(people.collect(), key=str)
+
+
 def test_csv_round_trip(spark, scratch):
     movies, credits = edge_tables(spark)
     path = delivered_csv.write_delivery_csv(movies, f"{scratch}/movies", files=3)
