@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.operators import refine
 from cinelake.plans import checks, jobs, updates
 from cinelake.sources import csv as delivered_csv
 from cinelake.sources import lake
@@ -73,6 +74,13 @@ def test_csv_columns_go_by_name(spark, scratch):
     assert "delivered_director" in raw.columns
 
 
+def test_a_csv_delivery_of_many_small_files_is_refined_whole(spark, scratch):
+    delivered = edge_tables(spark)
+    paths = [delivered_csv.write_delivery_csv(df.select(*reversed(df.columns)), f"{scratch}/{i}", files=3, file_bytes=200) for i, df in enumerate(delivered)]
+    assert all(len(spark.read.text(path).inputFiles()) > 3 for path in paths)
+    assert bag(jobs.refine_csv_delivery(spark, *paths, f"{scratch}/lake", FIRST)) == bag(refine.movies_master(*delivered))
+
+
 def test_missing_csv_column_stops_the_load(spark, scratch):
     movies, people = edge_tables(spark)
     paths = [delivered_csv.write_delivery_csv(df, f"{scratch}/{n}") for n, df in (("m", movies), ("c", people.drop("crew")))]
