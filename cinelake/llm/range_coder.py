@@ -20,6 +20,8 @@ import numpy as np
 
 MAGIC = b"TIDS2"
 BLOCK_IDS = 2048
+#: Blocks that are coded in step: each needs about 60 kB meanwhile.
+BLOCKS_TOGETHER = 1024
 #: Ids must be below this.
 MOST_IDS = 1 << 16
 
@@ -67,7 +69,7 @@ class _Model:
     def __init__(self, blocks: int, usual: np.ndarray):
         self.blocks = blocks
         # Predicted id and confidence of each context, as id * 4 + confidence.
-        self.contexts = np.zeros(2 * blocks << _CONTEXT_BITS, np.int64)
+        self.contexts = np.zeros(2 * blocks << _CONTEXT_BITS, np.int32)
         self.weights = np.tile(_first_weights(), blocks).ravel()
         self.counts = np.tile(usual.astype(np.int64) + 1, (blocks, 1))
         self.last = self.second = np.zeros(blocks, np.int64)
@@ -205,10 +207,19 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
     head = struct.pack("<5sIIQ", MAGIC, block, blocks, len(ids))
     if not blocks:
         return head
+    usual, payloads = _usual_shares(ids), []
+    for first in range(0, len(ids), BLOCKS_TOGETHER * block):
+        payloads += _encode_blocks(ids[first : first + BLOCKS_TOGETHER * block], block, min(block, len(ids)), usual)
+    sums = [zlib.crc32(ids[i : i + block].astype("<u4").tobytes()) for i in range(0, len(ids), block)]
+    index = b"".join(struct.pack("<II", len(p), s) for p, s in zip(payloads, sums))
+    return head + usual.tobytes() + index + b"".join(payloads)
+
+
+def _encode_blocks(ids: np.ndarray, block: int, steps: int, usual: np.ndarray) -> list[bytes]:
+    """Code some blocks in step; the last one may be short."""
+    blocks = -(-len(ids) // block)
     table = np.zeros((blocks, block), np.uint16)
     table.ravel()[: len(ids)] = ids
-    steps = min(block, len(ids))
-    usual = _usual_shares(ids)
     model, writer = _Model(blocks, usual), _Writer(blocks, steps)
     for first, end in _periods(steps):
         by_step = table[:, first:end].T.astype(np.int64)
@@ -227,10 +238,7 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
             model.learn(own)
         model.count(by_step)
         model.settle()
-    payloads = writer.end()
-    sums = [zlib.crc32(ids[i : i + block].astype("<u4").tobytes()) for i in range(0, len(ids), block)]
-    index = b"".join(struct.pack("<II", len(p), s) for p, s in zip(payloads, sums))
-    return head + usual.tobytes() + index + b"".join(payloads)
+    return writer.end()
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -245,10 +253,23 @@ def decode(data: bytes) -> np.ndarray:
     at += usual.nbytes
     index = [struct.unpack_from("<II", data, at + 8 * i) for i in range(blocks)]
     ends = at + 8 * blocks + np.cumsum([0, *(size for size, _ in index)])
-    model, reader = _Model(blocks, usual), _Reader([data[a:b] for a, b in zip(ends, ends[1:])])
+    payloads = [data[a:b] for a, b in zip(ends, ends[1:])]
     table = np.zeros((blocks, block), np.uint16)
+    for first in range(0, blocks, BLOCKS_TOGETHER):
+        _decode_blocks(payloads[first : first + BLOCKS_TOGETHER], table[first : first + BLOCKS_TOGETHER], min(block, count), usual)
+    ids = table.ravel()[:count].astype(np.uint32)
+    for i, (_, checksum) in enumerate(index):
+        if zlib.crc32(ids[i * block : (i + 1) * block].astype("<u4").tobytes()) != checksum:
+            raise ValueError(f"block {i} of a token-id segment is damaged")
+    return ids
+
+
+def _decode_blocks(payloads: list[bytes], table: np.ndarray, steps: int, usual: np.ndarray) -> None:
+    """Read some blocks in step into the rows of ``table``."""
+    blocks = len(payloads)
+    model, reader = _Model(blocks, usual), _Reader(payloads)
     every_range = np.tile(np.arange(_RANGES, dtype=np.uint16), blocks)
-    for first, end in _periods(min(block, count)):
+    for first, end in _periods(steps):
         # The range of ids that holds each of order 0's shares, for all blocks end to end.
         range_at = np.repeat(every_range, model.sizes)
         by_step = np.empty((end - first, blocks), np.int64)
@@ -273,8 +294,3 @@ def decode(data: bytes) -> np.ndarray:
         table[:, first:end] = by_step.T
         model.count(by_step)
         model.settle()
-    ids = table.ravel()[:count].astype(np.uint32)
-    for i, (_, checksum) in enumerate(index):
-        if zlib.crc32(ids[i * block : (i + 1) * block].astype("<u4").tobytes()) != checksum:
-            raise ValueError(f"block {i} of a token-id segment is damaged")
-    return ids

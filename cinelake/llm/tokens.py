@@ -22,6 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_WORDS = 3_000_000
 #: New words that are encoded as one text.
 JOINED_WORDS = 500
+#: Such texts given to the tokenizer at once: its results take far more memory than their ids.
+TEXTS_TOGETHER = 64
 #: Bytes of text encoded at once; a longer text is encoded alone.
 SLICE_BYTES = 4_000_000
 
@@ -68,11 +70,14 @@ class TextEncoder:
         together = [f" {w}" for w, j in zip(words, joined) if j]
         alone = [" " * spaced + w for w, j in zip(words, joined) if not j]
         texts = ["".join(together[i : i + JOINED_WORDS]) for i in range(0, len(together), JOINED_WORDS)]
-        coded = [np.array(c.ids, np.int32) for c in self._tokenizer.encode_batch_fast(texts + alone, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, np.int32), *coded[: len(texts)]])
+        texts, joined_texts = texts + alone, len(texts)
+        coded = []
+        for i in range(0, len(texts), TEXTS_TOGETHER):
+            coded += [np.array(c.ids, np.int32) for c in self._tokenizer.encode_batch_fast(texts[i : i + TEXTS_TOGETHER], add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int32), *coded[:joined_texts]])
         word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in together), np.int64, len(together)))
         id_ends = np.searchsorted(np.cumsum(self._bytes_of[ids]), word_ends) + 1
-        parts = coded[len(texts) :]
+        parts = coded[joined_texts:]
         if not parts:
             return ids, np.diff(id_ends, prepend=0)
         lengths = np.empty(len(words), np.int64)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinelake.llm import licenses, mixing, periodic_runs, prefix_trie, revisits, vantage_search, winnowing
+from cinelake.llm import licenses, mixing, periodic_runs, prefix_trie, range_coder, revisits, vantage_search, winnowing
 from tests.llm.test_corpus_operators import ODD, documents, words
 
 
@@ -149,6 +149,17 @@ def test_every_line_teaches_what_is_no_licence(spark):
     assert counted["in the", "of use", "terms of", "the terms"] == 40
 
 
+def test_token_blocks_are_coded_in_bounded_groups(monkeypatch):
+    ids = np.random.default_rng(5).zipf(1.3, 10_500).clip(0, 65_535).astype(np.uint32)
+    together = range_coder.encode(ids, 100)
+    monkeypatch.setattr(range_coder, "BLOCKS_TOGETHER", 7)
+    most, model = [], range_coder._Model
+    monkeypatch.setattr(range_coder, "_Model", lambda blocks, usual: most.append(blocks) or model(blocks, usual))
+    assert range_coder.encode(ids, 100) == together
+    assert (range_coder.decode(together) == ids).all()
+    assert max(most) == 7
+
+
 def test_next_documents_across_parts(spark, monkeypatch):
     monkeypatch.setattr(winnowing, "ORDERED_TOGETHER", 7)
     ids = random.Random(3).sample(range(10_000), 400)
