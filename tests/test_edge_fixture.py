@@ -123,8 +123,10 @@ def test_release_month_performance_against_brute_force(master):
 def test_genre_pairs_count_each_film_once(spark):
     lists = [["Drama", "War", "Drama"]] * 9 + [["War", "Drama"], ["War", "Noir"]]
     rows = [(genres_text(*names), float(i)) for i, names in enumerate(lists)]
-    found = products.genre_pair_performance(spark.createDataFrame(rows, "genres string, roi double")).collect()
-    assert [tuple(r) for r in found] == [("Drama", "War", 10, 4.5, 4.0, 0.9)]
+    others = [F.lit(None).alias(name) for name in genres.GENRE_ROW_COLUMNS if name != "roi"]
+    master = spark.createDataFrame(rows, "genres string, roi double").select("*", *others)
+    found = products.genre_pair_performance(master).collect()
+    assert [tuple(r) for r in found] == [("Drama", "War", 10, 4.5, 4.0, 3.028, 4.263, 5.0, False)]
 
 
 def test_quoted_genre_ids_are_no_integers(spark):
