@@ -77,6 +77,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    # A reused worker would keep the memory that Arrow has set aside.
+    pa.default_memory_pool().release_unused()
 
 
 def _prefix_sums(data: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:

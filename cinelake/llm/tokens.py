@@ -151,6 +151,8 @@ class TextEncoder:
             ids, offsets = self._encode_slice(texts.slice(first, last - first))
             yield first, ids, offsets
             first = last
+        # A reused worker would keep the memory that Arrow has set aside.
+        pa.default_memory_pool().release_unused()
 
 
 @functools.lru_cache(maxsize=1)
