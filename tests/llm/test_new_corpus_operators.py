@@ -160,6 +160,16 @@ def test_token_blocks_are_coded_in_bounded_groups(monkeypatch):
     assert max(most) == 7
 
 
+def test_token_blocks_learn_from_each_other_in_few_steps(monkeypatch):
+    ids = np.tile(np.random.default_rng(6).integers(0, 50_000, 1000, np.uint32), 300)
+    steps, predict = [], range_coder._Model.predict
+    monkeypatch.setattr(range_coder._Model, "predict", lambda model: steps.append(1) or predict(model))
+    data = range_coder.encode(ids)
+    # Ids that only repeat in other blocks take less than the 10 bits that telling them apart needs.
+    assert len(steps) <= 256 and len(data) * 8 < 6 * len(ids)
+    assert (range_coder.decode(data) == ids).all()
+
+
 def test_next_documents_across_parts(spark, monkeypatch):
     monkeypatch.setattr(winnowing, "ORDERED_TOGETHER", 7)
     ids = random.Random(3).sample(range(10_000), 400)
