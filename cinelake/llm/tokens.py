@@ -89,6 +89,9 @@ class TextEncoder:
     def _rows_of(self, words: pa.Array, spaced: bool) -> np.ndarray:
         """Rows of the words in the id table; new words are encoded first."""
         hashes = hashing.string_hashes(words) ^ np.uint64(spaced)
+        # Searched for in order, neighbours find the same part of the table in the processor's caches.
+        order = np.argsort(hashes)
+        hashes = hashes[order]
         at = np.searchsorted(self._hashes, hashes)
         new = np.ones(len(hashes), bool)
         inside = at < len(self._hashes)
@@ -96,7 +99,7 @@ class TextEncoder:
         if new.any():
             places = np.flatnonzero(new)
             fresh, first = np.unique(hashes[places], return_index=True)
-            ids, lengths = self._encode_words(words.take(pa.array(places[first])).to_pylist(), spaced)
+            ids, lengths = self._encode_words(words.take(pa.array(order[places[first]])).to_pylist(), spaced)
             row = len(self._hashes)
             end = int(self._ends[row])
             while end + len(ids) > len(self._ids):
@@ -105,11 +108,13 @@ class TextEncoder:
                 self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
             self._ids[end : end + len(ids)] = ids
             self._ends[row + 1 : row + 1 + len(fresh)] = end + np.cumsum(lengths)
-            where = np.searchsorted(self._hashes, fresh)
+            where = at[places[first]]
             self._hashes = np.insert(self._hashes, where, fresh)
             self._rows = np.insert(self._rows, where, np.arange(row, row + len(fresh), dtype=np.int32))
             at = np.searchsorted(self._hashes, hashes)
-        return self._rows[at]
+        rows = np.empty(len(order), np.int32)
+        rows[order] = self._rows[at]
+        return rows
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > CACHED_WORDS:
