@@ -79,19 +79,32 @@ def genre_coverage(all_genre_rows: DataFrame) -> DataFrame:
 
 
 def curated_products(master: DataFrame) -> dict[str, DataFrame]:
-    """The nine curated products, by table name, built lazily from one master."""
+    """The nine curated products, by table name, from one master.
+
+    Their counts, means and sums come from two passes over the master: one over
+    its films, one over all their genres.
+    """
     P = products
     leading = genres.leading_genres(master, 1)
+    amounts = ("roi", "profit", "budget", "revenue")
+    # A film without genres counts for its director, year and budget all the same.
+    first_genre = F.get(literals.genre_names(F.col("genres")), 0).alias("genre")
+    films = master.select("director", "release_year", bands.market_band(F.col("budget")).alias("budget_range"), first_genre, *amounts)
+    by_director, by_year, by_budget, by_leading = P.measures_by(films, ["director"], ["release_year"], ["budget_range"], ["genre"])
+    by_leading = by_leading.where(F.col("genre").isNotNull())
+    decade, band = bands.decade_label(F.col("release_year")).alias("decade"), bands.genre_band(F.col("budget")).alias("budget_range")
+    listed = genres.all_genres(master).select("genre", decade, band, *amounts)
+    by_genre, by_decade, by_band = P.measures_by(listed, ["genre"], ["genre", "decade"], ["genre", "budget_range"])
     return {
-        "director_performance": P.director_performance(master),
-        "genre_performance": P.genre_performance(master),
-        "yearly_trends": P.yearly_trends(master),
-        "genre_success_rate": P.genre_success_rate(master),
-        "budget_range_analysis": P.budget_range_analysis(master),
+        "director_performance": P.director_performance(master, measured=by_director),
+        "genre_performance": P.genre_performance(master, measured=by_leading),
+        "yearly_trends": P.yearly_trends(master, measured=by_year),
+        "genre_success_rate": P.genre_success_rate(master, measured=by_leading),
+        "budget_range_analysis": P.budget_range_analysis(master, measured=by_budget),
         "genre_roi_distribution": genres.genre_roi_distribution(leading),
-        "genre_performance_all": P.genre_performance_all(master),
-        "genre_decade_analysis": P.genre_decade_analysis(master),
-        "genre_budget_analysis": P.genre_budget_analysis(master),
+        "genre_performance_all": P.genre_performance_all(master, measured=by_genre),
+        "genre_decade_analysis": P.genre_decade_analysis(master, measured=by_decade),
+        "genre_budget_analysis": P.genre_budget_analysis(master, measured=by_band),
     }
 
 

@@ -1,8 +1,12 @@
 """Plan checks: no Python on executors, pruned scans, one crew parse."""
 
-from cinelake.operators import audit, products, refine
+from pyspark.sql import functions as F
+
+from cinelake.operators import audit, genres, products, refine
 from cinelake.plans import runs
+from cinelake.sources import lake
 from tests.conftest import data_dir
+from tests.fixtures import edge_tables
 
 
 def _plan(df):
@@ -37,3 +41,21 @@ def test_credits_scan_is_pruned_to_id_and_crew(spark):
     movies, credits = runs.deliveries(spark, data_dir("sf0.001"))
     plan = refine.extract_director(credits)._jdf.queryExecution().executedPlan().toString()
     assert "cast:" not in plan
+
+
+def test_curated_products_share_their_passes_over_the_master(spark, scratch):
+    films = refine.movies_master(*edge_tables(spark))
+    # Made-up rows: repeated films, and films that lack a value that products group by or add up.
+    gaps = [films.withColumn(c, F.lit(None).cast(films.schema[c].dataType)) for c in ("director", "release_year", "budget", "genres", "roi")]
+    for part in [films, films, *gaps]:
+        lake.append_rows(part, scratch, "refined", "movies_master")
+    master = lake.scan_table(spark, scratch, "refined", "movies_master")
+    built = audit.curated_products(master)
+    # The others follow from stored measures and medians.
+    assert [name for name, df in built.items() if df.inputFiles()] == ["genre_roi_distribution"]
+    assert all(df.count() for df in built.values())
+    alone = {name: getattr(products, name)(master) for name in built if name != "genre_roi_distribution"}
+    alone["genre_roi_distribution"] = genres.genre_roi_distribution(genres.leading_genres(master, 1))
+    for name, df in built.items():
+        assert df.dtypes == alone[name].dtypes
+        assert sorted(map(str, df.collect())) == sorted(map(str, alone[name].collect())), name
