op4_vector_search: add products of many queries at once until bounds can drop candidates

Symptom: op4_vector_search spent 701 CPU seconds a GB on 51,282 vectors, 5 of 6 of them in Python.
Evidence: each query alone looked at its bounds after every 8 dimensions, though they drop hardly any candidate while most of a vector's length remains; a row's components also came as Python objects, and the table was read twice in full just to count it.
Fix: up to the block where at most a sixth of the squared length remains, products are added by matrix for 128 queries at a time; from there on each query drops candidates by its bounds as before. Cells arrive as Arrow columns, one count of ids sizes the grid, and a search answers up to 4,096 queries, so vectors are copied to fewer of them.
Effect: at 0.6 GB of input CPU 154 -> 91 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3301 -> 553 s, shuffle 2.70 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.52 GB, longest task 86 -> 33 s, peak JVM execution memory of a task 247 -> 260 MB; with hot keys, at 0.6 GB of input CPU 120 -> 98 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,13 +2,15 @@
 
 Vectors are stored dimension by dimension.  A search adds up products one
 block of dimensions after another, and drops each candidate whose remaining
-mass cannot lift it to the k-th best any more.
+mass cannot lift it to the k-th best any more.  While much of the mass remains,
+hardly any can be dropped, so those blocks are added for many queries at once.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ TOP = 5
 SCALE = 256
 #: Dimensions added up between two looks at the bounds.
 BLOCK_DIMENSIONS = 8
+#: Share of the squared lengths that may remain at the first look.
+LOOSE = 1 / 6
 #: Vectors that one search holds, and queries it answers.
-CANDIDATES, QUERIES = 8192, 1024
+CANDIDATES, QUERIES = 8192, 4096
+#: Queries whose scores for all candidates are held at once.
+TOGETHER = 128
 
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -30,36 +36,46 @@ class VerticalVectors:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block: int = BLOCK_DIMENSIONS):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.columns = ids[order], np.ascontiguousarray(vectors[order].T.astype(np.float64))
+        self.ids, self.columns = ids[order], np.ascontiguousarray(vectors[order].T, dtype=np.float64)
         self.cuts = [*range(0, len(self.columns), block), len(self.columns)]
         self.mass = remaining_mass(self.columns, self.cuts)
+        left = (self.mass**2).sum(axis=1)
+        #: The first cut whose bounds are worth a look.
+        self.first = max(1, int(np.argmax(left <= LOOSE * left[0])))
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Positions and scores of each query's ``k`` best vectors of another id; ties go to smaller ids."""
-        columns = np.ascontiguousarray(queries.T.astype(np.float64))
+        columns = np.ascontiguousarray(queries.T, dtype=np.float64)
         mass = remaining_mass(columns, self.cuts)
-        # The first block has no bounds yet, so all pairs of it are one matrix product.
-        begun = columns[: self.cuts[1]].T @ self.columns[: self.cuts[1]]
-        found = []
-        for q in range(len(queries)):
-            left, scores = np.flatnonzero(self.ids != own[q]), begun[q]
-            scores = scores[left]
-            for b, (a, z) in enumerate(zip(self.cuts[1:], self.cuts[2:]), 1):
-                if len(left) > k:
-                    slack = mass[b][q] * self.mass[b][left] * (1 + 1e-9)
-                    # At least k vectors end up no lower than this.
-                    floor = np.partition(scores - slack, -k)[-k]
-                    alive = scores + slack >= floor - 0.5
-                    left, scores = left[alive], scores[alive]
-                scores = scores + columns[a:z, q] @ self.columns[a:z, left]
-            best = np.lexsort((left, -scores))[:k]
-            found.append((left[best], scores[best]))
+        begun, found = self.cuts[self.first], []
+        for start in range(0, len(queries), TOGETHER):
+            # Up to the first look all pairs are needed, which makes them one matrix product.
+            products = columns[:begun, start : start + TOGETHER].T @ self.columns[:begun]
+            found += [self._best(scores, columns[:, q], mass[:, q], own[q], k) for q, scores in enumerate(products, start)]
         return found
 
+    def _best(self, scores: np.ndarray, query: np.ndarray, mass: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best of one query, from its ``scores`` up to the first look."""
+        scores[np.searchsorted(self.ids, own) : np.searchsorted(self.ids, own, "right")] = -np.inf
+        left = np.arange(len(scores))
+        for b in range(self.first, len(self.cuts)):
+            if len(left) > k:
+                slack = mass[b] * self.mass[b][left] * (1 + 1e-9)
+                # At least k vectors end up no lower than this.
+                floor = np.partition(scores - slack, -k)[-k]
+                alive = np.flatnonzero(scores + slack >= floor - 0.5)
+                left, scores = left[alive], scores[alive]
+            block = slice(*self.cuts[b : b + 2]) if b + 1 < len(self.cuts) else slice(0, 0)
+            scores = scores + query[block] @ self.columns[block, left]
+        best = np.lexsort((left, -scores))[:k]
+        best = best[scores[best] > -np.inf]
+        return left[best], scores[best]
+
 
 def remaining_mass(columns: np.ndarray, cuts: list[int]) -> np.ndarray:
     """Length of each vector's part from each cut on; two such lengths bound the part's inner product."""
-    return np.sqrt(np.array([(columns[cut:] ** 2).sum(axis=0) for cut in cuts[:-1]]))
+    blocks = np.array([(columns[a:z] ** 2).sum(axis=0) for a, z in zip(cuts, [*cuts[1:], None])])
+    return np.sqrt(np.cumsum(blocks[::-1], axis=0)[::-1])
 
 
 def _whole(vectors: DataFrame) -> DataFrame:
@@ -82,25 +98,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataF
     workers.share_package(vectors.sparkSession)
     whole = _whole(vectors).withColumn("dimensions", F.size("v"))
     queries = whole.where(is_query)
-    rows, asked = whole.count(), queries.count()
+    # Unusable vectors count too: the ids alone say how large a grid is needed.
+    rows, asked = vectors.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     strips, blocks = -(-rows // CANDIDATES) or 1, -(-asked // QUERIES) or 1
     strip, block = F.pmod(F.xxhash64("vec_id", "v"), F.lit(strips)), F.pmod(F.xxhash64("v", "vec_id", F.lit(1)), F.lit(blocks))
     to_all = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = whole.withColumn("strip", strip.cast("int")).withColumn("block", to_all(blocks)).withColumn("asks", F.lit(False))
     questions = queries.withColumn("block", block.cast("int")).withColumn("strip", to_all(strips)).withColumn("asks", F.lit(True))
 
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        asks = cell["asks"].to_numpy()
+    def search(cell: pa.Table) -> pa.Table:
+        asks, ids = cell["asks"].to_numpy(), cell["vec_id"].to_numpy()
         if asks.all() or not asks.any():
-            return pd.DataFrame({c.split()[0]: pd.Series(dtype="int64") for c in _FOUND.split(", ")})
-        ids, values = cell["vec_id"].to_numpy(), np.stack(cell["v"].to_numpy())
-        stored, own = VerticalVectors(ids[~asks], values[~asks]), ids[asks]
+            return pa.table({c.split()[0]: pa.array([], pa.int64()) for c in _FOUND.split(", ")})
+        values, own = pc.list_flatten(cell["v"]).to_numpy().reshape(len(ids), -1), ids[asks]
+        stored = VerticalVectors(ids[~asks], values[~asks])
         found = stored.search(values[asks], own, k)
         places = np.concatenate([p for p, _ in found])
         scores = np.concatenate([s for _, s in found]).astype(np.int64)
-        return pd.DataFrame({"query_id": np.repeat(own, [len(p) for p, _ in found]), "vec_id": stored.ids[places], "score": scores})
+        return pa.table({"query_id": np.repeat(own, [len(p) for p, _ in found]), "vec_id": stored.ids[places], "score": scores})
 
-    cells = candidates.unionByName(questions).groupBy("strip", "block", "dimensions").applyInPandas(search, _FOUND)
+    cells = candidates.unionByName(questions).groupBy("strip", "block", "dimensions").applyInArrow(search, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return cells.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

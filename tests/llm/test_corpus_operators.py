@@ -154,6 +154,27 @@ def test_vector_search_equals_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+@pytest.mark.parametrize("fading", [0, 0.2])
+def test_vector_search_drops_candidates_only_where_bounds_can_tell(fading):
+    # Made-up vectors: even ones, and ones whose later dimensions fade; ids repeat.
+    rnd = np.random.default_rng(5)
+    vectors, ids = np.floor(256 * rnd.normal(size=(700, 64)) * np.exp(-fading * np.arange(64))), rnd.integers(0, 500, 700)
+    stored = vector_search.VerticalVectors(ids, vectors)
+    # Looks at bounds that are still wide cost more than the products they save.
+    assert stored.cuts[stored.first] == (8 if fading else 56)
+    order = np.argsort(ids, kind="stable")
+    for (places, scores), query, own in zip(stored.search(vectors[:300], ids[:300], 5), vectors, ids):
+        exact = np.where(ids[order] == own, -np.inf, vectors[order] @ query)
+        best = np.argsort(-exact, kind="stable")[:5]
+        assert places.tolist() == best.tolist() and scores.tolist() == exact[best].tolist()
+
+
+def test_vector_search_without_usable_vectors_or_neighbours(spark):
+    odd = spark.createDataFrame([(0, None), (50, []), (None, [1.0]), (100, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    for df in (odd, odd.limit(0)):
+        assert vector_search.nearest_vectors(df, df["vec_id"] % 50 == 0).count() == 0
+
+
 def test_fingerprints_and_edited_texts(odd, spark):
     shared = " ".join(words("shared", 12))
     texts = [f"{' '.join(words(i, 40))} {shared} {' '.join(words(-i, 40))}" for i in (1, 2)]
